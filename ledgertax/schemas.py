@@ -2,22 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
 
-MOVEMENTS = StructType.fromDDL(
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "TIMESTAMP": TimestampType(),
+    "BOOLEAN": BooleanType(),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A nullable schema from ``"name TYPE, ..."`` (types of the tables above only)."""
+    fields = []
+    for name, dtype in re.findall(r"(\w+)\s+(DECIMAL\(\d+,\d+\)|\w+)", spec):
+        dec = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", dtype)
+        fields.append(StructField(name, DecimalType(int(dec[1]), int(dec[2])) if dec else _SIMPLE[dtype], True))
+    return StructType(fields)
+
+
+MOVEMENTS = columns(
     "posting_id BIGINT, period INT, company_id BIGINT, chart_id INT, account STRING, "
     "party_id BIGINT, amount DECIMAL(18,2), posted_at TIMESTAMP, loaded_at TIMESTAMP, "
     "voucher STRING, memo STRING"
 )
-BALANCES = StructType.fromDDL(
+BALANCES = columns(
     "period INT, company_id BIGINT, chart_id INT, account STRING, party_id BIGINT, "
     "opening DECIMAL(18,2), closing DECIMAL(18,2), extracted_at TIMESTAMP"
 )
-COMPANIES = StructType.fromDDL("company_id BIGINT, company_name STRING, filer_tax_id STRING")
-PARTIES = StructType.fromDDL("party_id BIGINT, tax_id STRING, party_name STRING, party_type STRING")
-ACCOUNTS = StructType.fromDDL("account STRING, chart_id INT, description STRING")
-RULES = StructType.fromDDL("description STRING, rate DOUBLE, sign INT, concept STRING")
-PAYABLES = StructType.fromDDL(
+COMPANIES = columns("company_id BIGINT, company_name STRING, filer_tax_id STRING")
+PARTIES = columns("party_id BIGINT, tax_id STRING, party_name STRING, party_type STRING")
+ACCOUNTS = columns("account STRING, chart_id INT, description STRING")
+RULES = columns("description STRING, rate DOUBLE, sign INT, concept STRING")
+PAYABLES = columns(
     "source_file STRING, sheet_name STRING, row_number INT, tax_id DOUBLE, vendor_name STRING, "
     "amount DOUBLE, account DOUBLE, cost_center STRING"
 )
@@ -50,13 +81,13 @@ DETAIL_GROUP_KEY = [
     "chart_id",
 ]
 
-DETAIL = StructType.fromDDL(
+DETAIL = columns(
     "account STRING, tax_id STRING, party_name STRING, party_type STRING, description STRING, "
     "company_id BIGINT, company_name STRING, opening DECIMAL(18,2), amount DECIMAL(38,2), "
     "closing DECIMAL(38,2), period INT, chart_id INT, base DOUBLE, withheld DECIMAL(38,2), "
     "concept STRING, concept_type STRING"
 )
 PAYABLES_DETAIL = StructType(DETAIL.fields[:15])
-SUMMARY = StructType.fromDDL(
+SUMMARY = columns(
     "company_id BIGINT, company_name STRING, filer_tax_id STRING, account_group STRING, balance BIGINT"
 )
