@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG
-from .plans import detail, enrichment, payables, summary
+from .plans import analytics, detail, enrichment, payables, quality, summary
 from .sinks.reports import write_partitions
 from .sources.tables import LedgerTables
 from .storage import job_folder
@@ -158,3 +158,109 @@ def payables_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def payables_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return payables.payables_rejects(_t(spark, folder), DEFAULT_CONFIG)
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def duplicate_tax_id_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_tax_id_parties(_t(spark, folder))
+
+
+def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_postings(_t(spark, folder))
+
+
+def postings_without_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.postings_without_balance(_t(spark, folder))
+
+
+def balance_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.balance_continuity_breaks(_t(spark, folder))
+
+
+def stored_closing_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.stored_closing_mismatch(_t(spark, folder))
+
+
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_postings(_t(spark, folder))
+
+
+def redelivered_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.redelivered_postings(_t(spark, folder))
+
+
+def rules_table_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rules_table_validation(_t(spark, folder))
+
+
+def unmatched_rule_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_rule_descriptions(_t(spark, folder), DEFAULT_CONFIG)
+
+
+def description_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.description_near_misses(_t(spark, folder))
+
+
+def chart_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.chart_description_conflicts(_t(spark, folder))
+
+
+def vendor_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.vendor_name_mismatches(_t(spark, folder), DEFAULT_CONFIG)
+
+
+# --- analytics over the all-filer reports ---------------------------------------
+
+
+def _detail(spark: SparkSession, folder: str) -> DataFrame:
+    return detail.multi_filer_detail(_t(spark, folder), DEFAULT_CONFIG)
+
+
+def _summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.multi_filer_summary(_t(spark, folder), DEFAULT_CONFIG)
+
+
+def withholding_by_concept(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.withholding_by_concept(_detail(spark, folder))
+
+
+def party_withholding_certificate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.party_withholding_certificate(_detail(spark, folder))
+
+
+def monthly_liability_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_liability_change(_summary(spark, folder))
+
+
+def detail_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.detail_summary_reconciliation(_detail(spark, folder), _summary(spark, folder))
+
+
+def top_withholding_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_withholding_parties(_detail(spark, folder))
+
+
+def concept_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.concept_grouping_sets(_detail(spark, folder))
+
+
+def company_party_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.company_party_concentration(_detail(spark, folder))
+
+
+def liability_outlier_months(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.liability_outlier_months(_summary(spark, folder))
+
+
+def account_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.account_hierarchy_rollup(_t(spark, folder))
+
+
+def payables_ledger_match(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payables_ledger_match(_t(spark, folder), DEFAULT_CONFIG)
+
+
+def balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.balance_rollforward(_t(spark, folder))
