@@ -111,3 +111,6 @@ SELECT DISTINCT * FROM movements
 WHERE period BETWEEN 202506 AND 202506 AND account LIKE '2519%' AND length(account) = 12
   AND company_id BETWEEN 1000 AND 899999
 """
+
+# CTEs ending in ``detail``: the detail of every filer and period, for queries built on it.
+ALL_FILER_DETAIL_CTES = "WITH" + _LEDGER + "," + _GROUPS.format(**_ALL_FILERS) + "," + _FIGURES

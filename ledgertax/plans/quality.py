@@ -6,15 +6,12 @@ stopped or a figure explained before a report is filed.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions import scalar as X
+from ..functions.text import fold_text
 from ..operators import filters as flt
 from ..operators.ledger import current_balances, distinct_postings, postings_by_balance_key
 from ..plans.payables import select_sheet_rows
@@ -176,33 +173,18 @@ def unmatched_rule_descriptions(tables: LedgerTables, cfg: ReportConfig = DEFAUL
     )
 
 
-def fold_text(values: pd.Series) -> pd.Series:
-    """Text decomposed into base letters and marks, marks removed, upper-cased, all white space removed."""
-
-    def one(s):
-        if s is None:
-            return None
-        base = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
-        return "".join(base.upper().split())
-
-    return values.map(one)
-
-
-fold_text_udf = F.pandas_udf(fold_text, StringType())
-
-
 def description_near_misses(tables: LedgerTables) -> DataFrame:
     """Account descriptions that miss a rule only by case, white space or accents, with that rule.
 
-    The folding runs on the two small dimensions only, through an
-    Arrow-batched pandas function (Spark has no Unicode decomposition).
+    Text is folded with ``functions.text.fold_text`` (accents, case and
+    white space removed) on the JVM side.
     """
     rules = tables.rules.select(F.col("description").alias("rule_description"))
     misses = tables.accounts.where(F.col("description").isNotNull()).join(
         bounded_broadcast(tables.rules.select("description")), "description", "left_anti"
     )
-    misses = misses.withColumn("_fold", fold_text_udf("description"))
-    folded_rules = rules.withColumn("_fold", fold_text_udf("rule_description"))
+    misses = misses.withColumn("_fold", fold_text("description"))
+    folded_rules = rules.withColumn("_fold", fold_text("rule_description"))
     return misses.join(bounded_broadcast(folded_rules), "_fold", "inner").select(
         "account", "chart_id", "description", "rule_description"
     )

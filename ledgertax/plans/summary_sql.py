@@ -64,3 +64,9 @@ SELECT account, has_prefix, as_number,
        has_prefix AND coalesce(as_number BETWEEN 2519 AND 251905059999, false) AS admitted
 FROM n
 """
+
+# CTEs ending in ``summary`` (all filers and periods), to follow CTEs that define ``current_balances``.
+ALL_FILER_SUMMARY_CTES = _SUMS.format(period_from=202401, period_to=202512, filer_condition="c.filer_tax_id IS NOT NULL")
+
+# The same, standing alone.
+ALL_FILER_SUMMARY_ONLY_CTES = "WITH" + _CURRENT + "," + ALL_FILER_SUMMARY_CTES

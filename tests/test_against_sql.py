@@ -3,7 +3,7 @@
 import pytest
 
 from ledgertax import jobs
-from ledgertax.plans import detail_sql, enrichment_sql, payables_sql, summary_sql
+from ledgertax.plans import analytics_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
 
 from .compare import assert_same
 
@@ -36,6 +36,29 @@ CASES = {
     "company_consolidation": enrichment_sql.COMPANY_CONSOLIDATION_SQL,
     "party_type_normalize": enrichment_sql.PARTY_TYPE_NORMALIZE_SQL,
     "balance_withholding": enrichment_sql.BALANCE_WITHHOLDING_SQL,
+    "duplicate_tax_id_parties": quality_sql.DUPLICATE_TAX_ID_PARTIES_SQL,
+    "orphan_postings": quality_sql.ORPHAN_POSTINGS_SQL,
+    "postings_without_balance": quality_sql.POSTINGS_WITHOUT_BALANCE_SQL,
+    "balance_continuity_breaks": quality_sql.BALANCE_CONTINUITY_BREAKS_SQL,
+    "stored_closing_mismatch": quality_sql.STORED_CLOSING_MISMATCH_SQL,
+    "late_postings": quality_sql.LATE_POSTINGS_SQL,
+    "redelivered_postings": quality_sql.REDELIVERED_POSTINGS_SQL,
+    "rules_table_validation": quality_sql.RULES_TABLE_VALIDATION_SQL,
+    "unmatched_rule_descriptions": quality_sql.UNMATCHED_RULE_DESCRIPTIONS_SQL,
+    "description_near_misses": quality_sql.DESCRIPTION_NEAR_MISSES_SQL,
+    "chart_description_conflicts": quality_sql.CHART_DESCRIPTION_CONFLICTS_SQL,
+    "vendor_name_mismatches": quality_sql.VENDOR_NAME_MISMATCHES_SQL,
+    "withholding_by_concept": analytics_sql.WITHHOLDING_BY_CONCEPT_SQL,
+    "party_withholding_certificate": analytics_sql.PARTY_WITHHOLDING_CERTIFICATE_SQL,
+    "monthly_liability_change": analytics_sql.MONTHLY_LIABILITY_CHANGE_SQL,
+    "detail_summary_reconciliation": analytics_sql.DETAIL_SUMMARY_RECONCILIATION_SQL,
+    "top_withholding_parties": analytics_sql.TOP_WITHHOLDING_PARTIES_SQL,
+    "concept_grouping_sets": analytics_sql.CONCEPT_GROUPING_SETS_SQL,
+    "company_party_concentration": analytics_sql.COMPANY_PARTY_CONCENTRATION_SQL,
+    "liability_outlier_months": analytics_sql.LIABILITY_OUTLIER_MONTHS_SQL,
+    "account_hierarchy_rollup": analytics_sql.ACCOUNT_HIERARCHY_ROLLUP_SQL,
+    "payables_ledger_match": analytics_sql.PAYABLES_LEDGER_MATCH_SQL,
+    "balance_rollforward": analytics_sql.BALANCE_ROLLFORWARD_SQL,
 }
 
 
