@@ -15,7 +15,7 @@ from ..schemas import BALANCE_KEY
 from ..sizing import bounded_broadcast
 
 
-def join_companies(fact: DataFrame, companies: DataFrame, filer_tax_id: str | None = None) -> DataFrame:
+def join_companies(fact: DataFrame, companies: DataFrame, filer_tax_id: str | None = None, small: bool | None = None) -> DataFrame:
     """Adds company name and filer; with ``filer_tax_id`` keeps only that filer's companies.
 
     A filter on the filer turns the left join into an inner one, so it is
@@ -24,19 +24,19 @@ def join_companies(fact: DataFrame, companies: DataFrame, filer_tax_id: str | No
     comp = companies.select("company_id", "company_name", "filer_tax_id")
     if filer_tax_id is not None:
         comp = comp.where(F.col("filer_tax_id") == F.lit(filer_tax_id))
-    return fact.join(bounded_broadcast(comp), "company_id", "inner")
+    return fact.join(bounded_broadcast(comp, small=small), "company_id", "inner")
 
 
-def join_parties(movements: DataFrame, parties: DataFrame) -> DataFrame:
+def join_parties(movements: DataFrame, parties: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds tax ID, name and type; unknown or NULL parties stay, with NULLs."""
     p = parties.select("party_id", "tax_id", "party_name", "party_type")
-    return movements.join(bounded_broadcast(p), "party_id", "left")
+    return movements.join(bounded_broadcast(p, small=small), "party_id", "left")
 
 
-def join_accounts(movements: DataFrame, accounts: DataFrame) -> DataFrame:
+def join_accounts(movements: DataFrame, accounts: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds the description on (account, chart_id); a code listed twice repeats the row."""
     a = accounts.select("account", "chart_id", "description")
-    return movements.join(bounded_broadcast(a), ["account", "chart_id"], "left")
+    return movements.join(bounded_broadcast(a, small=small), ["account", "chart_id"], "left")
 
 
 def join_balances(movements: DataFrame, balances: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def enrich_last_wins(df: DataFrame, lookup: DataFrame, key: str, value: str, ord
     return df.join(best, key, "left")
 
 
-def join_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
+def join_rules(df: DataFrame, rules: DataFrame, small: bool | None = None) -> DataFrame:
     """Attaches rate, sign and concept by exact description; rows without a rule drop."""
     r = rules.select("description", "rate", "sign", "concept")
-    return df.join(bounded_broadcast(r), "description", "inner")
+    return df.join(bounded_broadcast(r, small=small), "description", "inner")

@@ -20,8 +20,15 @@ from ..schemas import BALANCE_KEY
 
 
 def distinct_postings(movements: DataFrame) -> DataFrame:
-    """One row per ``posting_id`` (re-delivered copies are identical)."""
-    return movements.dropDuplicates(["posting_id"])
+    """One row per ``posting_id``.
+
+    Re-delivered copies are identical, so a ``distinct`` over the columns a
+    plan needs (``posting_id`` among them) keeps one row per posting.  Unlike
+    ``dropDuplicates(["posting_id"])``, whose ``first()`` buffers force a
+    sort-based aggregate for text columns, this is a hash aggregate on keys
+    only, and filters on any column still reach the scan.
+    """
+    return movements.distinct()
 
 
 def current_balances(balances: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -32,10 +39,10 @@ def current_balances(balances: DataFrame, key: list[str] | None = None) -> DataF
     """
     key = key or BALANCE_KEY
     values = [c for c in balances.columns if c not in key and c != "extracted_at"]
-    latest = F.max(F.struct("extracted_at", *values)).alias("_latest")
-    return balances.groupBy(*key).agg(latest).select(
-        *key, *[F.col(f"_latest.{c}").alias(c) for c in values], F.col("_latest.extracted_at").alias("extracted_at")
-    )
+    # One max_by per column keeps every buffer fixed-width, so Spark plans a
+    # hash aggregate with map-side combining; a NULL value of the latest row wins.
+    latest = [F.max_by(c, "extracted_at").alias(c) for c in values]
+    return balances.groupBy(*key).agg(*latest, F.max("extracted_at").alias("extracted_at"))
 
 
 def postings_by_balance_key(postings: DataFrame) -> DataFrame:

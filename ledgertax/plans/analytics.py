@@ -158,7 +158,7 @@ def payables_ledger_match(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONF
     mv = distinct_postings(mv)
     parties = tables.parties.select("party_id", X.digits_value("tax_id").cast("string").alias("_tax"))
     ledger = (
-        mv.join(bounded_broadcast(parties), "party_id", "left")
+        mv.join(bounded_broadcast(parties, small=tables.small("parties")), "party_id", "left")
         .withColumn("tax_id", F.coalesce("_tax", F.lit("0")))
         .groupBy(*key)
         .agg(F.sum("amount").cast(MONEY_SUM).alias("ledger_amount"))

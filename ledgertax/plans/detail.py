@@ -56,7 +56,7 @@ def scoped_movements(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -
 def scoped_postings(tables: LedgerTables, cfg: ReportConfig, movements: DataFrame | None = None) -> DataFrame:
     """Postings in scope of companies reported by the filer, narrowed to the columns the detail needs."""
     mv = _in_scope((movements if movements is not None else tables.movements).select(*POSTING_COLUMNS), cfg)
-    companies = bounded_broadcast(filer_companies(tables.companies, cfg).select("company_id"))
+    companies = bounded_broadcast(filer_companies(tables.companies, cfg).select("company_id"), small=tables.small("companies"))
     return distinct_postings(mv.join(companies, "company_id", "left_semi"))
 
 
@@ -75,45 +75,59 @@ def detail_group_sums(
     per_key = postings_by_balance_key(scoped_postings(tables, cfg, movements))
     balances = current_balances(_in_scope(tables.balances.select(*BALANCE_KEY, "opening", "closing", "extracted_at"), cfg))
     rows = J.join_balances(per_key, balances)
-    rows = J.join_parties(rows, tables.parties)
-    rows = J.join_accounts(rows, tables.accounts)
-    rows = rows.join(bounded_broadcast(filer_companies(tables.companies, cfg)), "company_id", "inner")
+    rows = J.join_parties(rows, tables.parties, small=tables.small("parties"))
+    rows = J.join_accounts(rows, tables.accounts, small=tables.small("accounts"))
+    companies = bounded_broadcast(filer_companies(tables.companies, cfg), small=tables.small("companies"))
+    rows = rows.join(companies, "company_id", "inner")
     keys = ("filer_tax_id",) if with_filer else ()
     return sum_movements(rows, amount="movement", count="postings", keys=keys)
 
 
-def withholding_from_groups(groups: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Applies the rule table to grouped postings and derives the reported figures.
+def withholding_from_groups(
+    groups: DataFrame,
+    rules: DataFrame,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    rules_small: bool | None = None,
+    leading: tuple[str, ...] = (),
+) -> DataFrame:
+    """Applies the rule table to grouped postings and returns the detail layout (after ``leading`` columns).
 
     Order matters and follows the filed report: allow-list by rule, company
     deny-list, figures, drop settled (keeping NULL), then consolidation
     relabels rows without re-aggregating them, then the concept label.
     """
-    df = J.join_rules(groups, rules)
+    df = J.join_rules(groups, rules, small=rules_small)
     df = flt.drop_listed(df, "company_id", cfg.detail_excluded)
-    df = df.withColumn("closing", X.closing_balance("movement", "opening"))
-    df = df.withColumns(
-        {
-            "amount": X.reportable_amount("closing", absolute=True),
-            "base": X.taxable_base(X.reportable_amount("closing", absolute=True), "rate"),
-            "withheld": X.signed_withholding(X.reportable_amount("closing", absolute=True), "sign"),
-        }
+    closing = X.closing_balance("movement", "opening")
+    amount = X.reportable_amount(closing, absolute=True)
+    df = df.select(
+        *leading, *DETAIL_GROUP_KEY, "concept",
+        closing.alias("closing"),
+        amount.alias("amount"),
+        X.taxable_base(amount, "rate").alias("base"),
+        X.signed_withholding(amount, "sign").alias("withheld"),
     )
     df = flt.drop_settled(df, "closing")
+    company_id, company_name = F.col("company_id"), F.col("company_name")
     for rule in cfg.consolidations:
-        df = df.withColumn("company_id", X.consolidated_company_id("company_id", "company_name", rule))
+        company_id = X.consolidated_company_id(company_id, "company_name", rule)
     for rule in cfg.consolidations:
-        df = df.withColumn("company_name", X.consolidated_company_name("company_id", "company_name", rule))
-    return df.withColumn("concept_type", X.concept_type_label("concept", "party_type"))
-
-
-def _layout(df: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
-    return df.select(*leading, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in DETAIL.fields])
+        company_name = X.consolidated_company_name(company_id, company_name, rule)
+    derived = {
+        "company_id": company_id,
+        "company_name": company_name,
+        "concept_type": X.concept_type_label("concept", "party_type"),
+    }
+    return df.select(
+        *leading,
+        *[(derived[f.name] if f.name in derived else F.col(f.name)).cast(f.dataType).alias(f.name) for f in DETAIL.fields],
+    )
 
 
 def withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The detail dataset of one filer and period range, in the sixteen-column layout."""
-    return _layout(withholding_from_groups(detail_group_sums(tables, cfg), tables.rules, cfg))
+    groups = detail_group_sums(tables, cfg)
+    return withholding_from_groups(groups, tables.rules, cfg, tables.small("withholding_rules"))
 
 
 def multi_filer_detail(
@@ -123,7 +137,7 @@ def multi_filer_detail(
     if for_all:
         cfg = cfg.for_all_filers()
     groups = detail_group_sums(tables, cfg, with_filer=True, movements=movements)
-    return _layout(withholding_from_groups(groups, tables.rules, cfg), ("filer_tax_id",))
+    return withholding_from_groups(groups, tables.rules, cfg, tables.small("withholding_rules"), leading=("filer_tax_id",))
 
 
 def detail_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -133,7 +147,9 @@ def detail_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) ->
     ``settled`` (movement plus opening is 0; NULLs are never settled).
     """
     groups = detail_group_sums(tables, cfg)
-    rules = bounded_broadcast(tables.rules.select("description", F.lit(True).alias("_has_rule")))
+    rules = bounded_broadcast(
+        tables.rules.select("description", F.lit(True).alias("_has_rule")), small=tables.small("withholding_rules")
+    )
     df = groups.join(rules, "description", "left")
     reason = (
         F.when(F.col("_has_rule").isNull(), F.lit("no_rule"))

@@ -23,7 +23,7 @@ def movements_for_filer(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG
     """Postings of one period whose company is reported by the filer, with company name and filer."""
     mv = tables.movements.select("posting_id", "period", "company_id", "account", "party_id", "amount")
     mv = distinct_postings(flt.filter_range(mv, "period", cfg.period_from, cfg.period_to))
-    return J.join_companies(mv, tables.companies, cfg.filer_tax_id).select(
+    return J.join_companies(mv, tables.companies, cfg.filer_tax_id, small=tables.small("companies")).select(
         "posting_id", "company_id", "company_name", "filer_tax_id", "account", "party_id", "amount"
     )
 
@@ -31,13 +31,13 @@ def movements_for_filer(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG
 def party_join(tables: LedgerTables) -> DataFrame:
     """Every posting with its counterparty's tax ID, name and type (NULLs when unknown)."""
     mv = distinct_postings(tables.movements.select("posting_id", "party_id"))
-    return J.join_parties(mv, tables.parties).select("posting_id", "party_id", "tax_id", "party_name", "party_type")
+    return J.join_parties(mv, tables.parties, small=tables.small("parties")).select("posting_id", "party_id", "tax_id", "party_name", "party_type")
 
 
 def account_description_join(tables: LedgerTables) -> DataFrame:
     """Every posting with the description of its account in its chart; duplicate account rows repeat it."""
     mv = distinct_postings(tables.movements.select("posting_id", "account", "chart_id"))
-    return J.join_accounts(mv, tables.accounts).select("posting_id", "account", "chart_id", "description")
+    return J.join_accounts(mv, tables.accounts, small=tables.small("accounts")).select("posting_id", "account", "chart_id", "description")
 
 
 def movement_balance_join(tables: LedgerTables) -> DataFrame:
@@ -51,7 +51,7 @@ def movement_balance_join(tables: LedgerTables) -> DataFrame:
 
 def rule_attachment(tables: LedgerTables) -> DataFrame:
     """Account rows whose description is exactly a rule's, with rate, sign and concept."""
-    return J.join_rules(tables.accounts, tables.rules).select("account", "chart_id", "description", "rate", "sign", "concept")
+    return J.join_rules(tables.accounts, tables.rules, small=tables.small("withholding_rules")).select("account", "chart_id", "description", "rate", "sign", "concept")
 
 
 def company_consolidation(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -76,9 +76,11 @@ def balance_withholding(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG
     bal = flt.filter_account_prefix(bal, cfg.account_prefix)
     bal = flt.filter_leaf_accounts(current_balances(bal), cfg.leaf_length)
     comp = tables.companies.where(F.col("filer_tax_id") == F.lit(cfg.filer_tax_id)).select("company_id")
-    bal = bal.join(bounded_broadcast(comp), "company_id", "left_semi")
-    ruled = J.join_rules(tables.accounts.select("account", "chart_id", "description"), tables.rules).distinct()
-    df = bal.join(bounded_broadcast(ruled), ["account", "chart_id"], "inner")
+    bal = bal.join(bounded_broadcast(comp, small=tables.small("companies")), "company_id", "left_semi")
+    ruled = J.join_rules(
+        tables.accounts.select("account", "chart_id", "description"), tables.rules, small=tables.small("withholding_rules")
+    ).distinct()
+    df = bal.join(bounded_broadcast(ruled, small=tables.small("accounts")), ["account", "chart_id"], "inner")
     df = flt.drop_settled(df, "closing").where(F.col("closing").isNotNull())
     amount = X.reportable_amount("closing", absolute=True)
     return df.select(

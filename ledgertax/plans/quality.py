@@ -46,9 +46,9 @@ def orphan_postings(tables: LedgerTables) -> DataFrame:
     part = tables.parties.select("party_id", F.lit(True).alias("_party")).distinct()
     acct = tables.accounts.select("account", "chart_id", F.lit(True).alias("_account")).distinct()
     df = (
-        mv.join(bounded_broadcast(comp), "company_id", "left")
-        .join(bounded_broadcast(part), "party_id", "left")
-        .join(bounded_broadcast(acct), ["account", "chart_id"], "left")
+        mv.join(bounded_broadcast(comp, small=tables.small("companies")), "company_id", "left")
+        .join(bounded_broadcast(part, small=tables.small("parties")), "party_id", "left")
+        .join(bounded_broadcast(acct, small=tables.small("accounts")), ["account", "chart_id"], "left")
     )
     missing = F.array_compact(
         F.array(
@@ -159,12 +159,14 @@ def rules_table_validation(tables: LedgerTables) -> DataFrame:
 def unmatched_rule_descriptions(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Withholding leaf accounts whose description matches no rule, with the postings that hides."""
     acc = flt.filter_leaf_accounts(flt.filter_account_prefix(tables.accounts, cfg.account_prefix), cfg.leaf_length)
-    unmatched = acc.join(bounded_broadcast(tables.rules.select("description")), "description", "left_anti")
+    unmatched = acc.join(
+        bounded_broadcast(tables.rules.select("description"), small=tables.small("withholding_rules")), "description", "left_anti"
+    )
     keys = unmatched.select("account", "chart_id").distinct()
     mv = tables.movements.select("posting_id", "account", "chart_id")
     mv = flt.filter_leaf_accounts(flt.filter_account_prefix(mv, cfg.account_prefix), cfg.leaf_length)
     counts = (
-        distinct_postings(mv.join(bounded_broadcast(keys), ["account", "chart_id"], "left_semi"))
+        distinct_postings(mv.join(bounded_broadcast(keys, small=tables.small("accounts")), ["account", "chart_id"], "left_semi"))
         .groupBy("account", "chart_id")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
@@ -181,11 +183,11 @@ def description_near_misses(tables: LedgerTables) -> DataFrame:
     """
     rules = tables.rules.select(F.col("description").alias("rule_description"))
     misses = tables.accounts.where(F.col("description").isNotNull()).join(
-        bounded_broadcast(tables.rules.select("description")), "description", "left_anti"
+        bounded_broadcast(tables.rules.select("description"), small=tables.small("withholding_rules")), "description", "left_anti"
     )
     misses = misses.withColumn("_fold", fold_text("description"))
     folded_rules = rules.withColumn("_fold", fold_text("rule_description"))
-    return misses.join(bounded_broadcast(folded_rules), "_fold", "inner").select(
+    return misses.join(bounded_broadcast(folded_rules, small=tables.small("withholding_rules")), "_fold", "inner").select(
         "account", "chart_id", "description", "rule_description"
     )
 
@@ -200,7 +202,9 @@ def _sorted_with_null_last(c: str):
 def chart_description_conflicts(tables: LedgerTables) -> DataFrame:
     """Account codes whose descriptions differ between charts 14 and 15."""
     flagged = tables.accounts.join(
-        bounded_broadcast(tables.rules.select("description", F.lit(True).alias("_rule"))), "description", "left"
+        bounded_broadcast(tables.rules.select("description", F.lit(True).alias("_rule")), small=tables.small("withholding_rules")),
+        "description",
+        "left",
     )
 
     def per_chart(chart: int) -> DataFrame:

@@ -29,7 +29,7 @@ def _scoped_balances(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
     bal = current_balances(bal)
     bal = flt.filter_account_range(bal, cfg.account_low, cfg.account_high)
     comp = tables.companies.where(F.col("filer_tax_id").isNotNull())
-    return join_companies(bal, comp, cfg.filer_tax_id)
+    return join_companies(bal, comp, cfg.filer_tax_id, small=tables.small("companies"))
 
 
 def summary_from_balances(bal: DataFrame, cfg: ReportConfig, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -61,7 +61,7 @@ def summary_reference_layout(summary: DataFrame) -> DataFrame:
 def closing_by_account_group(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Closing balances per period, company and account group, every filer, unfiltered and unrounded."""
     bal = current_balances(tables.balances.select(*BALANCE_KEY, "closing", "extracted_at"))
-    bal = join_companies(bal, tables.companies)
+    bal = join_companies(bal, tables.companies, small=tables.small("companies"))
     return bal.groupBy(
         "period", "company_id", "company_name", "filer_tax_id", X.account_group("account", cfg.group_length).alias("account_group")
     ).agg(F.sum("closing").cast("decimal(38,2)").alias("closing"))

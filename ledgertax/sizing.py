@@ -25,6 +25,26 @@ def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     return memo[max_rows]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven below ``max_rows``, else ``df``."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+_proven: dict[tuple, bool] = {}
+
+
+def source_fits(key: tuple, df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """``fits`` remembered for one source version (for files: path, size and modification time).
+
+    Anything derived from the source by filters, projections or semi-joins
+    has no more rows, so the proof carries over to it.
+    """
+    k = (*key, max_rows)
+    if k not in _proven:
+        _proven[k] = fits(df, max_rows)
+    return _proven[k]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, small: bool | None = None) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven below ``max_rows``, else ``df``.
+
+    ``small`` passes a proof made on a source ``df`` derives from without
+    adding rows; otherwise ``df`` itself is checked.
+    """
+    ok = small if small is not None else fits(df, max_rows)
+    return F.broadcast(df) if ok else df

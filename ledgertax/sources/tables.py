@@ -13,18 +13,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..sizing import DEFAULT_MAX_BROADCAST_ROWS, fits, source_fits
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of ``folder`` with its declared schema.
-
-    A table is either ``<folder>/<name>.parquet`` (a file or a folder of
-    parts) or ``<folder>/<name>``.
-    """
+def table_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` (a file or a folder of parts), or ``<folder>/<name>``."""
     path = os.path.join(folder, f"{name}.parquet")
     if not os.path.exists(path) and os.path.exists(os.path.join(folder, name)):
         path = os.path.join(folder, name)
-    return spark.read.schema(schemas.INPUTS[name]).parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table of ``folder`` with its declared schema."""
+    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
+
+
+def _version(path: str) -> tuple | None:
+    """Size and modification time of a local file or folder, None when not a local path."""
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
 
 
 class LedgerTables:
@@ -45,6 +56,15 @@ class LedgerTables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def small(self, name: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+        """Whether table ``name`` has at most ``max_rows`` rows (proven once per table version)."""
+        attr = {"withholding_rules": "rules"}.get(name, name)
+        df = getattr(self, attr)
+        version = _version(table_path(self.folder, name)) if self.folder else None
+        if version is None:
+            return fits(df, max_rows)
+        return source_fits(version, df, max_rows)
+
     @cached_property
     def movements(self) -> DataFrame:
         return self._read("movements")
