@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG
-from .plans import analytics, detail, enrichment, payables, quality, summary
+from .plans import analytics, approximate, detail, enrichment, identity, landing, payables, quality, refresh, summary
 from .sinks.reports import write_partitions
-from .sources.tables import LedgerTables
+from .sources.tables import LedgerTables, table_path
 from .storage import job_folder
 
 
@@ -264,3 +264,58 @@ def payables_ledger_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.balance_rollforward(_t(spark, folder))
+
+
+# --- jobs that write tables -------------------------------------------------------
+
+
+def withholding_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail and summary of every filer and period of 2025, written partitioned by filer and period."""
+    return refresh.withholding_report_run(_t(spark, folder), job_folder(spark, folder, "withholding_report_run"))
+
+
+def ledger_extract_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings landed by period, unusable rows quarantined."""
+    return landing.ledger_extract_load(
+        spark, table_path(folder, "movements"), job_folder(spark, folder, "ledger_extract_load")
+    )
+
+
+def balances_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance extractions merged into the current balance table."""
+    return landing.balances_current_upsert(
+        spark, table_path(folder, "balances"), job_folder(spark, folder, "balances_current_upsert")
+    )
+
+
+def detail_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-filer detail table built before a load cutoff, then refreshed by the later postings."""
+    return refresh.detail_incremental_refresh(_t(spark, folder), job_folder(spark, folder, "detail_incremental_refresh"))
+
+
+# --- approximations, samples and identity ----------------------------------------
+
+
+def approx_distinct_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_parties(_t(spark, folder))
+
+
+def approx_withheld_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_withheld_quantiles(_detail(spark, folder))
+
+
+def posting_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.posting_heavy_hitters(_t(spark, folder))
+
+
+def audit_sample_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.audit_sample_postings(_t(spark, folder))
+
+
+def party_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.party_identity_clusters(_t(spark, folder))
+
+
+def cluster_withholding_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return identity.cluster_withholding_totals(detail.multi_filer_detail(t, DEFAULT_CONFIG), t)

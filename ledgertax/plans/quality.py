@@ -127,7 +127,7 @@ def redelivered_postings(tables: LedgerTables) -> DataFrame:
     """
     mv = tables.movements
     repeated = mv.groupBy("posting_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    rows = mv.join(bounded_broadcast(repeated.select("posting_id")), "posting_id", "left_semi")
+    rows = mv.join(repeated.select("posting_id"), "posting_id", "left_semi")
     variants = rows.groupBy(*mv.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("posting_id").agg(
         F.count(F.lit(1)).alias("_variants")
     )

@@ -20,7 +20,14 @@ REPORT_PARTITIONING = ("filer_tax_id", "period")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = REPORT_PARTITIONING, fmt: str = "parquet", **options) -> None:
-    """Overwrites only the partitions present in ``df``."""
+    """Overwrites only the partitions present in ``df``.
+
+    Rows are first rebalanced on the partition columns: each output
+    partition then gets few files, while adaptive execution still splits a
+    partition that holds a large share of the rows across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -5,6 +5,11 @@ proven bound.  ``bounded_broadcast`` proves it by counting at most
 ``max_rows + 1`` rows (a bounded scan, not a full count); beyond the bound
 the side is left to the planner, which shuffles it (sort-merge join, with
 adaptive execution splitting skewed partitions).
+
+Join sides derived from the large fact tables (per-key aggregates, stratum
+sizes) are not checked this way, since counting them would compute them
+twice; adaptive execution measures them after their shuffle and switches to
+a broadcast join only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations

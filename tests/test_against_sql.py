@@ -3,7 +3,7 @@
 import pytest
 
 from ledgertax import jobs
-from ledgertax.plans import analytics_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
+from ledgertax.plans import analytics_sql, approximate_sql, identity_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
 
 from .compare import assert_same
 
@@ -59,6 +59,9 @@ CASES = {
     "account_hierarchy_rollup": analytics_sql.ACCOUNT_HIERARCHY_ROLLUP_SQL,
     "payables_ledger_match": analytics_sql.PAYABLES_LEDGER_MATCH_SQL,
     "balance_rollforward": analytics_sql.BALANCE_ROLLFORWARD_SQL,
+    "posting_heavy_hitters": approximate_sql.POSTING_HEAVY_HITTERS_SQL,
+    "party_identity_clusters": identity_sql.PARTY_IDENTITY_CLUSTERS_SQL,
+    "cluster_withholding_totals": identity_sql.CLUSTER_WITHHOLDING_TOTALS_SQL,
 }
 
 
