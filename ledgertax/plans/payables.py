@@ -113,11 +113,10 @@ def payables_enrichment(sums: DataFrame, parties: DataFrame, accounts: DataFrame
     return out.select("tax_id", "vendor_name", "account", "amount", "party_type", "description")
 
 
-def payables_detail_from_rows(
-    rows: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True
+def payables_detail_from_sums(
+    sums: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True
 ) -> DataFrame:
-    """Payables detail from selected sheet rows, in the detail layout without ``concept_type``."""
-    sums = payables_sums_from_rows(rows, cfg)
+    """Payables detail from sums per (tax ID, vendor name, account), in the detail layout without ``concept_type``."""
     df = payables_enrichment(sums, parties, accounts, cfg).withColumnRenamed("vendor_name", "party_name")
     df = J.join_rules(df, rules)
     df = stamp_constants(
@@ -141,6 +140,13 @@ def payables_detail_from_rows(
     return order_report(df) if ordered else df
 
 
+def payables_detail_from_rows(
+    rows: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True
+) -> DataFrame:
+    """Payables detail from selected sheet rows."""
+    return payables_detail_from_sums(payables_sums_from_rows(rows, cfg), parties, accounts, rules, cfg, ordered)
+
+
 def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     rows = select_sheet_rows(tables.payables, cfg)
     return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg)
