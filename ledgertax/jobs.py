@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import DEFAULT_CONFIG
 from .plans import analytics, approximate, detail, enrichment, identity, landing, payables, quality, refresh, summary
 from .sinks.reports import write_partitions
+from .sinks.workbooks import export_workbooks
 from .sources.tables import LedgerTables, table_path
 from .storage import job_folder
 
@@ -319,3 +320,14 @@ def party_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_withholding_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return identity.cluster_withholding_totals(detail.multi_filer_detail(t, DEFAULT_CONFIG), t)
+
+
+# --- workbooks --------------------------------------------------------------------
+
+
+def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One two-sheet workbook per filer and period of 2025, built in parallel; returns what was written."""
+    t = _t(spark, folder)
+    cfg = DEFAULT_CONFIG.for_all_filers(202501, 202512)
+    target = job_folder(spark, folder, "report_workbook_export")
+    return export_workbooks(refresh.detail_for(t, cfg), refresh.summary_for(t, cfg), target)
