@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG
-from .plans import analytics, approximate, detail, enrichment, identity, landing, payables, quality, refresh, summary
+from .plans import analytics, approximate, detail, enrichment, identity, landing, learned, payables, quality, refresh, summary
 from .sinks.reports import write_partitions
 from .sinks.workbooks import export_workbooks
 from .sources.tables import LedgerTables, table_path
@@ -331,3 +331,22 @@ def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     cfg = DEFAULT_CONFIG.for_all_filers(202501, 202512)
     target = job_folder(spark, folder, "report_workbook_export")
     return export_workbooks(refresh.detail_for(t, cfg), refresh.summary_for(t, cfg), target)
+
+
+# --- models -------------------------------------------------------------------------
+
+
+def party_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.party_type_classifier(_t(spark, folder))
+
+
+def description_rule_matcher(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.description_rule_matcher(_t(spark, folder), DEFAULT_CONFIG)
+
+
+def withholding_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.withholding_forecast(_summary(spark, folder))
+
+
+def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.posting_anomaly_scores(_t(spark, folder))

@@ -81,3 +81,13 @@ def join_rules(df: DataFrame, rules: DataFrame, small: bool | None = None) -> Da
     """Attaches rate, sign and concept by exact description; rows without a rule drop."""
     r = rules.select("description", "rate", "sign", "concept")
     return df.join(bounded_broadcast(r, small=small), "description", "inner")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (NULL keys form groups of their own)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
