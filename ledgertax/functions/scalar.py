@@ -38,6 +38,9 @@ def integer_text(c: Column | str) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit("0")).otherwise(c.cast("long").cast("string"))
 
 
+normalize_id = integer_text
+
+
 def nan_to_null(c: Column | str) -> Column:
     c = _c(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -138,7 +141,3 @@ def period_close(period: Column | str, grace_days: int = 0) -> Column:
     )
     return start + F.make_interval(days=F.lit(grace_days))
 
-
-def strip_accents_upper(c: Column | str) -> Column:
-    """Upper case with Spanish accents folded to base letters (Ñ stays a letter N)."""
-    return F.translate(F.upper(_c(c)), "ÁÉÍÓÚÜÀÈÌÒÙÂÊÎÔÛÑ", "AEIOUUAEIOUAEIOUN")

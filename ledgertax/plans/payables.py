@@ -152,6 +152,9 @@ def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAUL
     return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg)
 
 
+payables_detail = payables_withholding_detail
+
+
 def payables_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected sheet rows that the payables detail leaves out, with the first reason.
 

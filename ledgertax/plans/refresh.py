@@ -119,3 +119,21 @@ def detail_incremental_refresh(
     late = tables.movements.where(F.col("loaded_at") >= cut)
     refresh_detail(tables, late, target, cfg)
     return read_detail_table(spark, target)
+
+
+def run_report(tables: LedgerTables, target: str, cfg: ReportConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> dict[str, str]:
+    """The filed report of the configured filer and periods: detail and summary written as two datasets.
+
+    Both carry ``filer_tax_id`` and ``period`` and are partitioned by them;
+    ``fmt`` is ``parquet`` or ``csv`` (CSV with a header line).
+    """
+    from ..plans.detail import withholding_detail
+    from ..plans.summary import company_withholding_summary
+    from ..sinks.reports import write_report
+
+    detail = withholding_detail(tables, cfg).withColumn("filer_tax_id", F.lit(cfg.filer_tax_id))
+    summary_cfg = cfg.with_(all_periods_from=cfg.period_from, all_periods_to=cfg.period_to)
+    summary = summary_for(tables, summary_cfg)
+    if cfg.filer_tax_id is not None:
+        summary = summary.where(F.col("filer_tax_id") == cfg.filer_tax_id)
+    return write_report({"detail": detail, "summary": summary.select(*SUMMARY_TABLE_COLUMNS)}, target, fmt=fmt)

@@ -46,6 +46,9 @@ def company_withholding_summary(tables: LedgerTables, cfg: ReportConfig = DEFAUL
     return df.select("company_id", "company_name", "filer_tax_id", "account_group", "balance")
 
 
+company_summary = company_withholding_summary
+
+
 def multi_filer_summary(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The summary for every filer and period in one run, period as a group column."""
     cfg = cfg.for_all_filers()

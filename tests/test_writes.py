@@ -73,3 +73,31 @@ def test_incremental_refresh_equals_full_detail(spark, sf001):
     expected = _rows(detail.multi_filer_detail(tables, DEFAULT_CONFIG))
     assert not same_rows(got, expected)
     assert not same_rows(again, expected)
+
+
+def test_run_report_writes_both_datasets_in_parquet_and_csv(spark, sf001):
+    from ledgertax.plans.detail import withholding_detail
+    from ledgertax.plans.summary import company_withholding_summary
+    from ledgertax.sinks.reports import read_report
+
+    tables = LedgerTables(spark, sf001)
+    for fmt in ("parquet", "csv"):
+        target = _fresh()
+        written = refresh.run_report(tables, target, fmt=fmt)
+        assert set(written) == {"detail", "summary"}
+        detail_back = read_report(spark, written["detail"], fmt=fmt)
+        summary_back = read_report(spark, written["summary"], fmt=fmt)
+        assert detail_back.count() == withholding_detail(tables).count()
+        assert summary_back.count() == company_withholding_summary(tables).count()
+        assert {r.filer_tax_id for r in summary_back.select(F.col("filer_tax_id").cast("string")).collect()} <= {"901234561"}
+
+
+def test_consolidate_companies_keeps_rows(spark, odd):
+    from ledgertax.operators.projections import consolidate_companies
+
+    companies = LedgerTables(spark, odd).companies
+    out = consolidate_companies(companies, DEFAULT_CONFIG.consolidations)
+    assert out.count() == companies.count()
+    target = DEFAULT_CONFIG.consolidations[0]
+    rows = out.where(F.col("company_id") == target.target_id).collect()
+    assert rows and all(r.company_name == target.target_name for r in rows)
