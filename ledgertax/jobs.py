@@ -144,17 +144,21 @@ def payable_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def party_type_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return payables.party_type_lookup(payables.payables_sums(t, DEFAULT_CONFIG), t.parties)
+    return payables.party_type_lookup(payables.payables_sums(t, DEFAULT_CONFIG), t.parties, small=t.small("parties"))
 
 
 def account_description_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return payables.account_description_lookup(payables.payables_sums(t, DEFAULT_CONFIG), t.accounts, DEFAULT_CONFIG)
+    return payables.account_description_lookup(
+        payables.payables_sums(t, DEFAULT_CONFIG), t.accounts, DEFAULT_CONFIG, small=t.small("accounts")
+    )
 
 
 def payables_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return payables.payables_enrichment(payables.payables_sums(t, DEFAULT_CONFIG), t.parties, t.accounts, DEFAULT_CONFIG)
+    return payables.payables_enrichment(
+        payables.payables_sums(t, DEFAULT_CONFIG), t.parties, t.accounts, DEFAULT_CONFIG, t.small("parties"), t.small("accounts")
+    )
 
 
 def payables_rejects(spark: SparkSession, folder: str) -> DataFrame:

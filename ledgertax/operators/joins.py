@@ -49,22 +49,27 @@ def join_balances(movements: DataFrame, balances: DataFrame) -> DataFrame:
     return movements.join(b, BALANCE_KEY, "left")
 
 
-def lookup_party_types(parties: DataFrame, keys: DataFrame, key: str = "tax_id") -> DataFrame:
+def lookup_party_types(parties: DataFrame, keys: DataFrame, key: str = "tax_id", small: bool | None = None) -> DataFrame:
     """For tax IDs given as text, every party with that tax ID as an integer and its normalised type.
 
     Leading zeros are ignored on both sides; text other than digits never
-    matches.  No keys give no rows.
+    matches.  No keys give no rows.  The distinct keys stream through; the
+    parties are the broadcast side when proven small.
     """
     k = keys.select(F.col(key).alias("tax_id")).distinct().withColumn("_v", digits_value("tax_id"))
     p = parties.select("party_id", "party_type", digits_value("tax_id").alias("_v")).where(F.col("_v").isNotNull())
-    return k.join(p, "_v", "inner").select("tax_id", "party_id", normalize_party_type("party_type").alias("party_type"))
+    return k.join(bounded_broadcast(p, small=small), "_v", "inner").select(
+        "tax_id", "party_id", normalize_party_type("party_type").alias("party_type")
+    )
 
 
-def lookup_account_descriptions(accounts: DataFrame, keys: DataFrame, chart_id: int, key: str = "account") -> DataFrame:
-    """Account and description of the given codes in one chart (exact text match)."""
+def lookup_account_descriptions(
+    accounts: DataFrame, keys: DataFrame, chart_id: int, key: str = "account", small: bool | None = None
+) -> DataFrame:
+    """Account and description of the given codes in one chart (exact text match); a code listed twice gives two rows."""
     a = accounts.where(F.col("chart_id") == chart_id).select("account", "description")
     k = keys.select(F.col(key).alias("account")).distinct()
-    return a.join(bounded_broadcast(k), "account", "left_semi")
+    return k.join(bounded_broadcast(a, small=small), "account", "inner").select("account", "description")
 
 
 def enrich_last_wins(df: DataFrame, lookup: DataFrame, key: str, value: str, order_by: str) -> DataFrame:

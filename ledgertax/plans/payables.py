@@ -95,30 +95,53 @@ def payable_distinct_keys(sums: DataFrame) -> DataFrame:
     return tax.unionByName(acc)
 
 
-def party_type_lookup(sums: DataFrame, parties: DataFrame) -> DataFrame:
-    return J.lookup_party_types(parties, distinct_keys(sums, "tax_id"))
+def party_type_lookup(sums: DataFrame, parties: DataFrame, small: bool | None = None) -> DataFrame:
+    return J.lookup_party_types(parties, distinct_keys(sums, "tax_id"), small=small)
 
 
-def account_description_lookup(sums: DataFrame, accounts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return J.lookup_account_descriptions(accounts, distinct_keys(sums, "account"), cfg.payables_chart_id)
+def account_description_lookup(
+    sums: DataFrame, accounts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, small: bool | None = None
+) -> DataFrame:
+    return J.lookup_account_descriptions(accounts, distinct_keys(sums, "account"), cfg.payables_chart_id, small=small)
 
 
-def payables_enrichment(sums: DataFrame, parties: DataFrame, accounts: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def payables_enrichment(
+    sums: DataFrame,
+    parties: DataFrame,
+    accounts: DataFrame,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    parties_small: bool | None = None,
+    accounts_small: bool | None = None,
+) -> DataFrame:
     """Party type (highest party_id wins, even with a NULL type) and the greatest description, one row per group."""
-    types = party_type_lookup(sums, parties)
-    descriptions = account_description_lookup(sums, accounts, cfg)
+    types = party_type_lookup(sums, parties, small=parties_small)
     out = J.enrich_last_wins(sums, types, "tax_id", "party_type", "party_id")
-    best_description = descriptions.groupBy("account").agg(F.max("description").alias("description"))
-    out = out.join(bounded_broadcast(best_description), "account", "left")
+    # The greatest description per code, taken on the dimension itself: it has no more rows than the accounts.
+    best = (
+        accounts.where(F.col("chart_id") == cfg.payables_chart_id)
+        .groupBy("account")
+        .agg(F.max("description").alias("description"))
+    )
+    out = out.join(bounded_broadcast(best, small=accounts_small), "account", "left")
     return out.select("tax_id", "vendor_name", "account", "amount", "party_type", "description")
 
 
 def payables_detail_from_sums(
-    sums: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True
+    sums: DataFrame,
+    parties: DataFrame,
+    accounts: DataFrame,
+    rules: DataFrame,
+    cfg: ReportConfig = DEFAULT_CONFIG,
+    ordered: bool = True,
+    parties_small: bool | None = None,
+    accounts_small: bool | None = None,
+    rules_small: bool | None = None,
 ) -> DataFrame:
     """Payables detail from sums per (tax ID, vendor name, account), in the detail layout without ``concept_type``."""
-    df = payables_enrichment(sums, parties, accounts, cfg).withColumnRenamed("vendor_name", "party_name")
-    df = J.join_rules(df, rules)
+    df = payables_enrichment(sums, parties, accounts, cfg, parties_small, accounts_small).withColumnRenamed(
+        "vendor_name", "party_name"
+    )
+    df = J.join_rules(df, rules, small=rules_small)
     df = stamp_constants(
         df,
         {
@@ -141,15 +164,23 @@ def payables_detail_from_sums(
 
 
 def payables_detail_from_rows(
-    rows: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True
+    rows: DataFrame, parties: DataFrame, accounts: DataFrame, rules: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True, **proofs
 ) -> DataFrame:
     """Payables detail from selected sheet rows."""
-    return payables_detail_from_sums(payables_sums_from_rows(rows, cfg), parties, accounts, rules, cfg, ordered)
+    return payables_detail_from_sums(payables_sums_from_rows(rows, cfg), parties, accounts, rules, cfg, ordered, **proofs)
+
+
+def _proofs(tables: LedgerTables) -> dict:
+    return {
+        "parties_small": tables.small("parties"),
+        "accounts_small": tables.small("accounts"),
+        "rules_small": tables.small("withholding_rules"),
+    }
 
 
 def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     rows = select_sheet_rows(tables.payables, cfg)
-    return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg)
+    return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg, **_proofs(tables))
 
 
 payables_detail = payables_withholding_detail
@@ -164,13 +195,15 @@ def payables_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -
     selected = select_sheet_rows(tables.payables, cfg)
     rows = sheet_rows_with_codes(selected)
     sums = payables_sums_from_rows(selected, cfg)
-    descriptions = account_description_lookup(sums, tables.accounts, cfg).groupBy("account").agg(
-        F.max("description").alias("description")
+    descriptions = (
+        tables.accounts.where(F.col("chart_id") == cfg.payables_chart_id)
+        .groupBy("account")
+        .agg(F.max("description").alias("description"))
     )
     rules = tables.rules.select("description", F.lit(True).alias("_rule"))
     group_figures = (
-        sums.join(descriptions, "account", "left")
-        .join(bounded_broadcast(rules), "description", "left")
+        sums.join(bounded_broadcast(descriptions, small=tables.small("accounts")), "account", "left")
+        .join(bounded_broadcast(rules, small=tables.small("withholding_rules")), "description", "left")
         .select("tax_id", "vendor_name", "account", F.col("amount").alias("_group_amount"), "_rule")
     )
     df = rows.join(group_figures, ["tax_id", "vendor_name", "account"], "left")

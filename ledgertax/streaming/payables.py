@@ -56,7 +56,11 @@ def _ingest(tables_folder: str, partials_table: str, detail_table: str, cfg: Rep
             .groupBy("tax_id", "vendor_name", "account")
             .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
         )
-        detail = payables_detail_from_sums(sums, tables.parties, tables.accounts, tables.rules, cfg, ordered=False)
+        detail = payables_detail_from_sums(
+            sums, tables.parties, tables.accounts, tables.rules, cfg, ordered=False,
+            parties_small=tables.small("parties"), accounts_small=tables.small("accounts"),
+            rules_small=tables.small("withholding_rules"),
+        )
         detail.checkpoint(eager=True).write.mode("overwrite").parquet(detail_table)
 
     return ingest
