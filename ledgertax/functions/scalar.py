@@ -141,3 +141,26 @@ def period_close(period: Column | str, grace_days: int = 0) -> Column:
     )
     return start + F.make_interval(days=F.lit(grace_days))
 
+
+
+# Weights of the tax-ID verification digit (modulo 11), applied to the digits
+# from the rightmost one leftwards.
+CHECK_DIGIT_WEIGHTS = [3, 7, 13, 17, 19, 23, 29, 37, 41, 43, 47, 53, 59, 67, 71]
+
+
+def tax_id_check_digit(tax_id: Column | str) -> Column:
+    """The verification digit of a tax ID of up to 15 digits (leading zeros allowed); NULL otherwise.
+
+    s = sum of digit x weight, digits read from the right; the digit is s mod 11
+    when that is 0 or 1, else 11 - (s mod 11).
+    """
+    t = _c(tax_id)
+    digits = F.reverse(F.split(t, ""))
+    weights = F.array(*[F.lit(w) for w in CHECK_DIGIT_WEIGHTS])
+    total = F.aggregate(
+        F.sequence(F.lit(1), F.length(t)),
+        F.lit(0),
+        lambda acc, i: acc + F.element_at(digits, i).cast("int") * F.element_at(weights, i),
+    )
+    r = total % 11
+    return F.when(t.rlike("^[0-9]{1,15}$"), F.when(r <= 1, r).otherwise(11 - r).cast("int"))

@@ -354,3 +354,11 @@ def withholding_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return learned.posting_anomaly_scores(_t(spark, folder))
+
+
+def party_check_digits(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.party_check_digits(_t(spark, folder))
+
+
+def late_posting_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_posting_impact(_t(spark, folder))

@@ -205,3 +205,45 @@ def all_filer_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -
 
 def all_filer_summary(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     return multi_filer_summary(tables, cfg)
+
+
+def late_posting_impact(tables: LedgerTables, grace_days: int = 10, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How much late postings changed each filer-period's detail since the period closed.
+
+    The detail as of close counts only postings loaded before their
+    period's close plus the grace; the detail now counts all of them.  One
+    row per filer and period present in either, with the late postings of
+    its companies.
+    """
+    from ..plans.refresh import detail_for
+    from ..plans.quality import late_postings
+
+    run_cfg = cfg.for_all_filers()
+    on_time = tables.movements.where(F.col("loaded_at") < X.period_close("period", grace_days))
+    key = ["filer_tax_id", "period"]
+
+    def totals(df: DataFrame, suffix: str) -> DataFrame:
+        return df.groupBy(*key).agg(
+            F.count(F.lit(1)).alias(f"rows_{suffix}"), F.sum("withheld").cast(MONEY_SUM).alias(f"withheld_{suffix}")
+        )
+
+    at_close = totals(detail_for(tables, run_cfg, movements=on_time), "at_close")
+    now = totals(detail_for(tables, run_cfg), "now")
+    companies = tables.companies.where(F.col("filer_tax_id").isNotNull()).select("company_id", "filer_tax_id")
+    late = (
+        late_postings(tables, grace_days)
+        .join(bounded_broadcast(companies, small=tables.small("companies")), "company_id")
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("late_postings"))
+    )
+    df = at_close.join(now, key, "full_outer").join(late, key, "left")
+    change = (F.coalesce("withheld_now", F.lit(0)) - F.coalesce("withheld_at_close", F.lit(0))).cast(MONEY_SUM)
+    return df.select(
+        *key,
+        F.coalesce("rows_at_close", F.lit(0)).alias("rows_at_close"),
+        "withheld_at_close",
+        F.coalesce("rows_now", F.lit(0)).alias("rows_now"),
+        "withheld_now",
+        change.alias("change"),
+        F.coalesce("late_postings", F.lit(0)).alias("late_postings"),
+    )

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the analytics over the all-filer reports."""
 
-from .detail_sql import ALL_FILER_DETAIL_CTES
+import re
+
+from .detail_sql import _ALL_FILERS, _FIGURES, _GROUPS, _LEDGER, ALL_FILER_DETAIL_CTES
 from .payables_sql import PAYABLES_WITHHOLDING_DETAIL_SQL
 from .summary_sql import ALL_FILER_SUMMARY_CTES, ALL_FILER_SUMMARY_ONLY_CTES
 
@@ -134,3 +136,42 @@ SELECT company_id, chart_id, account, party_id, CAST((m // 12) * 100 + m % 12 +
             AS DECIMAL(38,2)) AS opening,
        CAST(closing AS DECIMAL(38,2)) AS closing
 FROM c"""
+
+
+def _renamed(fragment: str, suffix: str) -> str:
+    for name in ("postings", "groups", "ruled", "figures", "detail"):
+        fragment = re.sub(rf"\b{name}\b", f"{name}{suffix}", fragment)
+    return fragment
+
+
+_CLOSE_US = (
+    "epoch_us(make_timestamp(CAST(period // 100 + CASE WHEN period % 100 = 12 THEN 1 ELSE 0 END AS BIGINT), "
+    "CAST(CASE WHEN period % 100 = 12 THEN 1 ELSE period % 100 + 1 END AS BIGINT), 1, 0, 0, 0)) + 10 * 86400000000"
+)
+
+# Detail totals per filer and period as of the period's close and now, with the late postings.
+LATE_POSTING_IMPACT_SQL = (
+    "WITH" + _LEDGER + "," + _GROUPS.format(**_ALL_FILERS) + "," + _FIGURES + ","
+    + _renamed(_LEDGER.split(",\ncurrent_balances")[0], "_c").replace(
+        "SELECT DISTINCT * FROM movements)", f"SELECT DISTINCT * FROM movements WHERE epoch_us(loaded_at) < {_CLOSE_US})"
+    )
+    + "," + _renamed(_GROUPS.format(**_ALL_FILERS), "_c") + "," + _renamed(_FIGURES, "_c")
+    + f""",
+late AS (
+  SELECT c.filer_tax_id, m.period, count(*) AS late_postings
+  FROM (SELECT DISTINCT posting_id, period, company_id, loaded_at FROM movements) m
+  JOIN companies c ON c.company_id = m.company_id
+  WHERE c.filer_tax_id IS NOT NULL AND epoch_us(m.loaded_at) >= {_CLOSE_US.replace("period", "m.period")}
+  GROUP BY ALL
+),
+a AS (SELECT filer_tax_id, period, count(*) AS n, CAST(sum(withheld) AS DECIMAL(38,2)) AS w FROM detail_c GROUP BY ALL),
+b AS (SELECT filer_tax_id, period, count(*) AS n, CAST(sum(withheld) AS DECIMAL(38,2)) AS w FROM detail GROUP BY ALL),
+j AS (
+  SELECT coalesce(a.filer_tax_id, b.filer_tax_id) AS filer_tax_id, coalesce(a.period, b.period) AS period,
+         coalesce(a.n, 0) AS rows_at_close, a.w AS withheld_at_close, coalesce(b.n, 0) AS rows_now, b.w AS withheld_now
+  FROM a FULL OUTER JOIN b ON a.filer_tax_id = b.filer_tax_id AND a.period = b.period
+)
+SELECT j.*, CAST(coalesce(withheld_now, 0) - coalesce(withheld_at_close, 0) AS DECIMAL(38,2)) AS change,
+       coalesce(late.late_postings, 0) AS late_postings
+FROM j LEFT JOIN late ON late.filer_tax_id = j.filer_tax_id AND late.period = j.period"""
+)

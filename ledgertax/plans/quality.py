@@ -242,3 +242,16 @@ def vendor_name_mismatches(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CON
         agreed.alias("_agreed"), F.array_sort(F.collect_set("party_name")).alias("registered")
     )
     return out.where(~F.col("_agreed")).select("tax_id", "vendor_name", "registered", "sheet_rows")
+
+
+def party_check_digits(tables: LedgerTables) -> DataFrame:
+    """Each counterparty's tax ID with its verification digit, as printed on withholding certificates."""
+    dv = X.tax_id_check_digit("tax_id")
+    return tables.parties.select(
+        "party_id",
+        "tax_id",
+        dv.alias("check_digit"),
+        F.when(dv.isNotNull(), F.concat(X.digits_value("tax_id").cast("string"), F.lit("-"), dv.cast("string"))).alias(
+            "tax_id_with_check_digit"
+        ),
+    )

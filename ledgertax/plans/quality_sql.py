@@ -162,3 +162,19 @@ FROM j GROUP BY tax_id, vendor_name, sheet_rows
 HAVING NOT bool_or(coalesce(upper(trim(regexp_replace(party_name, '\\s+', ' ', 'g')))
                             = upper(trim(regexp_replace(vendor_name, '\\s+', ' ', 'g'))), false))
 """
+
+# Verification digit of each counterparty's tax ID.
+PARTY_CHECK_DIGITS_SQL = """
+WITH d AS (
+  SELECT party_id, tax_id,
+         CASE WHEN regexp_full_match(tax_id, '[0-9]{1,15}') THEN
+           list_sum(list_transform(range(1, length(tax_id) + 1),
+             lambda i: CAST(substr(tax_id, length(tax_id) - i + 1, 1) AS INTEGER)
+                       * [3, 7, 13, 17, 19, 23, 29, 37, 41, 43, 47, 53, 59, 67, 71][i])) % 11 END AS r
+  FROM parties
+)
+SELECT party_id, tax_id, CAST(CASE WHEN r <= 1 THEN r ELSE 11 - r END AS INTEGER) AS check_digit,
+       CASE WHEN r IS NOT NULL THEN CAST(CAST(tax_id AS DECIMAL(38,0)) AS VARCHAR) || '-'
+            || CAST(CASE WHEN r <= 1 THEN r ELSE 11 - r END AS VARCHAR) END AS tax_id_with_check_digit
+FROM d
+"""

@@ -71,3 +71,25 @@ def test_matches_reference_sql(spark, request, name, data):
     folder = request.getfixturevalue(data)
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, folder, CASES[name])
+
+
+EXTRA = {
+    "party_check_digits": quality_sql.PARTY_CHECK_DIGITS_SQL,
+    "late_posting_impact": analytics_sql.LATE_POSTING_IMPACT_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(EXTRA))
+def test_added_queries_match_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, EXTRA[name])
+
+
+def test_check_digit_known_values(spark):
+    from ledgertax.functions.scalar import tax_id_check_digit
+
+    # Made-up tax IDs with digits worked by hand under the modulo-11 weights.
+    df = spark.createDataFrame([("800197268",), ("0800197268",), ("1",), ("12a",), (None,)], "t string")
+    got = [r[0] for r in df.select(tax_id_check_digit("t")).collect()]
+    # 800197268: 8*41+0*37+0*29+1*23+9*19+7*17+2*13+6*7+8*3 = 733; 733 % 11 = 7 -> 11 - 7 = 4
+    # 1: 1*3 = 3 -> 8
+    assert got == [4, 4, 8, None, None]
