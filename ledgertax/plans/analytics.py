@@ -22,12 +22,17 @@ from ..sources.tables import LedgerTables
 MONEY_SUM = "decimal(38,2)"
 
 
+def exact_double_sum(c: str):
+    """Sum of a double column accumulated as a decimal (to 1e-6), so the total does not depend on row order."""
+    return F.sum(F.col(c).cast("decimal(38,6)")).cast("double")
+
+
 def withholding_by_concept(detail: DataFrame) -> DataFrame:
     """Detail totals per filer, period, concept and raw party type, as filed on the monthly return."""
     return detail.groupBy("filer_tax_id", "period", "concept", "party_type").agg(
         F.count(F.lit(1)).alias("detail_rows"),
         F.sum("amount").cast(MONEY_SUM).alias("amount"),
-        F.sum("base").alias("base"),
+        exact_double_sum("base").alias("base"),
         F.sum("withheld").cast(MONEY_SUM).alias("withheld"),
     )
 
@@ -39,7 +44,7 @@ def party_withholding_certificate(detail: DataFrame) -> DataFrame:
         .groupBy("filer_tax_id", "year", "tax_id", "concept")
         .agg(
             F.max("party_name").alias("party_name"),
-            F.sum("base").alias("base"),
+            exact_double_sum("base").alias("base"),
             F.sum("withheld").cast(MONEY_SUM).alias("withheld"),
             F.count_distinct("period").cast("int").alias("periods"),
         )
@@ -121,7 +126,18 @@ def company_party_concentration(detail: DataFrame) -> DataFrame:
 def liability_outlier_months(summary: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Company months whose rounded liability lies more than ``threshold`` standard deviations from the mean."""
     key = ["company_id", "account_group"]
-    stats = summary.groupBy(*key).agg(F.avg("balance").alias("mean"), F.stddev_pop("balance").alias("sd"))
+    # Mean and population deviation from exact integer sums, so they do not depend on row order.
+    b = F.col("balance").cast("decimal(38,0)")
+    sums = summary.groupBy(*key).agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"), F.sum(b).alias("_s"), F.sum(b * b).alias("_ss")
+    )
+    stats = sums.select(
+        *key,
+        (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("mean"),
+        F.sqrt(
+            (F.col("_n") * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double") / (F.col("_n") * F.col("_n")).cast("double")
+        ).alias("sd"),
+    )
     df = summary.join(stats, key, "inner")
     df = df.where((F.col("sd") > 0) & (F.abs(F.col("balance") - F.col("mean")) > threshold * F.col("sd")))
     return df.select(

@@ -11,13 +11,13 @@ _PREVIOUS = "CASE WHEN {p} % 100 = 1 THEN {p} - 89 ELSE {p} - 1 END"
 # Detail totals per filer, period, concept and party type.
 WITHHOLDING_BY_CONCEPT_SQL = ALL_FILER_DETAIL_CTES + """
 SELECT filer_tax_id, period, concept, party_type, count(*) AS detail_rows, CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
-       sum(base) AS base, CAST(sum(withheld) AS DECIMAL(38,2)) AS withheld
+       CAST(sum(CAST(base AS DECIMAL(38,6))) AS DOUBLE) AS base, CAST(sum(withheld) AS DECIMAL(38,2)) AS withheld
 FROM detail GROUP BY ALL"""
 
 # Yearly certificate figures per filer, tax ID and concept.
 PARTY_WITHHOLDING_CERTIFICATE_SQL = ALL_FILER_DETAIL_CTES + """
 SELECT filer_tax_id, CAST(period // 100 AS INTEGER) AS year, tax_id, concept, max(party_name) AS party_name,
-       sum(base) AS base, CAST(sum(withheld) AS DECIMAL(38,2)) AS withheld, CAST(count(DISTINCT period) AS INTEGER) AS periods
+       CAST(sum(CAST(base AS DECIMAL(38,6))) AS DOUBLE) AS base, CAST(sum(withheld) AS DECIMAL(38,2)) AS withheld, CAST(count(DISTINCT period) AS INTEGER) AS periods
 FROM detail GROUP BY ALL"""
 
 # Month-over-month change of the rounded liability.
@@ -69,7 +69,16 @@ FROM t LEFT JOIN top ON top.filer_tax_id = t.filer_tax_id AND top.period = t.per
 
 # Company months far from the company's usual liability.
 LIABILITY_OUTLIER_MONTHS_SQL = ALL_FILER_SUMMARY_ONLY_CTES + """,
-st AS (SELECT company_id, account_group, avg(balance) AS mean, stddev_pop(balance) AS sd FROM summary GROUP BY ALL)
+sm AS (
+  SELECT company_id, account_group, CAST(count(*) AS DECIMAL(38,0)) AS n, sum(CAST(balance AS DECIMAL(38,0))) AS s,
+         sum(CAST(balance AS DECIMAL(38,0)) * CAST(balance AS DECIMAL(38,0))) AS ss
+  FROM summary GROUP BY ALL
+),
+st AS (
+  SELECT company_id, account_group, CAST(s AS DOUBLE) / CAST(n AS DOUBLE) AS mean,
+         sqrt(CAST(n * ss - s * s AS DOUBLE) / CAST(n * n AS DOUBLE)) AS sd
+  FROM sm
+)
 SELECT s.filer_tax_id, s.period, s.company_id, s.account_group, s.balance, st.mean, st.sd, (s.balance - st.mean) / st.sd AS z
 FROM summary s JOIN st ON st.company_id = s.company_id AND st.account_group = s.account_group
 WHERE st.sd > 0 AND abs(s.balance - st.mean) > 3 * st.sd"""
