@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DecimalType,
     DoubleType,
@@ -23,6 +24,7 @@ _SIMPLE = {
     "DOUBLE": DoubleType(),
     "TIMESTAMP": TimestampType(),
     "BOOLEAN": BooleanType(),
+    "BINARY": BinaryType(),
 }
 
 

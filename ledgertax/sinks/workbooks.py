@@ -56,3 +56,25 @@ def export_workbooks(detail: DataFrame, summary: DataFrame, target: str) -> Data
     d = detail.select(*keys, *DETAIL_HEADERS)
     s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
     return d.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(_builder(target.removeprefix("file:")), EXPORT_MANIFEST)
+
+
+SHEET_MANIFEST = columns("key STRING, path STRING, rows BIGINT, bytes BIGINT")
+
+
+def export_sheet(df: DataFrame, sheet: str, headers: dict[str, str], target: str, keys: tuple[str, ...] = ("period",)) -> DataFrame:
+    """One single-sheet workbook per value of ``keys`` (e.g. the payables detail per period), built in parallel."""
+    folder = target.removeprefix("file:")
+    cols = list(headers)
+
+    def build(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        label = "-".join(str(k) for k in key)
+        content = write_workbook([(sheet, _rows(pdf, headers))])
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"{sheet}-{label}.xlsx")
+        staging = f"{path}.{uuid.uuid4().hex}.tmp"
+        with open(staging, "wb") as fh:
+            fh.write(content)
+        os.replace(staging, path)
+        return pd.DataFrame([{"key": label, "path": path, "rows": len(pdf), "bytes": len(content)}])
+
+    return df.select(*dict.fromkeys([*keys, *cols])).groupBy(*keys).applyInPandas(build, SHEET_MANIFEST)

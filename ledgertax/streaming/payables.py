@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..operators import filters as flt
 from ..plans.payables import payables_detail_from_sums, select_sheet_rows, sheet_rows_with_codes
-from ..schemas import PAYABLES, PAYABLES_DETAIL
+from ..schemas import PAYABLES, PAYABLES_DETAIL, columns
 from ..sinks.reports import write_partitions
 from ..sources.tables import LedgerTables
 from .ledger import _start, run_to_end
 
+BINARY_FILE = columns("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
 PARTIAL_COLUMNS = ["source_file", "tax_id", "vendor_name", "account", "amount", "sheet_rows"]
 
 
@@ -76,3 +77,25 @@ def streaming_payables_ingest(
     writer = stream.writeStream.foreachBatch(_ingest(tables_folder, partials, detail_table, cfg))
     run_to_end(_start(writer, checkpoint))
     return spark.read.schema(PAYABLES_DETAIL).parquet(detail_table).orderBy("tax_id", "party_name", "account")
+
+
+def workbook_file_stream(spark: SparkSession, path: str, cfg: ReportConfig = DEFAULT_CONFIG, files_per_batch: int | None = 1) -> DataFrame:
+    """Sheet rows of accounts-payable workbooks as they land under ``path``, decoded on executors.
+
+    Files are picked up by Spark's ``binaryFile`` stream source (name marker
+    as a glob filter); each micro-batch decodes its workbooks with the same
+    function as the batch reader.
+    """
+    from ..sources.workbooks import PAYABLES_HEADERS, SHEET_ROWS, decode_workbooks
+
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("pathGlobFilter", f"*{cfg.file_marker}*")
+        .option("recursiveFileLookup", "true")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(path).select("path", "content")
+    decode = decode_workbooks(cfg.sheet, cfg.skip_rows, PAYABLES_HEADERS)
+    return files.mapInPandas(decode, SHEET_ROWS).withColumn("row_number", F.col("row_number").cast("int"))

@@ -96,3 +96,31 @@ def test_export_workbooks_round_trip(spark, sf001):
         assert summary_rows[0][1] == list(SUMMARY_HEADERS.values())
         assert len(detail_rows) - 1 == d_counts.get((m.filer_tax_id, m.period), 0) == m.detail_rows
         assert len(summary_rows) - 1 == s_counts.get((m.filer_tax_id, m.period), 0) == m.summary_rows
+
+
+def test_one_sheet_export_of_payables_detail(spark, odd):
+    from ledgertax.config import DETAIL_HEADERS
+    from ledgertax.plans.payables import payables_withholding_detail
+    from ledgertax.sinks.workbooks import export_sheet
+
+    df = payables_withholding_detail(LedgerTables(spark, odd))
+    headers = {k: v for k, v in DETAIL_HEADERS.items() if k != "concept_type"}
+    target = tempfile.mkdtemp(prefix="ledgertax-sheet-")
+    (m,) = export_sheet(df, "AP_DETAIL", headers, target).collect()
+    rows = list(read_sheet(open(m.path, "rb").read(), "AP_DETAIL"))
+    assert rows[0][1] == list(headers.values())
+    assert len(rows) - 1 == df.count() == m.rows
+
+
+def test_workbook_stream_feeds_the_payables_ingest(spark, odd):
+    from ledgertax.plans.payables_sql import PAYABLES_WITHHOLDING_DETAIL_SQL
+    from ledgertax.streaming import payables as P
+
+    from .compare import assert_same
+
+    books = tempfile.mkdtemp(prefix="ledgertax-books-")
+    _payables_workbooks(spark, odd, books)
+    base = tempfile.mkdtemp(prefix="ledgertax-wbstream-")
+    stream = P.workbook_file_stream(spark, books, files_per_batch=5)
+    result = P.streaming_payables_ingest(stream, odd, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    assert_same(result, odd, PAYABLES_WITHHOLDING_DETAIL_SQL)
