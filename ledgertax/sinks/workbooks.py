@@ -30,7 +30,7 @@ def _rows(pdf: pd.DataFrame, headers: dict[str, str]) -> list[list]:
 
 
 def _builder(target: str):
-    def build(key, detail: pd.DataFrame, summary: pd.DataFrame) -> pd.DataFrame:
+    def build(key, detail, summary):
         filer, period = key
         content = write_workbook(
             [(DETAIL_SHEET, _rows(detail, DETAIL_HEADERS)), (SUMMARY_SHEET, _rows(summary, SUMMARY_HEADERS))]
@@ -66,7 +66,7 @@ def export_sheet(df: DataFrame, sheet: str, headers: dict[str, str], target: str
     folder = target.removeprefix("file:")
     cols = list(headers)
 
-    def build(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def build(key, pdf):
         label = "-".join(str(k) for k in key)
         content = write_workbook([(sheet, _rows(pdf, headers))])
         os.makedirs(folder, exist_ok=True)

@@ -97,3 +97,54 @@ def test_jvm_folding_matches_unicode_decomposition(spark, odd):
     extra = spark.createDataFrame([("Se\u0301rvicios\t4 %",), ("ÇÃÕ Ŝŷ ḃ",), (None,)], "t string")
     for r in texts.unionByName(extra).select("t", fold_text("t").alias("f")).collect():
         assert r.f == fold_text_python(r.t), r.t
+
+
+def test_forecast_matches_least_squares(spark, sf001):
+    import numpy as np
+
+    summary = jobs.multi_filer_summary(spark, sf001).toPandas()
+    fc = {(r.filer_tax_id, r.company_id, r.account_group): r for r in jobs.withholding_forecast(spark, sf001).collect()}
+    for key, g in summary.groupby(["filer_tax_id", "company_id", "account_group"]):
+        t = (g["period"] // 100) * 12 + g["period"] % 100 - 1
+        last = t.max()
+        recent = g[t > last - 12]
+        tr = ((recent["period"] // 100) * 12 + recent["period"] % 100 - 1).astype(float).to_numpy()
+        y = recent["balance"].astype(float).to_numpy()
+        r = fc[key]
+        assert r.history_months == len(recent)
+        if len(recent) >= 3:
+            slope, intercept = np.polyfit(tr, y, 1)
+            expected = intercept + slope * (last + 1)
+            assert abs(r.forecast - expected) <= 1e-6 * max(1.0, abs(expected)), key
+        else:
+            assert r.forecast == float(g.loc[t.idxmax(), "balance"])
+
+
+def test_anomaly_amount_z_matches_median_and_mad(spark, odd):
+    import numpy as np
+
+    # With a fine quantile summary the medians are exact, so the scores can be recomputed by hand.
+    scores = learned.posting_anomaly_scores(LedgerTables(spark, odd), accuracy=1_000_000).toPandas()
+    mv = spark.read.parquet(f"{odd}/movements.parquet").select("posting_id", "company_id", "account", "amount").distinct().toPandas()
+    mv["amount"] = mv["amount"].astype(float)
+
+    def lower_median(values):
+        v = np.sort(values)
+        return v[(len(v) + 1) // 2 - 1]
+
+    merged = scores.merge(mv[["posting_id"]], on="posting_id")
+    assert len(merged) == len(scores) == len(mv)
+    groups = mv.dropna(subset=["company_id", "account"]).groupby(["company_id", "account"])
+    checked = 0
+    for (company, account), g in list(groups)[:40]:
+        vals = g["amount"].dropna().to_numpy()
+        if len(vals) < 3:
+            continue
+        med = lower_median(vals)
+        mad = lower_median(np.abs(vals - med))
+        for _, row in g.dropna(subset=["amount"]).iterrows():
+            got = scores.loc[scores.posting_id == row.posting_id, "amount_z"].item()
+            want = abs(row.amount - med) / (1.4826 * mad) if mad > 0 else 0.0
+            assert abs(got - want) <= 1e-9 * max(1.0, want), (company, account)
+            checked += 1
+    assert checked > 0
