@@ -12,9 +12,7 @@ from ..functions import scalar as X
 from ..operators import filters as flt
 from ..operators.ledger import current_balances, distinct_postings
 from ..operators.ranking import top_k_per_group
-from ..plans.detail import multi_filer_detail
 from ..plans.payables import payables_withholding_detail
-from ..plans.summary import multi_filer_summary
 from ..schemas import BALANCE_KEY
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
@@ -215,14 +213,6 @@ def balance_rollforward(tables: LedgerTables, last_period: int | None = None, cf
     return df.withColumn("opening", opening.cast(MONEY_SUM)).select(*key, "period", "opening", "closing")
 
 
-def all_filer_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return multi_filer_detail(tables, cfg)
-
-
-def all_filer_summary(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    return multi_filer_summary(tables, cfg)
-
-
 def late_posting_impact(tables: LedgerTables, grace_days: int = 10, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """How much late postings changed each filer-period's detail since the period closed.
 

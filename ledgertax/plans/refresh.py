@@ -128,7 +128,6 @@ def run_report(tables: LedgerTables, target: str, cfg: ReportConfig = DEFAULT_CO
     ``fmt`` is ``parquet`` or ``csv`` (CSV with a header line).
     """
     from ..plans.detail import withholding_detail
-    from ..plans.summary import company_withholding_summary
     from ..sinks.reports import write_report
 
     detail = withholding_detail(tables, cfg).withColumn("filer_tax_id", F.lit(cfg.filer_tax_id))
