@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..plans.detail import detail_group_sums, filer_companies, withholding_from_groups
 from ..plans.summary import multi_filer_summary
-from ..schemas import DETAIL
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ..schemas import DETAIL, columns
 from ..sinks.reports import REPORT_PARTITIONING, write_partitions
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 
-DETAIL_TABLE_COLUMNS = ["filer_tax_id", *DETAIL.fieldNames()]
-SUMMARY_TABLE_COLUMNS = ["filer_tax_id", "period", "company_id", "company_name", "account_group", "balance"]
+DETAIL_TABLE = StructType([StructField("filer_tax_id", StringType(), True), *DETAIL.fields])
+SUMMARY_TABLE = columns(
+    "filer_tax_id STRING, period INT, company_id BIGINT, company_name STRING, account_group STRING, balance BIGINT"
+)
+DETAIL_TABLE_COLUMNS = DETAIL_TABLE.fieldNames()
+SUMMARY_TABLE_COLUMNS = SUMMARY_TABLE.fieldNames()
 
 
 def detail_for(tables: LedgerTables, cfg: ReportConfig, movements: DataFrame | None = None) -> DataFrame:
@@ -38,8 +44,9 @@ def summary_for(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
 
 def manifest(spark: SparkSession, detail_path: str, summary_path: str, period_from: int, period_to: int) -> DataFrame:
     """What a run wrote: one row per dataset, filer and period, with rows and total."""
-    detail = spark.read.parquet(detail_path).where(F.col("period").between(period_from, period_to))
-    summary = spark.read.parquet(summary_path).where(F.col("period").between(period_from, period_to))
+    # Declared schemas keep partition values as written (a tax ID is text, leading zeros included).
+    detail = spark.read.schema(DETAIL_TABLE).parquet(detail_path).where(F.col("period").between(period_from, period_to))
+    summary = spark.read.schema(SUMMARY_TABLE).parquet(summary_path).where(F.col("period").between(period_from, period_to))
     d = detail.groupBy("filer_tax_id", "period").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("withheld").cast("decimal(38,2)").alias("total")
     )
@@ -70,8 +77,7 @@ def withholding_report_run(
 
 def read_detail_table(spark: SparkSession, path: str) -> DataFrame:
     """The written detail table with its declared column types."""
-    df = spark.read.parquet(path)
-    return df.select(F.col("filer_tax_id").cast("string"), *[F.col(f.name).cast(f.dataType) for f in DETAIL.fields])
+    return spark.read.schema(DETAIL_TABLE).parquet(path).select(*DETAIL_TABLE_COLUMNS)
 
 
 def touched_filer_periods(tables: LedgerTables, new_postings: DataFrame, cfg: ReportConfig) -> DataFrame:

@@ -25,12 +25,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions import scalar as X
 from ..plans.refresh import DETAIL_TABLE_COLUMNS, detail_for, read_detail_table, touched_filer_periods
-from ..schemas import MOVEMENTS
+from ..schemas import MOVEMENTS, columns
 from ..sinks.reports import REPORT_PARTITIONING, write_partitions
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 
 DEFAULT_DELAY = "1 day"
+ALERTS = columns("posting_id BIGINT, period INT, company_id BIGINT, loaded_at TIMESTAMP, days_late INT")
+LANDED = columns(
+    "posting_id BIGINT, period INT, company_id BIGINT, chart_id INT, account STRING, party_id BIGINT, "
+    "amount DECIMAL(18,2), posted_at TIMESTAMP, loaded_at TIMESTAMP, voucher STRING, memo STRING, batch_id BIGINT"
+)
+TOTALS = columns("period INT, company_id BIGINT, account STRING, postings BIGINT, amount DECIMAL(38,2), last_loaded_at TIMESTAMP")
 
 
 def posting_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,7 +84,7 @@ def streaming_late_alerts(stream: DataFrame, target: str, checkpoint: str, grace
     spark = stream.sparkSession
     query = _start(late_alerts(stream, grace_days).writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
     run_to_end(query)
-    return spark.read.parquet(target).select("posting_id", "period", "company_id", "loaded_at", "days_late")
+    return spark.read.schema(ALERTS).parquet(target).select(*ALERTS.fieldNames())
 
 
 TOTAL_KEY = ["period", "company_id", "account"]
@@ -89,21 +95,24 @@ def _merge_totals(table: str):
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.select(*TOTAL_KEY, "postings", "amount", "last_loaded_at")
-        if os.path.exists(table):
-            current = spark.read.parquet(table).select(*TOTAL_KEY, "postings", "amount", "last_loaded_at")
-            touched = updates.select("period").distinct()
-            current = current.join(bounded_broadcast(touched), "period", "left_semi")
-            keys = updates.select(*[F.col(c).alias(f"_u_{c}") for c in TOTAL_KEY])
-            same = None
-            for c in TOTAL_KEY:
-                cond = current[c].eqNullSafe(keys[f"_u_{c}"])
-                same = cond if same is None else same & cond
-            kept = current.join(keys, same, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        write_partitions(merged.checkpoint(eager=True), table, ("period",))
+        # Used several times below: keep the micro-batch so the stateful aggregate runs once.
+        updates = updates.select(*TOTAL_KEY, "postings", "amount", "last_loaded_at").persist()
+        try:
+            if os.path.exists(table):
+                current = spark.read.schema(TOTALS).parquet(table).select(*TOTALS.fieldNames())
+                touched = updates.select("period").distinct()
+                current = current.join(bounded_broadcast(touched), "period", "left_semi")
+                keys = updates.select(*[F.col(c).alias(f"_u_{c}") for c in TOTAL_KEY])
+                same = None
+                for c in TOTAL_KEY:
+                    cond = current[c].eqNullSafe(keys[f"_u_{c}"])
+                    same = cond if same is None else same & cond
+                merged = current.join(keys, same, "left_anti").unionByName(updates)
+            else:
+                merged = updates
+            write_partitions(merged.checkpoint(eager=True), table, ("period",))
+        finally:
+            updates.unpersist()
 
     return merge
 
@@ -122,7 +131,7 @@ def streaming_period_totals(stream: DataFrame, target: str, checkpoint: str) ->
     spark = stream.sparkSession
     writer = period_totals(stream).writeStream.outputMode("update").foreachBatch(_merge_totals(target))
     run_to_end(_start(writer, checkpoint))
-    return spark.read.parquet(target).select(*TOTAL_KEY, "postings", "amount", "last_loaded_at")
+    return spark.read.schema(TOTALS).parquet(target).select(*TOTALS.fieldNames())
 
 
 def _refresh_detail(tables_folder: str, postings_table: str, detail_table: str, cfg: ReportConfig):
@@ -133,10 +142,12 @@ def _refresh_detail(tables_folder: str, postings_table: str, detail_table: str,
         landed = batch.select(*MOVEMENTS.fieldNames()).withColumn("batch_id", F.lit(batch_id))
         # One partition per micro-batch: a replayed batch overwrites its own rows.
         write_partitions(landed, postings_table, ("batch_id",))
-        postings = spark.read.schema(MOVEMENTS).parquet(postings_table).select(*MOVEMENTS.fieldNames())
+        all_landed = spark.read.schema(LANDED).parquet(postings_table)
+        postings = all_landed.select(*MOVEMENTS.fieldNames())
+        new = all_landed.where(F.col("batch_id") == batch_id)
         tables = LedgerTables(spark, tables_folder)
         run_cfg = cfg.for_all_filers()
-        touched = touched_filer_periods(tables, batch, run_cfg).checkpoint(eager=True)
+        touched = touched_filer_periods(tables, new, run_cfg).checkpoint(eager=True)
         if touched.isEmpty():
             return
         detail = detail_for(tables, run_cfg, movements=postings).join(

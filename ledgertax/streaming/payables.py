@@ -24,7 +24,8 @@ from ..sources.tables import LedgerTables
 from .ledger import _start, run_to_end
 
 BINARY_FILE = columns("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-PARTIAL_COLUMNS = ["source_file", "tax_id", "vendor_name", "account", "amount", "sheet_rows"]
+PARTIALS = columns("source_file STRING, tax_id STRING, vendor_name STRING, account STRING, amount DECIMAL(38,2), sheet_rows BIGINT")
+PARTIAL_COLUMNS = PARTIALS.fieldNames()
 
 
 def payables_row_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -41,19 +42,20 @@ def partial_sums(rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     return (
         coded.where(F.col("vendor_name").isNotNull())
         .groupBy("source_file", "tax_id", "vendor_name", "account")
-        .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("sheet_rows"))
+        .agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("sheet_rows"))
     )
 
 
 def _ingest(tables_folder: str, partials_table: str, detail_table: str, cfg: ReportConfig):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch is read once: its partial sums are the only thing written from it.
         write_partitions(partial_sums(batch, cfg).select(*PARTIAL_COLUMNS), partials_table, ("source_file",))
         if not os.path.exists(partials_table):
             return
         tables = LedgerTables(spark, tables_folder)
         sums = (
-            spark.read.parquet(partials_table)
+            spark.read.schema(PARTIALS).parquet(partials_table)
             .groupBy("tax_id", "vendor_name", "account")
             .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
         )
