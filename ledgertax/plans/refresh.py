@@ -19,7 +19,7 @@ from ..plans.summary import multi_filer_summary
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..schemas import DETAIL, columns
-from ..sinks.reports import REPORT_PARTITIONING, write_partitions
+from ..sinks.reports import replace_partitions, write_report
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 
@@ -70,8 +70,9 @@ def withholding_report_run(
     spark = tables.spark
     run_cfg = cfg.for_all_filers(period_from, period_to)
     detail_path, summary_path = os.path.join(target, "detail"), os.path.join(target, "summary")
-    write_partitions(detail_for(tables, run_cfg).select(*DETAIL_TABLE_COLUMNS), detail_path, REPORT_PARTITIONING)
-    write_partitions(summary_for(tables, run_cfg).select(*SUMMARY_TABLE_COLUMNS), summary_path, REPORT_PARTITIONING)
+    in_run = F.col("period").between(period_from, period_to)
+    replace_partitions(detail_for(tables, run_cfg).select(*DETAIL_TABLE_COLUMNS), detail_path, DETAIL_TABLE, where=in_run)
+    replace_partitions(summary_for(tables, run_cfg).select(*SUMMARY_TABLE_COLUMNS), summary_path, SUMMARY_TABLE, where=in_run)
     return manifest(spark, detail_path, summary_path, period_from, period_to)
 
 
@@ -104,7 +105,7 @@ def refresh_detail(tables: LedgerTables, new_postings: DataFrame, target: str, c
     run_cfg = cfg.for_all_filers()
     touched = touched_filer_periods(tables, new_postings, run_cfg).checkpoint(eager=True)
     detail = detail_for(tables, run_cfg).join(bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi")
-    write_partitions(detail.select(*DETAIL_TABLE_COLUMNS), target, REPORT_PARTITIONING)
+    replace_partitions(detail.select(*DETAIL_TABLE_COLUMNS), target, DETAIL_TABLE, scope=touched)
     return touched
 
 
@@ -121,7 +122,7 @@ def detail_incremental_refresh(
         F.lit(int(cutoff[11:13])), F.lit(int(cutoff[14:16])), F.lit(int(cutoff[17:19])), F.lit("UTC"),
     )
     early = tables.movements.where(F.col("loaded_at") < cut)
-    write_partitions(detail_for(tables, run_cfg, movements=early).select(*DETAIL_TABLE_COLUMNS), target, REPORT_PARTITIONING)
+    replace_partitions(detail_for(tables, run_cfg, movements=early).select(*DETAIL_TABLE_COLUMNS), target, DETAIL_TABLE)
     late = tables.movements.where(F.col("loaded_at") >= cut)
     refresh_detail(tables, late, target, cfg)
     return read_detail_table(spark, target)
@@ -134,7 +135,6 @@ def run_report(tables: LedgerTables, target: str, cfg: ReportConfig = DEFAULT_CO
     ``fmt`` is ``parquet`` or ``csv`` (CSV with a header line).
     """
     from ..plans.detail import withholding_detail
-    from ..sinks.reports import write_report
 
     detail = withholding_detail(tables, cfg).withColumn("filer_tax_id", F.lit(cfg.filer_tax_id))
     summary_cfg = cfg.with_(all_periods_from=cfg.period_from, all_periods_to=cfg.period_to)

@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
 
@@ -34,6 +36,61 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = R
     writer.partitionBy(*partition_by).save(path)
 
 
+# Characters Spark escapes in partition directory names (as %XX).
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+
+
+def partition_dir(column: str, value) -> str:
+    """The directory name Spark gives a partition value."""
+    if value is None:
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+    return f"{column}={text}"
+
+
+def _partition_keys(df: DataFrame, partition_by: tuple[str, ...]) -> set[tuple]:
+    """Distinct partition values of ``df`` (bounded by the number of partitions, not rows)."""
+    return {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+
+
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    table_schema: StructType,
+    partition_by: tuple[str, ...] = REPORT_PARTITIONING,
+    scope: DataFrame | None = None,
+    where: Column | None = None,
+) -> None:
+    """Replaces the partitions a run computed, including those that now have no rows.
+
+    ``scope`` holds the partition values the run recomputed and ``where``
+    restricts them by a condition on the partition columns (all existing
+    partitions when neither is given).  Partitions in scope that get rows are replaced by
+    a dynamic overwrite; those that existed but get none are overwritten with
+    an empty dataset, so they no longer hold stale rows.  ``df`` is
+    checkpointed first so it is computed once for the write and its keys.
+    """
+    spark = df.sparkSession
+    df = df.checkpoint(eager=True)
+    try:
+        existing_df = spark.read.schema(table_schema).parquet(path).select(*partition_by)
+    except AnalysisException:
+        existing_df = None
+    before = set()
+    if existing_df is not None:
+        if where is not None:
+            existing_df = existing_df.where(where)
+        if scope is not None:
+            existing_df = existing_df.join(scope.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        before = _partition_keys(existing_df, partition_by)
+    write_partitions(df, path, partition_by)
+    emptied = before - _partition_keys(df, partition_by)
+    data_schema = StructType([f for f in table_schema.fields if f.name not in partition_by])
+    for key in sorted(emptied, key=str):
+        target = os.path.join(path, *[partition_dir(c, v) for c, v in zip(partition_by, key)])
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
+
+
 def write_report(
     datasets: Mapping[str, DataFrame],
     path: str,

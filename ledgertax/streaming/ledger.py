@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions import scalar as X
-from ..plans.refresh import DETAIL_TABLE_COLUMNS, detail_for, read_detail_table, touched_filer_periods
+from ..plans.refresh import DETAIL_TABLE, DETAIL_TABLE_COLUMNS, detail_for, read_detail_table, touched_filer_periods
 from ..schemas import MOVEMENTS, columns
-from ..sinks.reports import REPORT_PARTITIONING, write_partitions
+from ..sinks.reports import replace_partitions, write_partitions
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 
@@ -153,7 +153,7 @@ def _refresh_detail(tables_folder: str, postings_table: str, detail_table: str,
         detail = detail_for(tables, run_cfg, movements=postings).join(
             bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi"
         )
-        write_partitions(detail.select(*DETAIL_TABLE_COLUMNS).checkpoint(eager=True), detail_table, REPORT_PARTITIONING)
+        replace_partitions(detail.select(*DETAIL_TABLE_COLUMNS), detail_table, DETAIL_TABLE, scope=touched)
 
     return refresh
 

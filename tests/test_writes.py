@@ -101,3 +101,20 @@ def test_consolidate_companies_keeps_rows(spark, odd):
     target = DEFAULT_CONFIG.consolidations[0]
     rows = out.where(F.col("company_id") == target.target_id).collect()
     assert rows and all(r.company_name == target.target_name for r in rows)
+
+
+def test_replace_partitions_empties_recomputed_partitions(spark):
+    from ledgertax.schemas import columns
+    from ledgertax.sinks.reports import replace_partitions
+
+    schema = columns("filer_tax_id STRING, period INT, amount BIGINT")
+    path = os.path.join(_fresh(), "t")
+    # Made-up rows: three filer-periods, one with a tax ID that starts with a zero.
+    first = spark.createDataFrame([("0901", 202501, 1), ("0901", 202502, 2), ("902", 202501, 3)], schema)
+    replace_partitions(first, path, schema)
+    second = spark.createDataFrame([("0901", 202501, 10)], schema)
+    scope = spark.createDataFrame([("0901", 202501), ("0901", 202502)], "filer_tax_id string, period int")
+    replace_partitions(second, path, schema, scope=scope)
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).collect())
+    # 0901/202502 was recomputed to nothing and is now empty; 902/202501 was not in scope and stays.
+    assert got == [("0901", 202501, 10), ("902", 202501, 3)]
