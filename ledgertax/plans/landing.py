@@ -17,6 +17,7 @@ from ..operators.ledger import current_balances, distinct_postings
 from ..schemas import BALANCE_KEY, BALANCES, MOVEMENTS
 from ..sinks.reports import write_partitions
 from ..sizing import bounded_broadcast
+from ..storage import read_if_exists
 
 REQUIRED_POSTING_COLUMNS = ("company_id", "account", "amount")
 
@@ -58,8 +59,9 @@ def merge_balances(spark: SparkSession, extraction: DataFrame, table: str) -> No
     checkpointed first so the write never reads the partitions it replaces.
     """
     batch = extraction.select(*BALANCES.fieldNames())
-    if os.path.exists(table):
-        current = spark.read.schema(BALANCES).parquet(table).select(*BALANCES.fieldNames())
+    current = read_if_exists(spark, table, BALANCES)
+    if current is not None:
+        current = current.select(*BALANCES.fieldNames())
         touched = batch.select("period").distinct()
         current = current.join(bounded_broadcast(touched), "period", "left_semi")
         merged = current.unionByName(batch)

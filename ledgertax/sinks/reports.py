@@ -12,11 +12,11 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
+from ..storage import read_if_exists
 
 REPORT_PARTITIONING = ("filer_tax_id", "period")
 
@@ -72,10 +72,9 @@ def replace_partitions(
     """
     spark = df.sparkSession
     df = df.checkpoint(eager=True)
-    try:
-        existing_df = spark.read.schema(table_schema).parquet(path).select(*partition_by)
-    except AnalysisException:
-        existing_df = None
+    existing_df = read_if_exists(spark, path, table_schema)
+    if existing_df is not None:
+        existing_df = existing_df.select(*partition_by)
     before = set()
     if existing_df is not None:
         if where is not None:

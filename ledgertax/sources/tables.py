@@ -17,7 +17,11 @@ from ..sizing import DEFAULT_MAX_BROADCAST_ROWS, fits, source_fits
 
 
 def table_path(folder: str, name: str) -> str:
-    """``<folder>/<name>.parquet`` (a file or a folder of parts), or ``<folder>/<name>``."""
+    """``<folder>/<name>.parquet`` (a file or a folder of parts), or ``<folder>/<name>``.
+
+    The bare-name form is recognised on local and mounted folders; on other
+    file systems the tables are expected under ``<name>.parquet``.
+    """
     path = os.path.join(folder, f"{name}.parquet")
     if not os.path.exists(path) and os.path.exists(os.path.join(folder, name)):
         path = os.path.join(folder, name)

@@ -11,7 +11,9 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class NoSharedFolderError(RuntimeError):
@@ -26,6 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path`` read with ``schema``, or None when nothing is there yet.
+
+    Spark's own file listing decides, so the answer holds on any file system
+    the cluster reads (HDFS, object stores), not only on a local disk.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def job_folder(spark: SparkSession, source: str, job: str) -> str:
     """A stable folder for one job's tables over one input folder, under the shared folder.
 

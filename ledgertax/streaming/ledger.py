@@ -29,6 +29,7 @@ from ..schemas import MOVEMENTS, columns
 from ..sinks.reports import replace_partitions, write_partitions
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
+from ..storage import read_if_exists
 
 DEFAULT_DELAY = "1 day"
 ALERTS = columns("posting_id BIGINT, period INT, company_id BIGINT, loaded_at TIMESTAMP, days_late INT")
@@ -98,8 +99,9 @@ def _merge_totals(table: str):
         # Used several times below: keep the micro-batch so the stateful aggregate runs once.
         updates = updates.select(*TOTAL_KEY, "postings", "amount", "last_loaded_at").persist()
         try:
-            if os.path.exists(table):
-                current = spark.read.schema(TOTALS).parquet(table).select(*TOTALS.fieldNames())
+            current = read_if_exists(spark, table, TOTALS)
+            if current is not None:
+                current = current.select(*TOTALS.fieldNames())
                 touched = updates.select("period").distinct()
                 current = current.join(bounded_broadcast(touched), "period", "left_semi")
                 keys = updates.select(*[F.col(c).alias(f"_u_{c}") for c in TOTAL_KEY])

@@ -21,6 +21,7 @@ from ..plans.payables import payables_detail_from_sums, select_sheet_rows, sheet
 from ..schemas import PAYABLES, PAYABLES_DETAIL, columns
 from ..sinks.reports import write_partitions
 from ..sources.tables import LedgerTables
+from ..storage import read_if_exists
 from .ledger import _start, run_to_end
 
 BINARY_FILE = columns("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
@@ -51,11 +52,12 @@ def _ingest(tables_folder: str, partials_table: str, detail_table: str, cfg: Rep
         spark = batch.sparkSession
         # The batch is read once: its partial sums are the only thing written from it.
         write_partitions(partial_sums(batch, cfg).select(*PARTIAL_COLUMNS), partials_table, ("source_file",))
-        if not os.path.exists(partials_table):
+        partials = read_if_exists(spark, partials_table, PARTIALS)
+        if partials is None:
             return
         tables = LedgerTables(spark, tables_folder)
         sums = (
-            spark.read.schema(PARTIALS).parquet(partials_table)
+            partials
             .groupBy("tax_id", "vendor_name", "account")
             .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
         )
