@@ -3,18 +3,20 @@ one workbook per filer and period, built in parallel.
 
 Detail and summary are co-grouped by (filer, period) and each group becomes
 one workbook inside a task (``cogroup().applyInPandas``), written straight
-to ``target`` - a folder every executor can reach - under a temporary name
-and then moved into place, so a rerun replaces whole files.  A sheet holds
+to ``target`` - a folder every executor can reach, given as a local path or
+a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``) - under a temporary
+name and then moved into place, so a rerun replaces whole files.  A sheet holds
 at most 1,048,576 rows; a larger group fails with a clear error, and the
 partitioned tables of ``sinks.reports`` are the output for such volumes.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
 import uuid
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
@@ -29,19 +31,28 @@ def _rows(pdf: pd.DataFrame, headers: dict[str, str]) -> list[list]:
     return [list(headers.values()), *body]
 
 
+def _put(target: str, name: str, content: bytes) -> str:
+    """Writes ``content`` as ``target/name`` through a staging file; returns the path written."""
+    if "://" not in target:
+        # A plain path, or Hadoop's "file:/..." form of one.
+        target = posixpath.abspath(target.removeprefix("file:"))
+    filesystem, folder = pafs.FileSystem.from_uri(target)
+    path = posixpath.join(folder, name)
+    filesystem.create_dir(posixpath.dirname(path), recursive=True)
+    staging = f"{path}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staging) as out:
+        out.write(content)
+    filesystem.move(staging, path)
+    return path
+
+
 def _builder(target: str):
     def build(key, detail, summary):
         filer, period = key
         content = write_workbook(
             [(DETAIL_SHEET, _rows(detail, DETAIL_HEADERS)), (SUMMARY_SHEET, _rows(summary, SUMMARY_HEADERS))]
         )
-        folder = os.path.join(target, f"filer_tax_id={filer}")
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"report-{filer}-{period}.xlsx")
-        staging = f"{path}.{uuid.uuid4().hex}.tmp"
-        with open(staging, "wb") as fh:
-            fh.write(content)
-        os.replace(staging, path)
+        path = _put(target, f"filer_tax_id={filer}/report-{filer}-{period}.xlsx", content)
         return pd.DataFrame(
             [{"filer_tax_id": filer, "period": int(period), "path": path, "detail_rows": len(detail),
               "summary_rows": len(summary), "bytes": len(content)}]
@@ -55,7 +66,7 @@ def export_workbooks(detail: DataFrame, summary: DataFrame, target: str) -> Data
     keys = ["filer_tax_id", "period"]
     d = detail.select(*keys, *DETAIL_HEADERS)
     s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
-    return d.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(_builder(target.removeprefix("file:")), EXPORT_MANIFEST)
+    return d.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(_builder(target), EXPORT_MANIFEST)
 
 
 SHEET_MANIFEST = columns("key STRING, path STRING, rows BIGINT, bytes BIGINT")
@@ -63,18 +74,12 @@ SHEET_MANIFEST = columns("key STRING, path STRING, rows BIGINT, bytes BIGINT")
 
 def export_sheet(df: DataFrame, sheet: str, headers: dict[str, str], target: str, keys: tuple[str, ...] = ("period",)) -> DataFrame:
     """One single-sheet workbook per value of ``keys`` (e.g. the payables detail per period), built in parallel."""
-    folder = target.removeprefix("file:")
     cols = list(headers)
 
     def build(key, pdf):
         label = "-".join(str(k) for k in key)
         content = write_workbook([(sheet, _rows(pdf, headers))])
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"{sheet}-{label}.xlsx")
-        staging = f"{path}.{uuid.uuid4().hex}.tmp"
-        with open(staging, "wb") as fh:
-            fh.write(content)
-        os.replace(staging, path)
+        path = _put(target, f"{sheet}-{label}.xlsx", content)
         return pd.DataFrame([{"key": label, "path": path, "rows": len(pdf), "bytes": len(content)}])
 
     return df.select(*dict.fromkeys([*keys, *cols])).groupBy(*keys).applyInPandas(build, SHEET_MANIFEST)
