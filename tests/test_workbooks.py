@@ -112,6 +112,21 @@ def test_one_sheet_export_of_payables_detail(spark, odd):
     assert len(rows) - 1 == df.count() == m.rows
 
 
+def test_sheet_export_to_a_file_uri_replaces_whole_files(spark, odd):
+    from ledgertax.plans.payables import payables_withholding_detail
+    from ledgertax.sinks.workbooks import export_sheet
+
+    df = payables_withholding_detail(LedgerTables(spark, odd))
+    headers = {k: v for k, v in DETAIL_HEADERS.items() if k != "concept_type"}
+    folder = tempfile.mkdtemp(prefix="ledgertax-sheet-uri-")
+    first = export_sheet(df, "AP_DETAIL", headers, "file://" + folder).collect()
+    again = export_sheet(df, "AP_DETAIL", headers, "file://" + folder).collect()
+    assert [m.path for m in first] == [m.path for m in again]
+    assert sorted(os.listdir(folder)) == sorted(os.path.basename(m.path) for m in again)
+    rows = list(read_sheet(open(again[0].path, "rb").read(), "AP_DETAIL"))
+    assert len(rows) - 1 == df.count()
+
+
 def test_workbook_stream_feeds_the_payables_ingest(spark, odd):
     from ledgertax.plans.payables_sql import PAYABLES_WITHHOLDING_DETAIL_SQL
     from ledgertax.streaming import payables as P

@@ -118,3 +118,16 @@ def test_replace_partitions_empties_recomputed_partitions(spark):
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).collect())
     # 0901/202502 was recomputed to nothing and is now empty; 902/202501 was not in scope and stays.
     assert got == [("0901", 202501, 10), ("902", 202501, 3)]
+
+
+def test_read_if_exists_tells_a_missing_table_from_an_empty_one(spark):
+    from ledgertax.storage import read_if_exists
+
+    root = _fresh()
+    assert read_if_exists(spark, os.path.join(root, "missing"), BALANCES) is None
+    os.makedirs(os.path.join(root, "empty"))
+    empty = read_if_exists(spark, os.path.join(root, "empty"), BALANCES)
+    assert empty is not None and empty.count() == 0
+    spark.range(3).selectExpr("CAST(id AS INT) AS period").write.parquet(os.path.join(root, "some"))
+    some = read_if_exists(spark, os.path.join(root, "some"), "period INT")
+    assert sorted(r.period for r in some.collect()) == [0, 1, 2]
