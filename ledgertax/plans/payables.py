@@ -186,6 +186,20 @@ def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAUL
 payables_detail = payables_withholding_detail
 
 
+def payables_detail_from_workbooks(tables: LedgerTables, path: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The payables withholding detail computed from the workbook files under ``path``.
+
+    Every file whose name holds the marker is decoded on the executors (one
+    workbook per task); its configured sheet's rows then take the same plan
+    as the sheet rows already held in a table.  The parties, accounts and
+    rules come from ``tables``.
+    """
+    from ..sources.workbooks import read_workbooks
+
+    rows = select_sheet_rows(read_workbooks(tables.spark, path, cfg), cfg)
+    return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg, **_proofs(tables))
+
+
 def payables_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected sheet rows that the payables detail leaves out, with the first reason.
 

@@ -71,6 +71,21 @@ def test_read_workbooks_matches_sheet_rows(spark, odd):
     assert len(got) == payables_workbook_read(LedgerTables(spark, odd)).count()
 
 
+@pytest.mark.parametrize("data", ["odd", "sf001"])
+def test_payables_detail_from_workbook_files_equals_the_table_route(spark, data, request):
+    from ledgertax.plans.payables import payables_detail_from_workbooks, payables_withholding_detail
+
+    folder = request.getfixturevalue(data)
+    target = tempfile.mkdtemp(prefix="ledgertax-books-")
+    _payables_workbooks(spark, folder, target)
+    tables = LedgerTables(spark, folder)
+    from_files = payables_detail_from_workbooks(tables, target)
+    from_table = payables_withholding_detail(tables)
+    assert from_files.schema == from_table.schema
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    assert from_files.count() > 0
+
+
 def test_no_matching_workbook_fails_clearly(spark):
     target = tempfile.mkdtemp(prefix="ledgertax-books-")
     with open(os.path.join(target, "other.xlsx"), "wb") as fh:
