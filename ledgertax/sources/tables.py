@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..sizing import DEFAULT_MAX_BROADCAST_ROWS, fits, source_fits
+from ..storage import read_if_exists
 
 
 def table_path(folder: str, name: str) -> str:
     """``<folder>/<name>.parquet`` (a file or a folder of parts), or ``<folder>/<name>``.
 
-    The bare-name form is recognised on local and mounted folders; on other
-    file systems the tables are expected under ``<name>.parquet``.
+    The bare-name form is recognised here on local and mounted folders only;
+    ``read_table`` recognises it on any file system.
     """
     path = os.path.join(folder, f"{name}.parquet")
     if not os.path.exists(path) and os.path.exists(os.path.join(folder, name)):
@@ -29,8 +30,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of ``folder`` with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
+    """One input table of ``folder`` with its declared schema: ``<name>.parquet``, else ``<name>``.
+
+    Spark's file listing decides which one is there, on any file system.
+    """
+    schema = schemas.INPUTS[name]
+    df = read_if_exists(spark, os.path.join(folder, f"{name}.parquet"), schema)
+    return df if df is not None else spark.read.schema(schema).parquet(os.path.join(folder, name))
 
 
 def _version(path: str) -> tuple | None:
