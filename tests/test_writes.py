@@ -131,3 +131,14 @@ def test_read_if_exists_tells_a_missing_table_from_an_empty_one(spark):
     spark.range(3).selectExpr("CAST(id AS INT) AS period").write.parquet(os.path.join(root, "some"))
     some = read_if_exists(spark, os.path.join(root, "some"), "period INT")
     assert sorted(r.period for r in some.collect()) == [0, 1, 2]
+
+
+def test_input_tables_are_read_under_either_name(spark, odd):
+    from ledgertax.sources.tables import read_table
+
+    root = _fresh()
+    spark.read.parquet(os.path.join(odd, "companies.parquet")).write.parquet(os.path.join(root, "companies"))
+    dotted = read_table(spark, odd, "companies")
+    bare = read_table(spark, root, "companies")
+    assert dotted.schema == bare.schema
+    assert sorted(map(tuple, dotted.collect())) == sorted(map(tuple, bare.collect()))
