@@ -5,7 +5,8 @@ the Jaccard similarity of their sets reaches the threshold.  In every run each s
 draws about ``1 / threshold`` of its shingles by a hash that all sets share, and
 sets that drew the same one meet in a bucket.  Similar sets meet often, others
 rarely.  A bucket that is still large, because many texts quote one passage, is
-split again by further shingles.  Small ones are compared outright.  Runs are
+split again by further shingles, unless its sets mostly stay together, as near copies
+do.  Such buckets and small ones are compared outright.  Runs are
 repeated until a pair right at the threshold has met with the target probability;
 later runs pass over buckets whose sets are already known to belong together.
 
@@ -38,12 +39,13 @@ from ..operators.components import connected_components
 from ..sizing import bounded_broadcast
 from .words import BASE, U, Words, mix, windows, words_of
 
-MEMBERS = "path long, doc_id long, sig binary"
+MEMBERS = "path long, above long, doc_id long, sig binary"
 
 
 @dataclass(frozen=True)
 class JoinOptions:
-    """``recall`` is the probability with which a pair right at ``threshold`` must meet."""
+    """``recall`` is the probability with which a pair right at ``threshold`` must meet.  Buckets of up
+    to ``small`` sets are compared; so are larger ones when ``alike`` of their sets stay together however they are split."""
 
     shingle: int = 5
     threshold: float = 0.8
@@ -52,6 +54,7 @@ class JoinOptions:
     more_runs: int = 5
     small: int = 64
     max_depth: int = 4
+    alike: float = 0.7
     block: int = 400
 
 
@@ -112,7 +115,7 @@ def _split(rows: DataFrame, seeds: list[int] | None, threshold: float) -> DataFr
                 for start in starts:
                     paths, owner = draw(start.view(U), sets, threshold)
                     members = batch.select(["doc_id", "sig"]).take(pa.array(owner))
-                    yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), *members.columns], names=["path", "doc_id", "sig"])
+                    yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(start[owner]), *members.columns], names=["path", "above", "doc_id", "sig"])
 
     return rows.mapInArrow(run, MEMBERS)
 
@@ -190,16 +193,28 @@ def compare(groups: DataFrame, sets: DataFrame, options: JoinOptions) -> DataFra
     return dealt.repartition("path", "one", "two").sortWithinPartitions("path", "one", "two").mapInArrow(run, "doc_id long, root long, links long")
 
 
+def _alike(members: DataFrame, large: DataFrame, share: float) -> DataFrame:
+    """``path`` of the large buckets whose sets mostly stay together in buckets of at least half the size."""
+    before = large.groupBy("path").agg(F.count("*").alias("n_before"))
+    after = members.groupBy(F.col("above").alias("path"), F.col("path").alias("bucket")).agg(F.count("*").alias("n"))
+    together = F.sum(F.when(2 * F.col("n") >= F.col("n_before"), F.col("n")).otherwise(0))
+    return after.join(before, "path").groupBy("path").agg((together >= share * F.sum("n")).alias("alike")).where("alike").select("path")
+
+
 def _chosen_paths(sets: DataFrame, labels: DataFrame | None, seeds: list[int], options: JoinOptions) -> tuple[DataFrame, int]:
     """Buckets to compare from the runs that ``seeds`` start, and the depth they needed."""
     found, rows = None, sets.where("sig is not null")
     for depth in range(1, options.max_depth + 1):
-        members = _split(rows, seeds if depth == 1 else None, options.threshold).groupBy("path", "sig").agg(F.min("doc_id").alias("doc_id"))
+        members = _split(rows, seeds if depth == 1 else None, options.threshold).groupBy("path", "sig").agg(F.min("doc_id").alias("doc_id"), F.min("above").alias("above"))
         if labels is not None:
-            members = members.join(labels, F.col("doc_id") == F.col("node"), "left").select("path", "sig", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+            members = members.join(labels, F.col("doc_id") == F.col("node"), "left").select("path", "above", "sig", "doc_id", F.coalesce("label", "doc_id").alias("label"))
         else:
             members = members.withColumn("label", F.col("doc_id"))
         members = members.checkpoint()
+        if depth > 1:
+            alike = _alike(members, large, options.alike).checkpoint()
+            found = found.unionByName(large.join(alike, "path", "left_semi"))
+            members = members.join(alike.withColumnRenamed("path", "above"), "above", "left_anti")
         sizes = members.groupBy(F.col("path").alias("bucket")).agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket", "n")
         open_ones = members.join(sizes, F.col("path") == F.col("bucket")).select("path", "doc_id", "sig", "n").checkpoint()
         last = depth == options.max_depth
