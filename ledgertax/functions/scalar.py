@@ -139,7 +139,8 @@ def period_close(period: Column | str, grace_days: int = 0) -> Column:
     start = F.make_timestamp(
         F.floor(nxt / 100).cast("int"), (nxt % 100).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
-    return start + F.make_interval(days=F.lit(grace_days))
+    # In microseconds: adding days would follow the session's time zone.
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(grace_days * 86_400_000_000))
 
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG
 from .plans import analytics, approximate, detail, enrichment, identity, landing, learned, payables, quality, refresh, summary
-from .sinks.reports import write_partitions
+from .sinks.reports import replace_partitions
 from .sinks.workbooks import export_workbooks
 from .sources.tables import LedgerTables, table_path
 from .storage import job_folder
@@ -24,9 +24,9 @@ def _t(spark: SparkSession, folder: str) -> LedgerTables:
 
 
 def _written(spark: SparkSession, df: DataFrame, folder: str, job: str, partition_by: tuple[str, ...]) -> DataFrame:
-    """Writes a dataset (dynamic partition overwrite) and returns it read back."""
+    """Writes a dataset and returns it read back; partitions that get no rows this time are emptied."""
     path = job_folder(spark, folder, job)
-    write_partitions(df, path, partition_by)
+    replace_partitions(df, path, df.schema, partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

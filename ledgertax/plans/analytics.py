@@ -192,12 +192,9 @@ def balance_rollforward(tables: LedgerTables, last_period: int | None = None, cf
     last_period = last_period or cfg.all_periods_to
     key = ["company_id", "chart_id", "account", "party_id"]
     bal = current_balances(tables.balances.select(*BALANCE_KEY, "opening", "extracted_at"))
-    starts = bal.groupBy(*key).agg(F.min_by(F.struct("period", "opening"), "period").alias("_first"))
-    starts = starts.select(
-        *key,
-        F.col("_first.period").alias("start"),
-        F.coalesce(F.col("_first.opening"), F.lit(0)).cast(MONEY_SUM).alias("start_opening"),
-    )
+    starts = bal.groupBy(*key).agg(
+        F.min("period").alias("start"), F.coalesce(F.min_by("opening", "period"), F.lit(0)).cast(MONEY_SUM).alias("start_opening")
+    ).where(F.col("start") <= last_period)
     months = starts.select(
         *key, "start", "start_opening",
         F.explode(F.sequence(X.month_index("start"), X.month_index(F.lit(last_period)))).alias("_m"),

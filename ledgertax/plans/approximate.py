@@ -15,8 +15,8 @@ from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 
 
-def approx_distinct_parties(tables: LedgerTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct counterparties per filer and period (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_parties(tables: LedgerTables, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct counterparties per filer and period (HyperLogLog sketch of ``2 ** lg_registers`` registers, near exact for small counts).
 
     Re-delivered copies cannot change a distinct count, so no de-duplication
     shuffle is needed.
@@ -25,7 +25,7 @@ def approx_distinct_parties(tables: LedgerTables, rsd: float = 0.01) -> DataFram
     comp = tables.companies.where(F.col("filer_tax_id").isNotNull()).select("company_id", "filer_tax_id")
     df = mv.join(bounded_broadcast(comp, small=tables.small("companies")), "company_id", "inner")
     return df.groupBy("filer_tax_id", "period").agg(
-        F.approx_count_distinct("party_id", rsd).cast("double").alias("distinct_parties")
+        F.hll_sketch_estimate(F.hll_sketch_agg("party_id", lg_registers)).cast("double").alias("distinct_parties")
     )
 
 
@@ -65,7 +65,10 @@ def _unit_hash(seed: int, *cols) -> F.Column:
 
 
 def audit_sample_postings(tables: LedgerTables, fraction: float = 0.01, seed: int = 20250601, bucket_rows: int = 50_000) -> DataFrame:
-    """A reproducible stratified sample: ``round(fraction * n)`` postings of each company and period.
+    """A reproducible stratified sample of ``fraction * n`` postings of each company and period.
+
+    The whole part of that number is always drawn, and one posting more with the
+    probability of the rest, so strata of a few postings are sampled as well.
 
     Each posting draws a seeded hash value ``u``; a stratum's sample is its
     postings with the smallest ``u``, so every posting has the same chance.
@@ -87,7 +90,7 @@ def audit_sample_postings(tables: LedgerTables, fraction: float = 0.01, seed: in
     sizes = sizes.withColumns(
         {
             "_buckets": F.greatest(F.lit(1), F.ceil(F.col("stratum_postings") / bucket_rows)).cast("long"),
-            "_k": F.round(F.col("stratum_postings") * fraction).cast("long"),
+            "_k": F.floor(F.col("stratum_postings") * fraction + _unit_hash(seed, *strata)).cast("long"),
         }
     )
     mv = mv.join(sizes, strata, "inner").withColumn("_b", F.floor(F.col("_u") * F.col("_buckets")).cast("long"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalar import digits_value
+from ..operators.components import connected_components
 from ..sources.tables import LedgerTables
 
 
@@ -24,36 +25,22 @@ def link_keys(parties: DataFrame) -> DataFrame:
     tax = F.when(value.isNotNull(), F.concat(F.lit("T:"), value.cast("string"))).otherwise(
         F.concat(F.lit("X:"), F.col("tax_id"))
     )
-    name = F.upper(F.trim(F.col("party_name")))
+    name = F.upper(F.regexp_replace("party_name", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     name_key = F.when(name.isNotNull() & (name != ""), F.concat(F.lit("N:"), name))
     edges = parties.select("party_id", F.explode(F.array(tax, name_key)).alias("key"))
     return edges.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) with the smallest node id of each component, for (node, key) edges."""
-    labels = edges.select(F.col("party_id").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels.withColumnRenamed("node", "party_id"), "party_id").groupBy("key").agg(
-            F.min("label").alias("key_label")
-        )
-        reached = edges.join(key_label, "key").groupBy("party_id").agg(F.min("key_label").alias("reached"))
-        updated = (
-            labels.join(reached.withColumnRenamed("party_id", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"), (F.col("reached") < F.col("label")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def party_links(edges: DataFrame) -> DataFrame:
+    """Each party linked to the smallest party that shares a key with it."""
+    first = edges.groupBy("key").agg(F.min("party_id").alias("first"))
+    return edges.join(first, "key").where("party_id != first").select(F.col("party_id").alias("a"), F.col("first").alias("b"))
 
 
 def party_identity_clusters(tables: LedgerTables) -> DataFrame:
     """Each party with its cluster (smallest party_id of its component) and the cluster's size."""
     parties = tables.parties.select("party_id", "tax_id", "party_name")
-    labels = connected_components(link_keys(parties))
+    labels = connected_components(party_links(link_keys(parties)))
     clusters = parties.select("party_id").join(labels.withColumnRenamed("node", "party_id"), "party_id", "left").select(
         "party_id", F.coalesce("label", "party_id").alias("cluster_id")
     )

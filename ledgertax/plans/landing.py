@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ledger import current_balances, distinct_postings
 from ..schemas import BALANCE_KEY, BALANCES, MOVEMENTS
-from ..sinks.reports import write_partitions
+from ..sinks.reports import replace_partitions, write_partitions
 from ..sizing import bounded_broadcast
 from ..storage import read_if_exists
 
@@ -45,8 +45,8 @@ def ledger_extract_load(spark: SparkSession, movements_path: str, target: str) -
         .distinct()
     )
     postings_path = os.path.join(target, "postings")
-    write_partitions(usable, postings_path, ("period",))
-    write_partitions(quarantine, os.path.join(target, "quarantine"), ("period",))
+    replace_partitions(usable, postings_path, MOVEMENTS, ("period",))
+    replace_partitions(quarantine, os.path.join(target, "quarantine"), quarantine.schema, ("period",))
     return spark.read.schema(MOVEMENTS).parquet(postings_path).select(*MOVEMENTS.fieldNames())
 
 

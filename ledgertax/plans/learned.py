@@ -128,44 +128,40 @@ def description_rule_matcher(tables: LedgerTables, cfg: ReportConfig = DEFAULT_C
     return out.select(
         *key,
         F.when(F.col("description").isNotNull(), F.col("_b.rule")).alias("predicted_rule"),
-        F.when(F.col("description").isNotNull(), F.coalesce(F.col("_b.confidence"), F.lit(0.0))).alias("confidence"),
+        F.when(F.col("description").isNotNull(), F.coalesce(F.col("_b.confidence"), F.lit(0.0))).otherwise(0.0).alias("confidence"),
     )
 
 
-def withholding_forecast(summary: DataFrame, horizon_months: int = 12) -> DataFrame:
-    """Next-month liability per company and account group from a least-squares trend.
+def withholding_forecast(summary: DataFrame) -> DataFrame:
+    """Liability per company and account group for the month after the ledger's last one, from a damped trend.
 
-    The trend is fitted on the last ``horizon_months`` months with data,
-    from five sums per group (one map-side-combined aggregation); with fewer
-    than three months the last balance carries forward.
+    All months count, from a group's first to the ledger's last; a month without a
+    row is a balance of zero.  The least-squares slope is weighted by
+    ``(n - 1) / (n + 3)``, so a short history leans on its mean and a long one on
+    its trend.  The sums come from one map-side-combined aggregation.
     """
     key = ["filer_tax_id", "company_id", "account_group"]
     s = summary.withColumn("_t", X.month_index("period"))
-    last = s.groupBy(*key).agg(F.max("_t").alias("_last_t"))
-    recent = s.join(last, key).where(F.col("_t") > F.col("_last_t") - horizon_months)
+    last = s.agg(F.max("_t").alias("_last"))
     t, y = F.col("_t").cast("double"), F.col("balance").cast("double")
-    fit = recent.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.sum(t).alias("st"), F.sum(y).alias("sy"), F.sum(t * y).alias("sty"), F.sum(t * t).alias("stt"),
-        F.max("_t").alias("_last_t"),
-        F.max_by("balance", "_t").alias("last_balance"),
+    s = s.withColumn("_last", last.scalar())
+    fit = s.groupBy(*key, "_last").agg(
+        F.min("_t").alias("_first"), F.sum(y).alias("sy"), F.sum(t * y).alias("sty"),
+        F.coalesce(F.max(F.when(F.col("_t") == F.col("_last"), F.col("balance"))), F.lit(0)).alias("last_balance"),
     )
-    n = F.col("history_months").cast("double")
-    denom = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (n * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("st")) / n
-    trend = intercept + slope * (F.col("_last_t") + 1)
-    use_trend = F.col("history_months") >= 3
-    forecast = F.when(use_trend, trend).otherwise(F.col("last_balance").cast("double"))
+    n = (F.col("_last") - F.col("_first") + 1).cast("double")
+    middle = (F.col("_last") + F.col("_first")) / 2.0
+    spread = n * (n * n - 1) / 12.0
+    slope = F.when(n > 1, (F.col("sty") - middle * F.col("sy")) / spread).otherwise(0.0)
+    forecast = F.col("sy") / n + (n - 1) / (n + 3) * slope * (F.col("_last") + 1 - middle)
     return fit.select(
         *key,
-        X.period_of_month_index("_last_t").alias("last_period"),
-        X.period_of_month_index(F.col("_last_t") + 1).alias("next_period"),
-        "history_months",
+        X.period_of_month_index("_last").alias("last_period"),
+        X.period_of_month_index(F.col("_last") + 1).alias("next_period"),
+        n.cast("long").alias("history_months"),
         "last_balance",
         forecast.alias("forecast"),
         F.bround(forecast, -3).cast("long").alias("forecast_rounded"),
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("last_value")).alias("method"),
     )
 
 

@@ -140,12 +140,12 @@ def rules_table_validation(tables: LedgerTables) -> DataFrame:
     """Each faulty rule row with the list of its problems."""
     # The rule table is a small dimension, so a window over it is cheap.
     df = tables.rules.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("description")))
-    blank = r"^\s*$"
+    blank = r"^[\s\p{Z}]*$"
     problems = F.array_compact(
         F.array(
             F.when(F.col("description").isNull() | F.col("description").rlike(blank), F.lit("description_missing")),
             F.when(F.col("description").isNotNull() & (F.col("_copies") > 1), F.lit("description_repeated")),
-            F.when(F.col("description").rlike(r"^\s|\s$"), F.lit("description_padded")),
+            F.when(F.col("description").rlike(r"^[\s\p{Z}]|[\s\p{Z}]$"), F.lit("description_padded")),
             F.when(
                 F.col("rate").isNull() | F.isnan("rate") | (F.col("rate") < 0) | (F.col("rate") >= 1), F.lit("rate_invalid")
             ),

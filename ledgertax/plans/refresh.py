@@ -104,7 +104,14 @@ def refresh_detail(tables: LedgerTables, new_postings: DataFrame, target: str, c
     """
     run_cfg = cfg.for_all_filers()
     touched = touched_filer_periods(tables, new_postings, run_cfg).checkpoint(eager=True)
-    detail = detail_for(tables, run_cfg).join(bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi")
+    months = [r["period"] for r in touched.select("period").distinct().collect()]  # at most one per month of the ledger
+    if not months:
+        return touched
+    companies = filer_companies(tables.companies, run_cfg).select("company_id", "filer_tax_id")
+    scope = bounded_broadcast(touched.join(companies, "filer_tax_id").select("company_id", "period").distinct())
+    movements = tables.movements.where(F.col("period").isin(months)).join(scope, ["company_id", "period"], "left_semi")
+    run_cfg = run_cfg.with_(period_from=min(months), period_to=max(months))
+    detail = detail_for(tables, run_cfg, movements=movements).join(bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi")
     replace_partitions(detail.select(*DETAIL_TABLE_COLUMNS), target, DETAIL_TABLE, scope=touched)
     return touched
 
@@ -141,4 +148,7 @@ def run_report(tables: LedgerTables, target: str, cfg: ReportConfig = DEFAULT_CO
     summary = summary_for(tables, summary_cfg)
     if cfg.filer_tax_id is not None:
         summary = summary.where(F.col("filer_tax_id") == cfg.filer_tax_id)
-    return write_report({"detail": detail, "summary": summary.select(*SUMMARY_TABLE_COLUMNS)}, target, fmt=fmt)
+    computed = F.col("period").between(cfg.period_from, cfg.period_to)
+    if cfg.filer_tax_id is not None:
+        computed = computed & (F.col("filer_tax_id") == cfg.filer_tax_id)
+    return write_report({"detail": detail, "summary": summary.select(*SUMMARY_TABLE_COLUMNS)}, target, fmt=fmt, where=computed)

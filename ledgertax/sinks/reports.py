@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
+from ..config import DETAIL_HEADERS, SUMMARY_HEADERS
 from ..storage import read_if_exists
 
 REPORT_PARTITIONING = ("filer_tax_id", "period")
@@ -96,9 +96,13 @@ def write_report(
     fmt: str = "parquet",
     partition_by: tuple[str, ...] = REPORT_PARTITIONING,
     filed_headers: bool = False,
+    where: Column | None = None,
 ) -> dict[str, str]:
     """Writes each named dataset under ``path/<name>``; returns the folders written.
 
+    ``where`` is a condition on the partition columns that tells which partitions the
+    run computed: Parquet partitions among them that get no rows are emptied.
+
     With ``filed_headers`` the columns take the filed workbook headers (the
     partition columns keep their names).  CSV output carries a header line.
     """
@@ -109,7 +113,10 @@ def write_report(
             df = df.select(*[df[c].alias(headers.get(c, c)) if c not in partition_by else df[c] for c in df.columns])
         target = os.path.join(path, name)
         extra = {"header": "true"} if fmt == "csv" else {}
-        write_partitions(df, target, partition_by, fmt, **extra)
+        if where is not None and fmt == "parquet":
+            replace_partitions(df, target, df.schema, partition_by, where=where)
+        else:
+            write_partitions(df, target, partition_by, fmt, **extra)
         written[name] = target
     return written
 
@@ -122,7 +129,3 @@ def read_report(spark: SparkSession, path: str, schema=None, fmt: str = "parquet
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path)
-
-
-# Sheet names of the filed workbook by dataset.
-SHEETS = {"detail": DETAIL_SHEET, "summary": SUMMARY_SHEET}

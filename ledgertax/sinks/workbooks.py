@@ -64,7 +64,7 @@ def _builder(target: str):
 def export_workbooks(detail: DataFrame, summary: DataFrame, target: str) -> DataFrame:
     """One workbook per (filer_tax_id, period) present in either dataset; returns what was written."""
     keys = ["filer_tax_id", "period"]
-    d = detail.select(*keys, *DETAIL_HEADERS)
+    d = detail.select(*dict.fromkeys([*keys, *DETAIL_HEADERS]))
     s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
     return d.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(_builder(target), EXPORT_MANIFEST)
 

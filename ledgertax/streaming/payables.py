@@ -38,7 +38,11 @@ def payables_row_stream(spark: SparkSession, path: str, files_per_batch: int | N
 
 
 def partial_sums(rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per workbook: sums per (tax ID, vendor name, account) of its selected rows in the withholding subtree."""
+    """Per workbook: sums per (tax ID, vendor name, account) of its selected rows in the withholding subtree.
+
+    A workbook offered twice in the same rows counts once.
+    """
+    rows = rows.dropDuplicates(["source_file", "sheet_name", "row_number"])
     coded = flt.filter_account_prefix(sheet_rows_with_codes(select_sheet_rows(rows, cfg, check=False)), cfg.account_prefix)
     return (
         coded.where(F.col("vendor_name").isNotNull())

@@ -82,7 +82,7 @@ def test_forecast_and_scores_shapes(spark, sf001):
     summary = jobs.multi_filer_summary(spark, sf001)
     assert len(fc) == summary.select("filer_tax_id", "company_id", "account_group").distinct().count()
     for r in fc:
-        assert r.next_period > r.last_period and r.history_months >= 1
+        assert (r.last_period, r.next_period) == (202512, 202601) and r.history_months >= 1
     scores = jobs.posting_anomaly_scores(spark, sf001)
     assert scores.count() == spark.read.parquet(f"{sf001}/movements.parquet").select("posting_id").distinct().count()
     assert scores.where("score < 0 OR party_rarity < 0 OR party_rarity > 1").count() == 0
@@ -99,25 +99,20 @@ def test_jvm_folding_matches_unicode_decomposition(spark, odd):
         assert r.f == fold_text_python(r.t), r.t
 
 
-def test_forecast_matches_least_squares(spark, sf001):
+def test_forecast_is_the_mean_moved_along_a_damped_trend(spark, sf001):
     import numpy as np
 
     summary = jobs.multi_filer_summary(spark, sf001).toPandas()
+    summary["t"] = (summary["period"] // 100) * 12 + summary["period"] % 100 - 1
+    last = summary["t"].max()
     fc = {(r.filer_tax_id, r.company_id, r.account_group): r for r in jobs.withholding_forecast(spark, sf001).collect()}
     for key, g in summary.groupby(["filer_tax_id", "company_id", "account_group"]):
-        t = (g["period"] // 100) * 12 + g["period"] % 100 - 1
-        last = t.max()
-        recent = g[t > last - 12]
-        tr = ((recent["period"] // 100) * 12 + recent["period"] % 100 - 1).astype(float).to_numpy()
-        y = recent["balance"].astype(float).to_numpy()
-        r = fc[key]
-        assert r.history_months == len(recent)
-        if len(recent) >= 3:
-            slope, intercept = np.polyfit(tr, y, 1)
-            expected = intercept + slope * (last + 1)
-            assert abs(r.forecast - expected) <= 1e-6 * max(1.0, abs(expected)), key
-        else:
-            assert r.forecast == float(g.loc[t.idxmax(), "balance"])
+        months = np.arange(g["t"].min(), last + 1)
+        y = g.groupby("t")["balance"].sum().astype(float).reindex(months, fill_value=0.0).to_numpy()
+        slope = np.polyfit(months - months.mean(), y, 1)[0] if len(y) > 1 else 0.0
+        expected = y.mean() + (len(y) - 1) / (len(y) + 3) * slope * (last + 1 - months.mean())
+        assert fc[key].history_months == len(y)
+        assert abs(fc[key].forecast - expected) <= 1e-5 * max(1.0, abs(expected)), key
 
 
 def test_anomaly_amount_z_matches_median_and_mad(spark, odd):
