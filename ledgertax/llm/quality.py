@@ -142,7 +142,7 @@ def group_thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 def judged(docs: DataFrame, row: Column, text: str = "text", lang: str = "lang", source: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """``row`` of every document beside its counts ``m``, ``base_failed`` and the final ``kept``."""
-    measured = _with_measures(docs, text, lang, source, rules, row)
+    measured = _with_measures(docs, text, lang, source, rules, row).checkpoint()
     thresholds = bounded_broadcast(group_thresholds(measured, rules).checkpoint())
     usual = F.lit(True)
     for m in rules.measures:
