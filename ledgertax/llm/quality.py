@@ -27,7 +27,7 @@ from ..sizing import bounded_broadcast
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-WINDOW = 8
+WINDOW = 8  # a power of two
 
 
 @dataclass(frozen=True)
@@ -82,9 +82,14 @@ def repeated_words(words: Column) -> Column:
     def of_hashes(hashes: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(bind(repeated_starts(hashes), covered))
 
+    def of_windows(hashes: Column, width: int) -> Column:
+        """Joins the hashes of neighbouring windows into those of windows twice as wide."""
+        if width == WINDOW:
+            return bind(F.slice(hashes, F.lit(1), F.size(hashes) - WINDOW + 1), of_hashes)
+        return bind(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + width))), lambda wider: of_windows(wider, 2 * width))
+
     def of_words(codes: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(1), F.size(codes) - WINDOW + 1), lambda i: F.xxhash64(F.slice(codes, i, F.lit(WINDOW))))
-        return F.when(F.size(codes) < WINDOW, F.lit(0).cast("long")).otherwise(bind(windows, of_hashes))
+        return F.when(F.size(codes) < WINDOW, F.lit(0).cast("long")).otherwise(of_windows(codes, 1))
 
     return bind(F.transform(words, lambda w: F.xxhash64(w)), of_words)
 
