@@ -6,11 +6,13 @@ threshold; of matching lines the later ones go (by document identifier, then pla
 Lines with equal word sets are first reduced to their earliest occurrence.  The
 words of each remaining line are ordered from rare to common.  Two sets that are
 similar enough must share a word among the first few of this order, so only lines
-that do are paired, and only if their lengths and the places of the shared word
-still allow enough in common.  Every line is compared with the earliest line under
-each of its rare words first.  That settles almost all near copies, however many
-there are, and only lines that found no match go on to the others.  Each candidate
-is verified on the whole sets.
+that do are paired, and only if their lengths, the places of the shared word and a
+64-bit summary of each set still allow enough in common.  Every line is compared with
+the earliest line under each of its rarest words first.  That settles almost all near
+copies, however many there are, and only lines that found no match go on to the others.
+
+What travels between tasks is those first words and the summary, never whole lines.
+The few candidates that remain are verified on the whole sets, read again from the texts.
 
 Rarity is counted over hashed groups of words, a table of fixed size.  The order is
 the same for every line, which is all that exactness needs.
@@ -18,7 +20,8 @@ the same for every line, which is all that exactness needs.
 Only DataFrame functions are used.
 
 Defined cases: lines without words are left alone, as are null and empty texts;
-equal rows lose or keep the same lines; an empty table gives an empty result.
+equal rows lose or keep the same lines, and so do rows that share an identifier; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,35 +31,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sizing import bounded_broadcast
 from .quality import words_of
 
 
 @dataclass(frozen=True)
 class LineOptions:
     threshold: float = 0.8
-    rarity_groups: int = 1 << 16
-
-
-def _codes(line: Column) -> Column:
-    """Hashes of the distinct words of a line."""
-    return F.array_distinct(F.transform(words_of(line), lambda word: F.hash(word)))
+    rarity_groups: int = 1 << 18
+    lead_words: int = 3
 
 
 def _occurrences(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Every line with words: ``at`` (identifier and place) and ``words`` (hashes)."""
+    """Every line with words: ``at`` (identifier and place) and ``words`` (hashes of its distinct words)."""
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("place", "line"))
-    return lines.select(F.struct("doc_id", "place").alias("at"), _codes(F.col("line")).alias("words")).where(F.size("words") > 0)
+    words = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.hash(word)))
+    return lines.select(F.struct("doc_id", "place").alias("at"), words.alias("words")).where(F.size("words") > 0)
 
 
 def _rarity(occurrences: DataFrame, groups: int) -> Column:
-    """One byte per hashed group of words: the more often it occurs, the higher (in steps of about an eighth)."""
+    """One byte per hashed group of words: the more often it occurs, the higher (in steps of about a quarter)."""
     counts = occurrences.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(groups)).alias("of")).agg(F.count("*").alias("n"))
-    step = F.least(F.lit(255), F.floor(6 * F.log2(1 + F.coalesce("n", F.lit(0))))).cast("int")
+    step = F.least(F.lit(127), F.floor(3 * F.log2(1 + F.coalesce("n", F.lit(0))))).cast("int")
     every = occurrences.sparkSession.range(groups).join(counts, F.col("id") == F.col("of"), "left").select("id", F.lpad(F.hex(step), 2, "0").alias("code"))
     table = every.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "code"))), lambda x: x["code"]), "").alias("codes"))
     return F.lit(bytes.fromhex(table.first()["codes"]))
 
 
+def _from_rare_to_common(words: Column, rarity: Column, groups: int) -> Column:
+    """The words as numbers that sort by rarity, then hash."""
+
+    def ranked(word: Column) -> Column:
+        rank = F.ascii(F.substring(rarity, F.pmod(word, F.lit(groups)) + 1, 1).cast("string"))
+        return F.shiftleft(rank.cast("long"), 32) + word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+
+    return F.sort_array(F.transform(words, ranked))
+
+
+def _summary(words: Column) -> Column:
+    """64 bits, each the parity of the words that hash to it: two sets differ in at least as many words as bits."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)))))
+
+
 def _prefix(n: Column, threshold: float) -> Column:
     """How many of ``n`` ordered words one of a similar set's must be among."""
     return (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")
@@ -67,45 +83,62 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
     return common >= threshold * (F.size(a) + F.size(b) - common) - 1e-9
 
 
+def _may_match(n: Column, bits: Column, other_n: Column, other_bits: Column, threshold: float) -> Column:
+    """Whether the lengths and summaries of two sets allow the similarity."""
+    differ = F.bit_count(bits.bitwiseXOR(other_bits))
+    return (F.least(n, other_n) >= threshold * F.greatest(n, other_n) - 1e-9) & (differ <= (1 - threshold) / (1 + threshold) * (n + other_n) + 1e-9)
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", options: LineOptions = LineOptions()) -> DataFrame:
     """``doc_id`` and ``place`` (from 0) of every line that matches an earlier one."""
     t = options.threshold
-    lines = _occurrences(docs, doc_id, text)
-    rarity = _rarity(lines, options.rarity_groups)
-    ranked = F.transform("words", lambda w: F.struct(F.substring(rarity, F.pmod(w, F.lit(options.rarity_groups)) + 1, 1).alias("rank"), w.alias("word")))
-    ordered = F.transform(F.array_sort(ranked), lambda x: x["word"])
-    lines = lines.select("at", ordered.alias("words"))
-    key = F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b"))
-    sets = lines.groupBy(key.alias("key")).agg(F.min("at").alias("first"), F.any_value("words").alias("words")).checkpoint()
-
-    size = F.size("words")
-    heads = sets.select("key", "first", size.alias("n"), F.posexplode(F.slice("words", F.lit(1), _prefix(size, t))).alias("spot", "word"))
-    earliest = heads.groupBy(F.col("word").alias("of")).agg(F.min(F.struct("first", "key")).alias("lead"))
-    to_lead = heads.join(earliest, F.col("word") == F.col("of")).where(F.col("lead.first") < F.col("first")).select("key", F.col("lead.key").alias("other")).distinct()
-    settled = _verified(to_lead, sets, t).checkpoint()
-
-    late = heads.join(settled.withColumnRenamed("key", "gone"), F.col("key") == F.col("gone"), "left_anti").alias("x")
+    occurrences = _occurrences(docs, doc_id, text)
+    rarity = _rarity(occurrences, options.rarity_groups)
+    ordered = occurrences.select("at", "words", _from_rare_to_common(F.col("words"), rarity, options.rarity_groups).alias("ordered"))
+    size = F.size("ordered")
+    lines = ordered.select(
+        "at",
+        F.struct(F.xxhash64("ordered").alias("a"), F.hash("ordered").alias("b")).alias("key"),
+        F.struct(size.alias("n"), _summary(F.col("words")).alias("bits"), F.slice("ordered", F.lit(1), _prefix(size, t)).alias("rare")).alias("set"),
+    ).checkpoint()
+    firsts = lines.groupBy("key").agg(F.min("at").alias("first"))
+    sets = lines.groupBy("key").agg(F.min(F.struct("at", "set")).alias("of")).select("of.at", "of.set.*").checkpoint()
+
+    heads = sets.select("at", "n", "bits", F.posexplode("rare").alias("spot", "word"))
+    rarest = sets.select("at", "n", "bits", F.explode(F.slice("rare", 1, options.lead_words)).alias("word"))
+    by_id = F.col("at.doc_id")
+    leads = rarest.groupBy(F.col("word").alias("of")).agg(
+        F.min(by_id).alias("lead_id"), *(F.min_by(c, by_id).alias(f"lead_{name}") for name, c in (("place", F.col("at.place")), ("n", F.col("n")), ("bits", F.col("bits"))))
+    )
+    lead = F.struct(F.col("lead_id").alias("doc_id"), F.col("lead_place").alias("place"))
+    to_lead = rarest.join(leads, F.col("word") == F.col("of")).where((lead < F.col("at")) & _may_match(F.col("n"), F.col("bits"), F.col("lead_n"), F.col("lead_bits"), t))
+    settled = _verified(to_lead.select("at", lead.alias("other")), occurrences, t).checkpoint()
+
+    late = heads.join(bounded_broadcast(settled.withColumnRenamed("at", "gone")), F.col("at") == F.col("gone"), "left_anti").alias("x")
     early = heads.alias("y")
+    shared = F.least("x.spot", "y.spot") + F.least(F.col("x.n") - F.col("x.spot"), F.col("y.n") - F.col("y.spot"))
     fits = (
         (F.col("x.word") == F.col("y.word"))
-        & (F.col("y.first") < F.col("x.first"))
-        & (F.least("x.n", "y.n") >= t * F.greatest("x.n", "y.n") - 1e-9)
-        & (F.least("x.spot", "y.spot") + F.least(F.col("x.n") - F.col("x.spot"), F.col("y.n") - F.col("y.spot")) >= t / (1 + t) * (F.col("x.n") + F.col("y.n")) - 1e-9)
+        & (F.col("y.at") < F.col("x.at"))
+        & _may_match(F.col("x.n"), F.col("x.bits"), F.col("y.n"), F.col("y.bits"), t)
+        & (shared >= t / (1 + t) * (F.col("x.n") + F.col("y.n")) - 1e-9)
     )
-    others = late.join(early, fits).select(F.col("x.key").alias("key"), F.col("y.key").alias("other")).distinct()
-    gone = settled.unionByName(_verified(others, sets, t)).distinct().withColumnRenamed("key", "gone")
+    others = late.join(early, fits).select(F.col("x.at").alias("at"), F.col("y.at").alias("other"))
+    gone = settled.unionByName(_verified(others, occurrences, t)).distinct().withColumnRenamed("at", "gone")
 
-    firsts = sets.select(F.col("key").alias("of"), "first").join(gone, F.col("of") == F.col("gone"), "left")
-    found = lines.select(key.alias("key"), "at").join(firsts, F.col("key") == F.col("of")).where((F.col("at") != F.col("first")) | F.col("gone").isNotNull())
+    fate = firsts.join(gone, F.col("first") == F.col("gone"), "left").select(F.col("key").alias("of"), "first", F.col("gone").isNotNull().alias("goes"))
+    found = lines.select("key", "at").join(fate, F.col("key") == F.col("of")).where((F.col("at") != F.col("first")) | F.col("goes"))
     return found.select("at.doc_id", "at.place").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``key`` of the pairs whose whole sets are similar enough."""
-    a = sets.select(F.col("key").alias("ka"), F.col("words").alias("wa"))
-    b = sets.select(F.col("key").alias("kb"), F.col("words").alias("wb"))
-    both = pairs.join(a, F.col("key") == F.col("ka")).join(b, F.col("other") == F.col("kb"))
-    return both.where(_similar(F.col("wa"), F.col("wb"), threshold)).select("key").distinct()
+def _verified(pairs: DataFrame, occurrences: DataFrame, threshold: float) -> DataFrame:
+    """``at`` of the pairs (``at``, ``other``) whose whole sets are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    sides = pairs.select("*", F.explode(F.array(F.struct(F.col("at").alias("of"), F.lit(True).alias("later")), F.struct(F.col("other").alias("of"), F.lit(False).alias("later")))).alias("side"))
+    sides = sides.select(F.struct("at", "other").alias("pair"), "side.*")
+    both = occurrences.join(bounded_broadcast(sides), F.col("at") == F.col("of")).groupBy("pair")
+    both = both.agg(F.collect_set(F.when(F.col("later"), F.col("words"))).alias("a"), F.collect_set(F.when(~F.col("later"), F.col("words"))).alias("b"))
+    return both.where(F.exists("a", lambda a: F.exists("b", lambda b: _similar(a, b, threshold)))).select("pair.at").distinct()
 
 
 def removed_by_document(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", options: LineOptions = LineOptions()) -> DataFrame:
