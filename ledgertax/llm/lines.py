@@ -7,17 +7,16 @@ Lines with equal word sets are first reduced to their earliest occurrence.  The
 words of each remaining line are ordered from rare to common.  Two sets that are
 similar enough must share a word among the first few of this order, so only lines
 that do are paired, and only if their lengths, the places of the shared word and a
-64-bit summary of each set still allow enough in common.  Every line is compared with
-the earliest line under each of its rarest words first.  That settles almost all near
+64-bit summary of each set still allow enough in common.  Every line is compared first with
+the most similar of the earliest lines under its rarest words.  That settles almost all near
 copies, however many there are, and only lines that found no match go on to the others.
 
 What travels between tasks is those first words and the summary, never whole lines.
 The few candidates that remain are verified on the whole sets, read again from the texts.
 
-Rarity is counted over hashed groups of words, a table of fixed size.  The order is
-the same for every line, which is all that exactness needs.
-
-Only DataFrame functions are used.
+Texts are split and hashed in numpy batches; all else are joins and aggregates.  Words
+are kept as 32-bit hashes.  Rarity is counted over groups of hashes, a table of fixed
+size.  The order is the same for every line, which is all that exactness needs.
 
 Defined cases: lines without words are left alone, as are null and empty texts;
 equal rows lose or keep the same lines, and so do rows that share an identifier; an
@@ -26,56 +25,114 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sizing import bounded_broadcast
-from .quality import words_of
+from .words import BASE, U, Words, distinct, mix, runs, words_of
+
+
+GROUP_BITS = 18
 
 
 @dataclass(frozen=True)
 class LineOptions:
     threshold: float = 0.8
-    rarity_groups: int = 1 << 18
     lead_words: int = 3
 
 
-def _occurrences(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Every line with words: ``at`` (identifier and place) and ``words`` (hashes of its distinct words)."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("place", "line"))
-    words = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.hash(word)))
-    return lines.select(F.struct("doc_id", "place").alias("at"), words.alias("words")).where(F.size("words") > 0)
-
-
-def _rarity(occurrences: DataFrame, groups: int) -> Column:
-    """One byte per hashed group of words: the more often it occurs, the higher (in steps of about a quarter)."""
-    counts = occurrences.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(groups)).alias("of")).agg(F.count("*").alias("n"))
-    step = F.least(F.lit(127), F.floor(3 * F.log2(1 + F.coalesce("n", F.lit(0))))).cast("int")
-    every = occurrences.sparkSession.range(groups).join(counts, F.col("id") == F.col("of"), "left").select("id", F.lpad(F.hex(step), 2, "0").alias("code"))
-    table = every.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "code"))), lambda x: x["code"]), "").alias("codes"))
-    return F.lit(bytes.fromhex(table.first()["codes"]))
-
-
-def _from_rare_to_common(words: Column, rarity: Column, groups: int) -> Column:
-    """The words as numbers that sort by rarity, then hash."""
-
-    def ranked(word: Column) -> Column:
-        rank = F.ascii(F.substring(rarity, F.pmod(word, F.lit(groups)) + 1, 1).cast("string"))
-        return F.shiftleft(rank.cast("long"), 32) + word.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-
-    return F.sort_array(F.transform(words, ranked))
-
-
-def _summary(words: Column) -> Column:
-    """64 bits, each the parity of the words that hash to it: two sets differ in at least as many words as bits."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)))))
-
-
-def _prefix(n: Column, threshold: float) -> Column:
-    """How many of ``n`` ordered words one of a similar set's must be among."""
-    return (n - F.ceil(n * threshold - 1e-9) + 1).cast("int")
+class Lines(NamedTuple):
+    """Lines with words: ``text`` (position in the batch), ``place`` in it, and the distinct words ``word[first[i]:first[i + 1]]``."""
+
+    text: np.ndarray
+    place: np.ndarray
+    first: np.ndarray
+    word: np.ndarray
+
+
+def _lines(words: Words, rank: np.ndarray | None = None) -> Lines:
+    """The lines of some texts; with ``rank``, words become numbers that sort from rare to common."""
+    breaks = np.flatnonzero(words.data == 10)
+    before = np.searchsorted(breaks, words.start)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    line = before + text
+    opening = runs(line)
+    code = words.code >> U(32)
+    if rank is not None:
+        code = rank[code & U((1 << GROUP_BITS) - 1)] << U(32 - GROUP_BITS) | code >> U(GROUP_BITS)
+    members = distinct(line.astype(U) << U(32) | code)
+    first = np.append(runs(members >> U(32)), len(members))
+    place = before[opening] - np.searchsorted(breaks, words.border[text[opening]])
+    return Lines(text[opening], place, first, members.astype(np.uint32))
+
+
+def _word_rank(docs: DataFrame) -> np.ndarray:
+    """The place of every group of word hashes when ordered by the number of lines that hold its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << GROUP_BITS, dtype=np.int64)
+        for batch in batches:
+            for words in words_of(batch.column("text")):
+                counts += np.bincount(_lines(words).word & ((1 << GROUP_BITS) - 1), minlength=len(counts))
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["of", "n"])
+
+    found = docs.select("text").mapInArrow(run, "of long, n long").groupBy("of").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << GROUP_BITS, dtype=np.int64)
+    counts[found.column("of").to_numpy()] = found.column("n").to_numpy()
+    rank = np.empty(len(counts), dtype=U)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=U)
+    return rank
+
+
+def _as_lists(first: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int32)))
+
+
+def _described(docs: DataFrame, rank: np.ndarray, threshold: float) -> DataFrame:
+    """Every line with words: ``doc_id``, ``place``, a digest ``a``, ``b`` of its words, their number ``n``, the
+    summary ``bits`` (each the parity of the words that hash to it, so that two sets differ in at least as many
+    words as bits) and ``rare``, the words of which a similar set must share one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text")):
+                lines = _lines(words, rank)
+                if not len(lines.text):
+                    continue
+                starts, n = lines.first[:-1], np.diff(lines.first)
+                wide = lines.word.astype(U)
+                with np.errstate(over="ignore"):
+                    a, b = (np.add.reduceat(mix(x), starts).view(np.int64) for x in (wide * BASE, wide + BASE))
+                    bits = np.bitwise_xor.reduceat(U(1) << (mix(wide) & U(63)), starts).view(np.int64)
+                leading = n - np.ceil(n * threshold - 1e-9).astype(np.int64) + 1
+                rare = lines.word[np.arange(len(wide)) - np.repeat(starts, n) < np.repeat(leading, n)]
+                ids = batch.column("doc_id").take(pa.array(words.row + lines.text))
+                columns = [ids, *map(pa.array, (lines.place, a, b, n, bits)), _as_lists(np.concatenate([[0], np.cumsum(leading)]), rare)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "place", "a", "b", "n", "bits", "rare"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {id_type}, place long, a long, b long, n long, bits long, rare array<int>")
+
+
+def _whole_sets(docs: DataFrame) -> DataFrame:
+    """``at`` (identifier and place) and ``words`` of every line with words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text")):
+                lines = _lines(words)
+                ids = batch.column("doc_id").take(pa.array(words.row + lines.text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(lines.place), _as_lists(lines.first, lines.word)], names=["doc_id", "place", "words"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {id_type}, place long, words array<int>").select(F.struct("doc_id", F.col("place").cast("int").alias("place")).alias("at"), "words")
 
 
 def _similar(a: Column, b: Column, threshold: float) -> Column:
@@ -92,14 +149,10 @@ def _may_match(n: Column, bits: Column, other_n: Column, other_bits: Column, thr
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", options: LineOptions = LineOptions()) -> DataFrame:
     """``doc_id`` and ``place`` (from 0) of every line that matches an earlier one."""
     t = options.threshold
-    occurrences = _occurrences(docs, doc_id, text)
-    rarity = _rarity(occurrences, options.rarity_groups)
-    ordered = occurrences.select("at", "words", _from_rare_to_common(F.col("words"), rarity, options.rarity_groups).alias("ordered"))
-    size = F.size("ordered")
-    lines = ordered.select(
-        "at",
-        F.struct(F.xxhash64("ordered").alias("a"), F.hash("ordered").alias("b")).alias("key"),
-        F.struct(size.alias("n"), _summary(F.col("words")).alias("bits"), F.slice("ordered", F.lit(1), _prefix(size, t)).alias("rare")).alias("set"),
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    occurrences = _whole_sets(texts)
+    lines = _described(texts, _word_rank(texts), t).select(
+        F.struct("doc_id", F.col("place").cast("int").alias("place")).alias("at"), F.struct("a", "b").alias("key"), F.struct(F.col("n").cast("int").alias("n"), "bits", "rare").alias("set")
     ).checkpoint()
     firsts = lines.groupBy("key").agg(F.min("at").alias("first"))
     sets = lines.groupBy("key").agg(F.min(F.struct("at", "set")).alias("of")).select("of.at", "of.set.*").checkpoint()
@@ -112,7 +165,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     lead = F.struct(F.col("lead_id").alias("doc_id"), F.col("lead_place").alias("place"))
     to_lead = rarest.join(leads, F.col("word") == F.col("of")).where((lead < F.col("at")) & _may_match(F.col("n"), F.col("bits"), F.col("lead_n"), F.col("lead_bits"), t))
-    settled = _verified(to_lead.select("at", lead.alias("other")), occurrences, t).checkpoint()
+    closest = to_lead.groupBy("at").agg(F.min(F.struct(F.bit_count(F.col("bits").bitwiseXOR(F.col("lead_bits"))).alias("differ"), lead.alias("other"))).alias("of"))
+    settled = _verified(closest.select("at", "of.other"), occurrences, t).checkpoint()
 
     late = heads.join(bounded_broadcast(settled.withColumnRenamed("at", "gone")), F.col("at") == F.col("gone"), "left_anti").alias("x")
     early = heads.alias("y")

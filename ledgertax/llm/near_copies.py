@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sizing import bounded_broadcast
-from .words import BASE, U, Words, mix, windows, words_of
+from .words import BASE, U, Words, distinct, mix, windows, words_of
 
 MEMBERS = "path long, above long, doc_id long, sig binary"
 
@@ -64,7 +64,7 @@ def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
     codes = (codes >> U(32)).astype(np.uint32)
     for i in range(len(first) - 1):
         if first[i] < first[i + 1]:
-            yield np.unique(codes[first[i] : first[i + 1]])
+            yield distinct(codes[first[i] : first[i + 1]])
         else:
             own = words.code[words.first[i] : words.first[i + 1]]
             with np.errstate(over="ignore"):

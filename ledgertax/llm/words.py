@@ -39,9 +39,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def runs(values: np.ndarray) -> np.ndarray:
+    """Where in an array a value differs from the one before it, the first place included."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for long arrays of hashes many times as fast as ``np.unique``."""
+    values = np.sort(values)
+    return values[runs(values)]
+
+
 class Words(NamedTuple):
     """Words of some neighbouring texts: text ``i`` (row ``row + i``) has words ``first[i]`` to ``first[i + 1]``;
-    word ``j`` is ``data[start[j]:end[j]]`` and hashes to ``code[j]``."""
+    word ``j`` is ``data[start[j]:end[j]]`` and hashes to ``code[j]``.  Text ``i`` begins at ``data[border[i]]``."""
 
     row: int
     data: np.ndarray
@@ -49,6 +60,7 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     code: np.ndarray
+    border: np.ndarray
 
 
 def _words(row: int, data: np.ndarray, borders: np.ndarray) -> Words:
@@ -67,7 +79,7 @@ def _words(row: int, data: np.ndarray, borders: np.ndarray) -> Words:
         sums = np.zeros(n + 1, dtype=U)
         np.cumsum(BYTE_CODES[data] * _powers(int(BASE), size)[:n], out=sums[1:])
         code = mix((sums[end] - sums[start]) * _powers(int(INVERSE), size)[start] + (end - start).astype(U))
-    return Words(row, data, np.searchsorted(start, borders), start, end, code)
+    return Words(row, data, np.searchsorted(start, borders), start, end, code, borders)
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
