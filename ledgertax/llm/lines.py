@@ -25,6 +25,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sizing import bounded_broadcast
+from ..storage import shared_folder
 from .words import BASE, U, Words, distinct, mix, runs, words_of
 
 
@@ -151,13 +153,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     t = options.threshold
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     occurrences = _whole_sets(texts)
-    lines = _described(texts, _word_rank(texts), t).select(
-        F.struct("doc_id", F.col("place").cast("int").alias("place")).alias("at"), F.struct("a", "b").alias("key"), F.struct(F.col("n").cast("int").alias("n"), "bits", "rare").alias("set")
-    ).checkpoint()
-    firsts = lines.groupBy("key").agg(F.min("at").alias("first"))
-    sets = lines.groupBy("key").agg(F.min(F.struct("at", "set")).alias("of")).select("of.at", "of.set.*").checkpoint()
+    lines = _described(texts, _word_rank(texts), t).select(F.struct("doc_id", F.col("place").cast("int").alias("place")).alias("at"), "a", "b", F.col("n").cast("int").alias("n"), "bits", "rare")
+    sets = _written(lines.groupBy("a", "b").agg(F.min(F.struct("at", "n", "bits", "rare")).alias("of"), (F.count("*") > 1).alias("again")).select("a", "b", "of.*", "again"))
 
-    heads = sets.select("at", "n", "bits", F.posexplode("rare").alias("spot", "word"))
     rarest = sets.select("at", "n", "bits", F.explode(F.slice("rare", 1, options.lead_words)).alias("word"))
     by_id = F.col("at.doc_id")
     leads = rarest.groupBy(F.col("word").alias("of")).agg(
@@ -168,23 +166,37 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     closest = to_lead.groupBy("at").agg(F.min(F.struct(F.bit_count(F.col("bits").bitwiseXOR(F.col("lead_bits"))).alias("differ"), lead.alias("other"))).alias("of"))
     settled = _verified(closest.select("at", "of.other"), occurrences, t).checkpoint()
 
-    late = heads.join(bounded_broadcast(settled.withColumnRenamed("at", "gone")), F.col("at") == F.col("gone"), "left_anti").alias("x")
-    early = heads.alias("y")
-    shared = F.least("x.spot", "y.spot") + F.least(F.col("x.n") - F.col("x.spot"), F.col("y.n") - F.col("y.spot"))
+    # Settled lines need no further match, but others may match them.  They carry a negative length, which
+    # no comparison as the later line survives, so both sides of the join read one and the same shuffle.
+    marked = sets.join(bounded_broadcast(settled.withColumnRenamed("at", "gone")), F.col("at") == F.col("gone"), "left")
+    spots = F.transform("rare", lambda word, i: F.struct(i.alias("spot"), word.alias("word"), F.get("rare", i - 1).alias("before")))
+    heads = marked.select("at", F.when(F.col("gone").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n"), "bits", F.explode(spots).alias("head")).select("at", "n", "bits", "head.*")
+    late, early, early_n = heads.alias("x"), heads.alias("y"), F.abs("y.n")
+    shared = F.least("x.spot", "y.spot") + F.least(F.col("x.n") - F.col("x.spot"), early_n - F.col("y.spot"))
     fits = (
         (F.col("x.word") == F.col("y.word"))
         & (F.col("y.at") < F.col("x.at"))
-        & _may_match(F.col("x.n"), F.col("x.bits"), F.col("y.n"), F.col("y.bits"), t)
-        & (shared >= t / (1 + t) * (F.col("x.n") + F.col("y.n")) - 1e-9)
+        # Where the words before agree too, the pair has been found there.
+        & ((F.col("x.before") != F.col("y.before")) | (F.least("x.spot", "y.spot") == 0))
+        & _may_match(F.col("x.n"), F.col("x.bits"), early_n, F.col("y.bits"), t)
+        & (shared >= t / (1 + t) * (F.col("x.n") + early_n) - 1e-9)
     )
     others = late.join(early, fits).select(F.col("x.at").alias("at"), F.col("y.at").alias("other"))
     gone = settled.unionByName(_verified(others, occurrences, t)).distinct().withColumnRenamed("at", "gone")
 
-    fate = firsts.join(gone, F.col("first") == F.col("gone"), "left").select(F.col("key").alias("of"), "first", F.col("gone").isNotNull().alias("goes"))
-    found = lines.select("key", "at").join(fate, F.col("key") == F.col("of")).where((F.col("at") != F.col("first")) | F.col("goes"))
+    fate = sets.join(gone, F.col("at") == F.col("gone"), "left").select(F.col("a").alias("of_a"), F.col("b").alias("of_b"), F.col("at").alias("first"), F.col("gone").isNotNull().alias("goes"), "again")
+    fate = bounded_broadcast(fate.where("again or goes").checkpoint())
+    found = lines.select("a", "b", "at").join(fate, (F.col("a") == F.col("of_a")) & (F.col("b") == F.col("of_b"))).where((F.col("at") != F.col("first")) | F.col("goes"))
     return found.select("at.doc_id", "at.place").distinct()
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read again: compressed, unlike a checkpoint."""
+    path = f"{shared_folder(table.sparkSession).rstrip('/')}/lines-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _verified(pairs: DataFrame, occurrences: DataFrame, threshold: float) -> DataFrame:
     """``at`` of the pairs (``at``, ``other``) whose whole sets are similar enough."""
     pairs = pairs.distinct().checkpoint()
