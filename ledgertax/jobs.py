@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG
-from .plans import analytics, approximate, detail, enrichment, identity, landing, learned, payables, quality, refresh, summary
+from .plans import analytics, approximate, corrections, detail, enrichment, identity, landing, learned, payables, quality, refresh, summary
 from .sinks.reports import replace_partitions
 from .sinks.workbooks import export_workbooks
 from .sources.tables import LedgerTables, table_path
@@ -216,6 +216,25 @@ def vendor_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return quality.vendor_name_mismatches(_t(spark, folder), DEFAULT_CONFIG)
 
 
+# --- corrections to filed returns ------------------------------------------------
+
+
+def double_posted_withholding(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.double_posted_withholding(_t(spark, folder))
+
+
+def liability_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.liability_ageing(_t(spark, folder))
+
+
+def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.summary_restatements(_t(spark, folder))
+
+
+def payables_missing_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.payables_missing_tax_ids(_t(spark, folder))
+
+
 # --- analytics over the all-filer reports ---------------------------------------
 
 

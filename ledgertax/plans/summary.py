@@ -22,8 +22,8 @@ from ..schemas import BALANCE_KEY
 from ..sources.tables import LedgerTables
 
 
-def _scoped_balances(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
-    bal = tables.balances.select(*BALANCE_KEY, "closing", "extracted_at")
+def _scoped_balances(tables: LedgerTables, cfg: ReportConfig, balances: DataFrame | None = None) -> DataFrame:
+    bal = (tables.balances if balances is None else balances).select(*BALANCE_KEY, "closing", "extracted_at")
     bal = flt.filter_range(bal, "period", cfg.period_from, cfg.period_to)
     bal = flt.filter_account_prefix(bal, cfg.account_prefix)
     bal = current_balances(bal)
@@ -49,10 +49,10 @@ def company_withholding_summary(tables: LedgerTables, cfg: ReportConfig = DEFAUL
 company_summary = company_withholding_summary
 
 
-def multi_filer_summary(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The summary for every filer and period in one run, period as a group column."""
+def multi_filer_summary(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG, balances: DataFrame | None = None) -> DataFrame:
+    """The summary for every filer and period in one run, period as a group column; ``balances`` replaces the table's."""
     cfg = cfg.for_all_filers()
-    df = summary_from_balances(_scoped_balances(tables, cfg), cfg, keys=("period",))
+    df = summary_from_balances(_scoped_balances(tables, cfg, balances), cfg, keys=("period",))
     return df.select("filer_tax_id", "period", "company_id", "company_name", "account_group", "balance")
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgertax import jobs
-from ledgertax.plans import analytics_sql, approximate_sql, identity_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
+from ledgertax.plans import analytics_sql, approximate_sql, corrections_sql, identity_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
 
 from .compare import assert_same
 
@@ -61,6 +61,10 @@ CASES = {
     "balance_rollforward": analytics_sql.BALANCE_ROLLFORWARD_SQL,
     "posting_heavy_hitters": approximate_sql.POSTING_HEAVY_HITTERS_SQL,
     "party_identity_clusters": identity_sql.PARTY_IDENTITY_CLUSTERS_SQL,
+    "double_posted_withholding": corrections_sql.DOUBLE_POSTED_WITHHOLDING_SQL,
+    "liability_ageing": corrections_sql.LIABILITY_AGEING_SQL,
+    "summary_restatements": corrections_sql.SUMMARY_RESTATEMENTS_SQL,
+    "payables_missing_tax_ids": corrections_sql.PAYABLES_MISSING_TAX_IDS_SQL,
     "cluster_withholding_totals": identity_sql.CLUSTER_WITHHOLDING_TOTALS_SQL,
 }
 
