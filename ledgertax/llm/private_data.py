@@ -6,6 +6,10 @@ gender, script and capitals, a secret its length and alphabet.  Replacements com
 from a keyed hash of the entity, so the same person or number reads alike in every
 document, and nobody without the key can tell which original it stands for.
 
+A name is known by what stands before it: a title, a field such as "Name:", or the
+close of a letter.  Other mentions of it in the same text, with or without a title
+and in any capitals, get the same surrogate.
+
 Two originals must not share a surrogate, and a surrogate must not be another
 entity of the corpus.  Spark checks this over the distinct entities; the few that
 clash are hashed again until all differ, and only the documents that hold them
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,9 +35,21 @@ from pyspark.sql import functions as F
 from ..sizing import bounded_broadcast
 
 #: Titles by gender, in the languages of the corpora.
-FEMALE_TITLES = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Sra|Srta|Señora|Señorita|Signora|Госпожа|г-жа"
-MALE_TITLES = "Mr|Mister|Monsieur|Herr|Sr|Señor|Signor|Господин|г-н"
-NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+FEMALE_TITLES = "Mrs|Ms|Miss|Mme|Mlle|Madame|Mademoiselle|Frau|Sra|Srta|Señora|Señorita|Signora|Dra|Doctora|Profesora|Госпожа|г-жа"
+MALE_TITLES = "Mr|Mister|Monsieur|Herr|Herrn|Sr|Señor|Signor|Sir|Господин|г-н"
+OTHER_TITLES = "Dr|Prof|Professor|Professeur|Profesor|Doctor|Docteur|Doktor|Maître|Доктор|Профессор|д-р|проф"
+CAPITAL = r"[^\W\d_a-zà-öø-ÿа-яё]"
+NAME = rf"{CAPITAL}(?:[^\W\d_]+|['’]{CAPITAL}[^\W\d_]+)(?:[-'’](?!s\b)[^\W\d_]+)*"
+#: Initials and particles, which stay as they are.
+BEFORE_NAME = rf"(?:{CAPITAL}\. ?){{0,3}}(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|du|la|le|los|las|el|al|bin|ben) ){{0,3}}"
+FULL_NAME = rf"{BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME}){{0,3}}"
+#: Capitalized words that are no names where they follow one or a cue.
+NO_NAMES = frozenset(
+    "a an and are as at but by for from has he her his if in is it not of on or our she that the their they this to was we were with you your all team "
+    "der die das ein eine er sie es ich wir und oder aber ist war im am auf mit von zu für nicht le la les un une il elle je nous et ou mais est dans sur avec pour "
+    "el los las una yo y o pero es en con por para и в на с он она мы но не "
+    "string str text int integer number boolean bool none null true false any object optional unknown".split()
+)
 
 #: Kinds of entities with their patterns; the first group, if there is one, is the part replaced.
 PATTERNS = {
@@ -48,10 +65,19 @@ PATTERNS = {
 #: What must be near for any pattern but names to match: texts without it are passed over quickly.
 DIGITS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 START = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9._%+-]{1,64}@|[+(]?\d[\d ().+-]{5}|(?:AKIA|ASIA|gh[pousr]_|sk-|xox|AIza)|[A-Z]{2}\d\d|(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:])")
-NAMES = re.compile(rf"(?<!\w)(?:(?P<f>{FEMALE_TITLES})|(?P<m>{MALE_TITLES}))\.? ({NAME}(?: {NAME}){{0,2}})")
+ALL_TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}".split("|")
+#: Where a title may begin; a leading set of characters makes the search fast.
+TITLE_START = re.compile(rf"[{''.join(sorted({t[0] for t in ALL_TITLES}))}](?:{'|'.join(sorted({t[1:] for t in ALL_TITLES}))})\b")
+TITLED = re.compile(rf"(?<!\w)(?:(?:(?P<f>{FEMALE_TITLES})|(?P<m>{MALE_TITLES})|{OTHER_TITLES})\b\.? ?)+(?<=[ .])(?P<name>{FULL_NAME})")
+#: Names also follow the words of a field and a colon, or the close of a letter and a comma or a new line.
+NAME_START = re.compile(rf"[:,\n]\s{{0,4}}[\"']?(?={CAPITAL})")
+FIELDS = ("signed by", *"name surname nom prénom nombre apellido apellidos vorname nachname имя фамилия signed gezeichnet signé firmado".split())
+CLOSES = tuple("regards sincerely truly faithfully grüßen grüße cordialement atentamente saludos уважением".split())
+FULL = re.compile(FULL_NAME)
+NAME_PART = re.compile(rf"(?<![\w'’-]){NAME}")
 
-LATIN = ("ba be bi da de di fa fe ga la le li lo ma me mi na ne ni no ra re ri ro sa se si ta te ti va ve vi".split(), {"f": "na ra lia sa".split(), "m": "no ro lio so".split(), "": "ler man son ter".split()})
-CYRILLIC = ("ба бе ва ве да де за ка ла ле ли ма ме ми на не ни ра ре ри са се та те ти".split(), {"f": "на ра лия са".split(), "m": "рон дан лий сан".split(), "": "нин ров сев тин".split()})
+LATIN = ("ba be bi da de di fa fe ga la le li lo ma me mi na ne ni no ra re ri ro sa se si ta te ti va ve vi".split(), {"f": "na ra lia sa".split(), "m": "no ro lio so".split(), "n": "ne re lie se".split(), "": "ler man son ter".split()})
+CYRILLIC = ("ба бе ва ве да де за ка ла ле ли ма ме ми на не ни ра ре ри са се та те ти".split(), {"f": "на ра лия са".split(), "m": "рон дан лий сан".split(), "n": "не ре ли се".split(), "": "нин ров сев тин".split()})
 
 
 class Draw:
@@ -90,6 +116,11 @@ def _card(value: str, draw: Draw) -> str:
     return out
 
 
+def identity(kind: str, value: str) -> str:
+    """What the surrogate of an entity depends on: for names, not on their capitals."""
+    return value.casefold().capitalize() if kind.startswith("name") else value
+
+
 def _name(kind: str, value: str, draw: Draw, attempt: int) -> str:
     """An invented name; further attempts are longer, so that there are always enough."""
     syllables, ends = CYRILLIC if re.search("[а-яёА-ЯЁ]", value) else LATIN
@@ -100,7 +131,7 @@ def _name(kind: str, value: str, draw: Draw, attempt: int) -> str:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity; never the entity itself."""
     while True:
-        draw = Draw(key, kind, value, attempt)
+        draw = Draw(key, kind, identity(kind, value), attempt)
         if kind.startswith("name"):
             out = _name(kind, value, draw, attempt)
         elif kind == "email":
@@ -118,34 +149,73 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             out = country + _same_format(value[len(country) :], draw)
         else:
             out = _same_format(value, draw)
-        if out != value:
+        if out.casefold() != value.casefold():
             return out
         attempt += 1
 
 
+def _cued_names(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and gender ("f", "m" or "n") of every full name that follows a cue."""
+    at = 0
+    for start in TITLE_START.finditer(text):
+        if start.start() >= at and (m := TITLED.match(text, start.start())):
+            at = m.end()
+            yield *m.span("name"), "f" if m["f"] else "m" if m["m"] else "n"
+    for start in NAME_START.finditer(text):
+        before = text[max(0, start.start() - 24) : start.start()].rstrip(" \t,\"'").lower()
+        cue = next((c for c in (FIELDS if start[0][0] == ":" else CLOSES) if before.endswith(c) and not before[: -len(c)][-1:].isalpha()), None)
+        if cue and (m := FULL.match(text, start.end())) and NAME_PART.search(m[0])[0].casefold() not in NO_NAMES:
+            yield *m.span(), "n"
+
+
+def _names(text: str) -> list[tuple[int, int, str]]:
+    """The parts of all names that a cue gives away, and every other mention of them."""
+    named, kinds = {}, {}
+    for begin, end, gender in _cued_names(text):
+        parts = []
+        for part in NAME_PART.finditer(text, begin, end):
+            if parts and part[0].casefold() in NO_NAMES:
+                break
+            parts.append(part.span())
+        for b, e in parts:
+            kind = "name_" if (b, e) == parts[-1] else f"name_{gender}"
+            word = text[b:e].casefold()
+            named[b, e] = word
+            if kinds.get(word, "name_n") == "name_n":
+                kinds[word] = kind
+    if not named:
+        return []
+    spelled = {form for b, e in named if text[b:e].casefold() not in NO_NAMES for form in (text[b:e], text[b:e].upper())}
+    if spelled:
+        for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(spelled, key=len, reverse=True)))})(?!\w)", text, re.I):
+            word = m[0].casefold()
+            if m[0][0].isupper() and word in kinds and m.span() not in named:
+                named[m.span()] = word
+    return [(b, e, kinds[word]) for (b, e), word in named.items()]
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every entity, in order and without overlaps."""
     found, at = [], 0
     while start := START.search(text, at):
-        m = DIGITS.match(text, start.start())
+        begin = start.start()
+        m = DIGITS.match(text, begin)
         if m is None:
-            at = start.start() + 1
+            at = begin + 1
             continue
         inner = m.lastgroup == "secret" and m.group(m.re.groupindex["secret"] + 1)
         begin = m.end() - len(inner) if inner else m.start()
         found.append((begin, m.end(), m.lastgroup))
         at = m.end()
-    named = []
-    for m in NAMES.finditer(text):
-        begin, parts = m.start(3), m[3].split(" ")
-        for i, part in enumerate(parts):
-            last = i == len(parts) - 1
-            named.append((begin, begin + len(part), "name_" if last else "name_f" if m["f"] else "name_m"))
-            begin += len(part) + 1
-    if named:
-        taken = [(b, e) for b, e, _ in found]
-        found = sorted(found + [x for x in named if not any(b < x[1] and x[0] < e for b, e in taken)])
-    return found
+    end = 0
+    out = []
+    taken = [b for b, *_ in found]
+    for b, e, kind in sorted(_names(text)):
+        i = bisect_left(taken, e)  # the last entity that begins before the name ends
+        if b >= end and (i == 0 or found[i - 1][1] <= b):
+            out.append((b, e, kind))
+            end = e
+    return sorted(found + out) if out else found
 
 
 def distinct_entities(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -153,7 +223,7 @@ def distinct_entities(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = {(kind, text[b:e]) for value in batch.column(0) if (text := value.as_py()) for b, e, kind in entities(text)}
+            seen = {(kind, identity(kind, text[b:e])) for value in batch.column(0) if (text := value.as_py()) for b, e, kind in entities(text)}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in seen], pa.string()), pa.array([v for _, v in seen], pa.string())], names=["kind", "value"])
 
     return docs.select(F.col(text).alias("text")).mapInArrow(run, "kind string, value string").distinct()
@@ -185,7 +255,7 @@ def _attempts_by_text(docs: DataFrame, text: str, repeated: DataFrame) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(digest, kind, text[b:e]) for digest, value in zip(batch.column(0).to_pylist(), batch.column(1)) if (text := value.as_py()) for b, e, kind in entities(text)}
+            rows = {(digest, kind, identity(kind, text[b:e])) for digest, value in zip(batch.column(0).to_pylist(), batch.column(1)) if (text := value.as_py()) for b, e, kind in entities(text)}
             yield pa.RecordBatch.from_pylist([{"digest": d, "kind": k, "value": v} for d, k, v in rows], schema=pa.schema([("digest", pa.string()), ("kind", pa.string()), ("value", pa.string())]))
 
     held = docs.select(F.sha2(F.col(text), 256).alias("digest"), F.col(text).alias("text")).mapInArrow(run, "digest string, kind string, value string").distinct()
@@ -210,7 +280,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text: str = "text") -> DataFram
                 other = {(a["kind"], a["value"]): a["attempt"] for a in attempts or ()}
                 parts, at, kinds = [], 0, {}
                 for b, e, kind in entities(body or ""):
-                    parts += [body[at:b], surrogate(key, kind, body[b:e], other.get((kind, body[b:e]), 0))]
+                    parts += [body[at:b], surrogate(key, kind, body[b:e], other.get((kind, identity(kind, body[b:e])), 0))]
                     at, label = e, kind.partition("_")[0]
                     kinds[label] = kinds.get(label, 0) + 1
                 texts.append("".join([*parts, body[at:]]) if parts else body)
