@@ -8,7 +8,9 @@ document, and nobody without the key can tell which original it stands for.
 
 A name is known by what stands before it: a title, a field such as "Name:", or the
 close of a letter.  Other mentions of it in the same text, with or without a title
-and in any capitals, get the same surrogate.
+and in any capitals, get the same surrogate.  Telephone numbers without a country
+code are known by their grouping, or by a word such as "Tel." where the grouping
+could be that of a plain number.
 
 Two originals must not share a surrogate, and a surrogate must not be another
 entity of the corpus.  Spark checks this over the distinct entities; the few that
@@ -58,13 +60,22 @@ PATTERNS = {
     "key": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|(?:gh[pousr]_|sk-|xox[abp]-|AIza)[0-9A-Za-z_-]{16,255}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
+    "ip_6": r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=(?:[23][0-9A-Fa-f]|[Ff][C-Fc-f])[0-9A-Fa-f]{2}:)(?:[0-9A-Fa-f]{1,4}:){1,7}(?::[0-9A-Fa-f]{1,4}){0,6})(?![0-9A-Za-z]|:[0-9A-Fa-f:])",
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\d)|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?!\d)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
+    r"|(?<!\d[.,])0[1-9](?P<gap>[ .-]?)\d{2}(?:(?P=gap)\d{2}){3}(?!\d)"  # 06 12 34 56 78
+    r"|(?<!\d[.,])(?=(?:[ /()-]{0,3}\d){8,13}(?!\d))(?:\(0[1-9]\d{0,4}\)|0[1-9]\d{0,4}(?=[ /-]))[ /-]{0,3}\d{2,8}(?:[ -]\d{2,8}){0,4}(?!\d)"  # 030 1234567
+    r"|(?<!\d[.,])0[1-9]\d{8,10}(?!\d)"
+    r"|(?<!\d )[2-9]\d{2} \d{3} \d{4}(?! ?\d)"  # 555 123 4567
+    r"|8 ?\(\d{3}\) ?\d{3}[ -]\d{2}[ -]\d{2}(?!\d)",
 }
+#: After one of these words, any grouping of digits is a telephone number.
+PHONE_CUE = re.compile(r"(?<!\w)(?:tel|telephone|phone|téléphone|tél|telefon|telefono|teléfono|telf|tlf|tfno|fax|mobile|mobil|móvil|portable|handy|cell|whatsapp|тел|телефон)(?: ?(?:no|nr|number))?[.:]{0,2}\s{0,3}\Z", re.I)
+CUED_PHONE = re.compile(r"\(?\d(?:[ ./()-]{0,2}\d){5,13}(?!\d)")
 #: What must be near for any pattern but names to match: texts without it are passed over quickly.
 DIGITS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-START = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9._%+-]{1,64}@|[+(]?\d[\d ().+-]{5}|(?:AKIA|ASIA|gh[pousr]_|sk-|xox|AIza)|[A-Z]{2}\d\d|(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:])")
+START = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9._%+-]{1,64}@|[+(]?\d[\d ()./+-]{5}|[0-9A-Fa-f]{1,4}:(?:[0-9A-Fa-f]{1,4})?:|(?:AKIA|ASIA|gh[pousr]_|sk-|xox|AIza)|[A-Z]{2}\d\d|(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:])")
 ALL_TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}".split("|")
 #: Where a title may begin; a leading set of characters makes the search fast.
 TITLE_START = re.compile(rf"[{''.join(sorted({t[0] for t in ALL_TITLES}))}](?:{'|'.join(sorted({t[1:] for t in ALL_TITLES}))})\b")
@@ -139,6 +150,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             out = f"{_same_format(local, draw)}{draw.below(10**6) if attempt else ''}@{_same_format(domain.rsplit('.', 1)[0], Draw(key, 'domain', domain.lower(), 0))}.{domain.rsplit('.', 1)[1]}"
         elif kind == "ip":
             out = ".".join(str(1 + draw.below(254)) for _ in range(4))
+        elif kind == "ip_6":
+            out = value[:2] + "".join(c if c == ":" else draw.of("0123456789abcdef") for c in value[2:])
+            out = out if value == value.lower() else out.upper()
         elif kind == "card":
             out = _card(value, draw)
         elif kind in ("key", "iban"):
@@ -147,6 +161,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         elif kind == "phone" and value[0] == "+":
             country = re.match(r"\+\d{1,3}(?=\D)|\+", value)[0]
             out = country + _same_format(value[len(country) :], draw)
+        elif kind == "phone" and (prefix := re.match(r"\(?0\d|[2-9](?=\d\d )|8(?= ?\()", value)):
+            out = prefix[0] + _same_format(value[prefix.end() :], draw)
         else:
             out = _same_format(value, draw)
         if out.casefold() != value.casefold():
@@ -200,6 +216,10 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     while start := START.search(text, at):
         begin = start.start()
         m = DIGITS.match(text, begin)
+        if m is None and text[begin] in "(0123456789" and PHONE_CUE.search(text[max(0, begin - 24) : begin]) and (cued := CUED_PHONE.match(text, begin)):
+            found.append((begin, cued.end(), "phone"))
+            at = cued.end()
+            continue
         if m is None:
             at = begin + 1
             continue
