@@ -349,9 +349,9 @@ def cluster_withholding_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
-    """One two-sheet workbook per filer and period of 2025, built in parallel; returns what was written."""
+    """One two-sheet workbook per filer and period, built in parallel; returns what was written."""
     t = _t(spark, folder)
-    cfg = DEFAULT_CONFIG.for_all_filers(202501, 202512)
+    cfg = DEFAULT_CONFIG.for_all_filers()
     target = job_folder(spark, folder, "report_workbook_export")
     return export_workbooks(refresh.detail_for(t, cfg), refresh.summary_for(t, cfg), target)
 

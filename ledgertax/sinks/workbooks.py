@@ -1,13 +1,14 @@
 """The filed workbook: detail and summary sheets under their filed headers,
 one workbook per filer and period, built in parallel.
 
-Detail and summary are co-grouped by (filer, period) and each group becomes
+Detail and summary are co-grouped by (filer, period, book) and each group becomes
 one workbook inside a task (``cogroup().applyInPandas``), written straight
 to ``target`` - a folder every executor can reach, given as a local path or
 a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``) - under a temporary
-name and then moved into place, so a rerun replaces whole files.  A sheet holds
-at most 1,048,576 rows; a larger group fails with a clear error, and the
-partitioned tables of ``sinks.reports`` are the output for such volumes.
+name and then moved into place, so a rerun replaces whole files.  A filer-period
+with more rows than one task should hold continues in further, numbered
+workbooks, each built by a task of its own.  The returned manifest names every
+workbook of a run; numbered ones of an earlier, larger run stay in the folder.
 """
 
 from __future__ import annotations
@@ -17,13 +18,18 @@ import uuid
 
 import pandas as pd
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
 from ..schemas import columns
+from ..sizing import bounded_broadcast
 from ..sources.xlsx import write_workbook
 
-EXPORT_MANIFEST = columns("filer_tax_id STRING, period INT, path STRING, detail_rows BIGINT, summary_rows BIGINT, bytes BIGINT")
+#: Rows of a sheet before the next workbook begins: a quarter of what a sheet can hold, since a task builds it in memory.
+BOOK_ROWS = 1 << 18
+
+EXPORT_MANIFEST = columns("filer_tax_id STRING, period INT, book INT, path STRING, detail_rows BIGINT, summary_rows BIGINT, bytes BIGINT")
 
 
 def _rows(pdf: pd.DataFrame, headers: dict[str, str]) -> list[list]:
@@ -48,25 +54,44 @@ def _put(target: str, name: str, content: bytes) -> str:
 
 def _builder(target: str):
     def build(key, detail, summary):
-        filer, period = key
+        filer, period, book = key
+        number = f"-{book + 1}" if book else ""
         content = write_workbook(
             [(DETAIL_SHEET, _rows(detail, DETAIL_HEADERS)), (SUMMARY_SHEET, _rows(summary, SUMMARY_HEADERS))]
         )
-        path = _put(target, f"filer_tax_id={filer}/report-{filer}-{period}.xlsx", content)
+        path = _put(target, f"filer_tax_id={filer}/report-{filer}-{period}{number}.xlsx", content)
         return pd.DataFrame(
-            [{"filer_tax_id": filer, "period": int(period), "path": path, "detail_rows": len(detail),
+            [{"filer_tax_id": filer, "period": int(period), "book": int(book) + 1, "path": path, "detail_rows": len(detail),
               "summary_rows": len(summary), "bytes": len(content)}]
         )
 
     return build
 
 
-def export_workbooks(detail: DataFrame, summary: DataFrame, target: str) -> DataFrame:
-    """One workbook per (filer_tax_id, period) present in either dataset; returns what was written."""
+def _with_books(df: DataFrame, keys: list[str], book_rows: int) -> DataFrame:
+    """``df`` with the ``book`` (from 0) of every row, at most ``book_rows`` rows of a key in each.
+
+    Rows are taken in runs of neighbours, and only the sizes of the runs are put in
+    order, so a key of any size is numbered without a task that holds all its rows.
+    """
+    run_rows = max(1, book_rows // 8)
+    rows = df.withColumn("run", F.floor(F.monotonically_increasing_id() / run_rows)).checkpoint()
+    before = Window.partitionBy(*keys).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*keys, "run").agg(F.count("*").alias("n"))
+    # Shorter than book_rows by almost a run, so that a run which begins in a book also fits there.
+    book = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / (book_rows - run_rows + 1)).cast("int")
+    books = sizes.select(*(F.col(k).alias(f"of_{k}") for k in (*keys, "run")), book.alias("book"))
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in (*keys, "run")]
+    return rows.join(bounded_broadcast(books), same).select(*df.columns, "book")
+
+
+def export_workbooks(detail: DataFrame, summary: DataFrame, target: str, book_rows: int = BOOK_ROWS) -> DataFrame:
+    """The workbooks of every (filer_tax_id, period) present in either dataset; returns what was written."""
     keys = ["filer_tax_id", "period"]
     d = detail.select(*dict.fromkeys([*keys, *DETAIL_HEADERS]))
     s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
-    return d.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(_builder(target), EXPORT_MANIFEST)
+    d, s = (_with_books(df, keys, book_rows).groupBy(*keys, "book") for df in (d, s))
+    return d.cogroup(s).applyInPandas(_builder(target), EXPORT_MANIFEST)
 
 
 SHEET_MANIFEST = columns("key STRING, path STRING, rows BIGINT, bytes BIGINT")

@@ -6,8 +6,10 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgertax.config import DEFAULT_CONFIG, DETAIL_HEADERS, SUMMARY_HEADERS
+from ledgertax import jobs
+from ledgertax.config import DEFAULT_CONFIG, DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS
 from ledgertax.plans import refresh
 from ledgertax.plans.payables import NoWorkbookError, payables_workbook_read
 from ledgertax.sinks.workbooks import export_workbooks
@@ -113,6 +115,25 @@ def test_export_workbooks_round_trip(spark, sf001):
         assert len(summary_rows) - 1 == s_counts.get((m.filer_tax_id, m.period), 0) == m.summary_rows
 
 
+def test_a_large_filer_period_continues_in_numbered_workbooks(spark, tmp_path):
+    detail = spark.range(1000, numPartitions=3).select(F.when(F.col("id") < 950, "1").otherwise("2").alias("filer_tax_id"), *(F.lit(202501).alias(c) if c == "period" else F.col("id").cast("string").alias(c) for c in DETAIL_HEADERS))
+    summary = spark.range(2).select(F.lit(202501).alias("period"), *((F.col("id") + 1).cast("string").alias(c) for c in SUMMARY_HEADERS))
+    made = export_workbooks(detail, summary, str(tmp_path), book_rows=100).collect()
+    assert max(m.detail_rows for m in made) <= 100 and len({m.path for m in made}) == len(made)
+    for filer, ids in (("1", range(950)), ("2", range(950, 1000))):
+        books = sorted((m for m in made if m.filer_tax_id == filer), key=lambda m: m.book)
+        assert [m.book for m in books] == list(range(1, len(books) + 1)) and sum(m.summary_rows for m in books) == 1
+        rows = [values[0] for m in books for n, values in read_sheet(open(m.path, "rb").read(), DETAIL_SHEET) if n > 1]
+        assert sorted(map(int, rows)) == list(ids)
+
+
+def test_the_export_covers_every_period(spark, sf001):
+    made = jobs.report_workbook_export(spark, sf001).collect()
+    detail = jobs.multi_filer_detail(spark, sf001)
+    assert sum(m.detail_rows for m in made) == detail.count()
+    assert {m.period for m in made} >= {r.period for r in detail.select("period").distinct().collect()}
+
+
 def test_one_sheet_export_of_payables_detail(spark, odd):
     from ledgertax.config import DETAIL_HEADERS
     from ledgertax.plans.payables import payables_withholding_detail
