@@ -4,8 +4,9 @@ Every document is measured (symbols per word, word length, repeated lines and
 passages).  A document far too short or repetitive fails outright.  The other
 measures have no fixed cutoff: mergeable KLL quantile sketches describe each
 measure per language and source, and a document fails when it lies far outside
-what is usual for its group.  Sketches of small sources are merged into their
-language's, so that few rows never set a threshold of their own.
+what is usual for its group.  One rule holds for sources of every size: the limit
+is the source's own, raised towards its language's where that is higher, the more
+so the fewer rows the source has.  So clean but unusual texts stay, however few.
 
 Only DataFrame functions are used.  Texts are never shuffled: the measures are
 taken where the text is read, and the thresholds, one row per language and
@@ -42,11 +43,13 @@ class Measure:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``min_words`` and ``max_repeated_percent`` decide alone; ``measures`` are judged per group."""
+    """``min_words`` and ``max_repeated_percent`` decide alone; ``measures`` are judged per group.
+
+    A source's language counts as much as ``language_rows`` of the source's own rows."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
-    min_group: int = 200
+    language_rows: int = 200
     sketch_size: int = 200
     measures: tuple[Measure, ...] = (
         Measure("symbols_per_word", 6.0, 0.15),
@@ -124,12 +127,16 @@ def _with_measures(docs: DataFrame, text: str, lang: str, source: str, rules: Qu
     return out.select("row", "lang", "source", "m", F.when(n > 0, ratios).alias("ratios"), failed.alias("base_failed"))
 
 
+def _limit(sketch: Column, measure: Measure) -> Column:
+    at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+    return at(0.5) + measure.spreads * (at(0.5) - at(0.25)) + measure.slack
+
+
 def group_thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per language and source with the upper limit of every measure.
 
-    Each partition sketches its rows, sketches of a group merge in the shuffle,
-    and sources with fewer than ``min_group`` usable rows take their language's
-    merged sketch, so a group of any size costs one small row per task.
+    Each partition sketches its rows, sketches of a group merge in the shuffle and
+    then into their language's, so a group of any size costs one small row per task.
     """
     names = [m.name for m in rules.measures]
     per_source = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
@@ -139,9 +146,9 @@ def group_thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
     both = per_source.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
     for m in rules.measures:
-        sketch = F.when(F.col("n") >= rules.min_group, F.col(m.name)).otherwise(F.col(f"lang_{m.name}"))
-        at = lambda q, s=sketch: F.kll_sketch_get_quantile_double(s, F.lit(q))
-        limits.append((at(0.5) + m.spreads * (at(0.5) - at(0.25)) + m.slack).alias(m.name))
+        own, common = (_limit(F.col(sketch), m) for sketch in (m.name, f"lang_{m.name}"))
+        share = F.lit(rules.language_rows) / (F.col("n") + rules.language_rows)
+        limits.append((own + share * F.greatest(common - own, F.lit(0.0))).alias(m.name))
     return both.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), F.struct(*limits).alias("limits"))
 
 
