@@ -137,14 +137,14 @@ class Page:
                 self.blocks.append((container, text, self._linked))
             self._text, self._linked = [], 0
 
-    def scores(self) -> dict[int, float]:
-        """By container: characters of text outside links less those in links; the innermost wins a tie."""
-        scores: dict[int, float] = {}
+    def scores(self) -> dict[int, int]:
+        """By container: characters of text outside links less those in links."""
+        scores: dict[int, int] = {}
         for container, text, linked in self.blocks:
             while container >= 0:
                 scores[container] = scores.get(container, 0) + len(text) - 3 * linked
                 container = self.parents[container]
-        return {c: s * (1 + 0.001 * self.paths[c].count("/")) for c, s in scores.items() if s > 0}
+        return {c: s for c, s in scores.items() if s > 0}
 
     def text_at(self, path: str | None) -> str:
         """The text of all containers with this path, or else of the best one."""
@@ -152,7 +152,7 @@ class Page:
         text = self._inside(chosen) if chosen else ""
         if not text:
             scores = self.scores()
-            text = self._inside({max(scores, key=scores.__getitem__)} if scores else {-1})
+            text = self._inside({max(scores, key=lambda c: (scores[c], self.paths[c].count("/")))} if scores else {-1})
         return text
 
     def _inside(self, chosen: set[int]) -> str:
@@ -163,20 +163,20 @@ class Page:
 
 
 def host_votes(pages: DataFrame) -> DataFrame:
-    """The path with the highest total score of each host; ``pages`` has ``host`` and ``html``."""
+    """The path with the highest total score of each host, the innermost of equals; ``pages`` has ``host`` and ``html``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str | None, str], float] = {}
+            votes: dict[tuple[str | None, str], int] = {}
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
                 page = Page(html.as_py())
                 for container, score in page.scores().items():
                     key = host, page.paths[container]
                     votes[key] = votes.get(key, 0) + score
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(list(votes.values()), pa.float64())], names=["host", "path", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(list(votes.values()), pa.int64())], names=["host", "path", "score"])
 
-    votes = pages.select("host", "html").mapInArrow(run, "host string, path string, score double").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    return votes.groupBy(F.col("host").alias("of_host")).agg(F.max_by("path", F.struct(F.round("score", 3), "path")).alias("path"))
+    votes = pages.select("host", "html").mapInArrow(run, "host string, path string, score long").groupBy("host", "path").agg(F.sum("score").alias("score"))
+    return votes.groupBy(F.col("host").alias("of_host")).agg(F.max_by("path", F.struct("score", F.size(F.split("path", "/")), "path")).alias("path"))
 
 
 def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
