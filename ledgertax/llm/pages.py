@@ -8,7 +8,8 @@ root, without numbers.  Each page is then read again at the winning path of its
 host; a page that lacks it uses its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-comments are left out wherever they stand.  The text is one line per block, with
+comments are left out wherever they stand.  A class or id only hints at them: an
+element that it marks stays if it holds the page's article.  The text is one line per block, with
 character references decoded and white space inside a block reduced to one space.
 
 Defined cases: a null, empty or textless page gives an empty text; pages without
@@ -48,40 +49,67 @@ LEFT_OUT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice notices pager pagination popup promo promoted promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What these mark may hold articles and much text of its own.
+COMMENT_WORDS = frozenset("comment comments disqus promo promoted related replies reply sponsored".split())
+#: Before "header", these mark the headline of an article.
+ARTICLE_WORDS = frozenset("article content entry page post story".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An open element: its container (an index, or -1) and whether its text is left out."""
+    """An open element: its container (an index, or -1) and whether its text is left out.
+
+    ``doubt`` is the place of the element whose name alone is the reason for that, or -1."""
 
     tag: str
     path: str
     container: int
     left_out: bool
     links: bool
+    doubt: int = -1
+    in_article: bool = False
 
 
 def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(source)} if "=" in source or source.strip(" /\n\t") else {}
 
 
-def _left_out(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_marked(name: str, in_article: bool) -> bool:
+    """Whether the first or last part of a class or id is on the list; those between describe a layout."""
+    parts = [part.lower() for part in NAME_PARTS.findall(name)]
+    if not parts or name.startswith(("has-", "no-", "with-")):
+        return False
+    if "header" in (parts[0], parts[-1]) and (in_article or len(parts) > 1 and (parts[-1] != "header" or parts[-2] in ARTICLE_WORDS)):
+        parts = [part for part in parts if part != "header"] or [""]
+    return parts[0] in LEFT_OUT_WORDS or parts[-1] in LEFT_OUT_WORDS
+
+
+def _left_out(tag: str, attributes: dict[str, str], in_article: bool) -> str:
+    """Why an element is left out: for "certain", by its whole "name", by a "part" of it, or not at all."""
     if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
+        return "certain"
     if not attributes or tag in ("html", "body"):
-        return False
+        return ""
     if attributes.get("role", "").lower() in LEFT_OUT_ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style", "")):
-        return True
+        return "certain"
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    if tag in ("article", "main"):  # there, words such as has-comments describe the page
-        return any(name.lower() in LEFT_OUT_WORDS for name in names)
-    return any(part.lower() in LEFT_OUT_WORDS for name in names if not name.startswith(("has-", "no-", "with-")) for part in NAME_PARTS.findall(name))
+    if any(name.lower() in LEFT_OUT_WORDS and not (in_article and name.lower() == "header") for name in names):
+        return "name"
+    # In the names of articles, words such as has-comments describe the page.
+    return "part" if tag not in ("article", "main") and any(_is_marked(name, in_article) for name in names) else ""
 
 
 class Page:
     """The blocks of a page and the containers they lie in."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, kept: frozenset[int] = frozenset()):
+        """``kept``: places of elements that stay whatever their names say."""
+        self._kept = kept
+        self._doubted: dict[int, int] = {}  # characters outside links that only a name leaves out
+        self._by_part: set[int] = set()
+        self._comments: set[int] = set()
+        self._around_articles: set[int] = set()
+        self._has_article = False
         self.paths: list[str] = []
         self.parents: list[int] = []
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
@@ -104,16 +132,26 @@ class Page:
                 if depth:
                     del stack[depth:]
             elif tag not in VOID and (tag in CONTAINERS or tag in ("a", "html") or not m[5].endswith("/")):
-                self._open(tag, m[5], stack)
+                self._open(tag, m[5], stack, m.start())
         self._add(html[at:], stack[-1])
         self._end_block(stack[-1].container)
-
-    def _open(self, tag: str, source: str, stack: list[Element]) -> None:
+        if again := self._wrongly_left_out():
+            self.__init__(html, kept | again)
+
+    def _wrongly_left_out(self) -> frozenset[int]:
+        """Elements that hold the only article, or else most of the page's text, or all of it."""
+        if self._has_article or not (self._doubted or self._around_articles):
+            return frozenset()
+        shown = sum(len(text) - linked for _, text, linked in self.blocks)
+        total = shown + sum(self._doubted.values())
+        return frozenset(self._around_articles or (p for p, n in self._doubted.items() if 2 * n > total and (p in self._by_part - self._comments or not shown)))
+
+    def _open(self, tag: str, source: str, stack: list[Element], place: int) -> None:
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and stack[-1].tag == tag:
             stack.pop()  # their end tags may be missing
         above = stack[-1]
         attributes = _attributes(source)
-        in_article = any(e.tag in ("article", "main") for e in stack) if tag in ("header", "div", "section", "td") else False
+        in_article = above.in_article or above.tag in ("article", "main")
         container, path = above.container, above.path
         if tag in BLOCKS and tag not in ("p", "li"):
             names = sorted({re.sub(r"\d+", "", name) for name in attributes.get("class", "").split()} - {""})
@@ -122,13 +160,26 @@ class Page:
             container = len(self.paths)
             self.paths.append(path)
             self.parents.append(above.container)
-        stack.append(Element(tag, path, container, above.left_out or _left_out(tag, attributes, in_article), above.links or tag == "a"))
+        why = "" if place in self._kept else _left_out(tag, attributes, in_article)
+        doubt = above.doubt if above.left_out and not why else place if why in ("name", "part") and not above.left_out else -1
+        if why == "part":
+            self._by_part.add(place)
+        if doubt == place and any(part.lower() in COMMENT_WORDS for part in NAME_PARTS.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")):
+            self._comments.add(place)
+        if tag in ("article", "main"):
+            if not (above.left_out or why):
+                self._has_article = True
+            elif doubt not in (-1, place) and (tag == "main" or doubt not in self._comments):
+                self._around_articles.add(doubt)
+        stack.append(Element(tag, path, container, above.left_out or bool(why), above.links or tag == "a", doubt, in_article))
 
     def _add(self, text: str, inside: Element) -> None:
         if text and not inside.left_out:
             self._text.append(text)
             if inside.links:
                 self._linked += len(text)
+        elif inside.doubt >= 0 and not inside.links:
+            self._doubted[inside.doubt] = self._doubted.get(inside.doubt, 0) + len(text.strip())
 
     def _end_block(self, container: int) -> None:
         if self._text:
