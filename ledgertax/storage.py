@@ -9,8 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
+from pyarrow import fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,3 +58,22 @@ def job_folder(spark: SparkSession, source: str, job: str) -> str:
     tag = re.sub(r"[^A-Za-z0-9._-]+", "_", os.path.basename(os.path.normpath(source)) or "input")
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
     return os.path.join(root, "ledgertax", f"{tag}-{digest}", job)
+
+
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI (``hdfs://``, ``s3://``, ``file:``), and the path within it."""
+    if "://" not in path:
+        # A plain path, or Hadoop's "file:/..." form of one.
+        path = posixpath.abspath(path.removeprefix("file:"))
+    return pafs.FileSystem.from_uri(path)
+
+
+@contextmanager
+def new_file(path: str) -> Iterator[NativeFile]:
+    """A file to write from within a task; it gets its name once it is complete, so a lost task leaves no half file there."""
+    filesystem, place = file_system(path)
+    filesystem.create_dir(posixpath.dirname(place), recursive=True)
+    staging = f"{place}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staging, compression=None) as out:
+        yield out
+    filesystem.move(staging, place)
