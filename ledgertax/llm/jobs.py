@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, copies, language_model, lines, near_copies, packing, pages, passages, quality
+from ..storage import shared_folder
+from . import byte_bpe, copies, language_model, lines, near_copies, packing, pages, passages, quality, warc
 from .private_data import with_surrogates
 
 
@@ -68,3 +71,12 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's lines that match an earlier line of the corpus."""
     return lines.removed_by_document(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to compressed archives, as its record there reads."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), f"{shared_folder(spark).rstrip('/')}/archives-{uuid.uuid4().hex}")
+    records = warc.read_archives(archives, with_payload=False)
+    return records.select(
+        warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_id("refers_to").alias("refers_to"), "fault"
+    )
