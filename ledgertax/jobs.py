@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .config import DEFAULT_CONFIG
-from .plans import analytics, approximate, corrections, detail, enrichment, identity, landing, learned, payables, quality, refresh, summary
+from .config import DEFAULT_CONFIG, DETAIL_HEADERS
+from .plans import analytics, approximate, close, corrections, detail, enrichment, history, identity, landing, learned, levels, payables, quality, refresh, settlements, summary, vouchers
+from .schemas import PAYABLES_DETAIL, PAYABLES_SHEET
 from .sinks.reports import replace_partitions
-from .sinks.workbooks import export_workbooks
+from .sinks.workbooks import export_one_workbook, export_workbooks
 from .sources.tables import LedgerTables, table_path
+from .sources.workbooks import read_report_sheets
 from .storage import job_folder
 
 
@@ -317,6 +319,13 @@ def detail_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.detail_incremental_refresh(_t(spark, folder), job_folder(spark, folder, "detail_incremental_refresh"))
 
 
+def detail_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of the all-filer detail with the closes at which it stood, written as a table."""
+    path = job_folder(spark, folder, "detail_history")
+    history.detail_history(_t(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- approximations, samples and identity ----------------------------------------
 
 
@@ -345,6 +354,34 @@ def cluster_withholding_totals(spark: SparkSession, folder: str) -> DataFrame:
     return identity.cluster_withholding_totals(detail.multi_filer_detail(t, DEFAULT_CONFIG), t)
 
 
+def credit_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    return settlements.credit_settlements(_t(spark, folder))
+
+
+def liability_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.liability_level_changes(_summary(spark, folder))
+
+
+def missing_counter_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return vouchers.missing_counter_postings(_t(spark, folder))
+
+
+# --- closing a month or a year -------------------------------------------------------
+
+
+def complete_monthly_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filer's monthly return with the payables company's lines, written by filer and month."""
+    return close.write_monthly_return(_t(spark, folder), job_folder(spark, folder, "complete_monthly_return"))
+
+
+def year_opening_check(spark: SparkSession, folder: str) -> DataFrame:
+    return close.year_opening_check(_t(spark, folder))
+
+
+def rounded_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    return close.rounded_certificates(_detail(spark, folder))
+
+
 # --- workbooks --------------------------------------------------------------------
 
 
@@ -356,6 +393,15 @@ def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_workbooks(refresh.detail_for(t, cfg), refresh.summary_for(t, cfg), target)
 
 
+def payables_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The payables detail as a one-sheet workbook; returns the rows that the written file holds."""
+    path = f"{job_folder(spark, folder, 'payables_workbook_export')}/payables-{DEFAULT_CONFIG.payables_period}.xlsx"
+    rows = payables.payables_withholding_detail(_t(spark, folder), DEFAULT_CONFIG, ordered=False)
+    headers = {name: DETAIL_HEADERS[name] for name in PAYABLES_DETAIL.fieldNames()}
+    sheets = export_one_workbook(rows, headers, path, ["tax_id", "party_name", "account"])
+    return read_report_sheets(sheets, PAYABLES_SHEET)
+
+
 # --- models -------------------------------------------------------------------------
 
 

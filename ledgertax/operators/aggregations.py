@@ -32,11 +32,11 @@ def sum_movements(df: DataFrame, amount: str = "movement", count: str | None = "
     return df.groupBy(*keys, *DETAIL_GROUP_KEY).agg(*aggs)
 
 
-def sum_payables(df: DataFrame) -> DataFrame:
-    """Sums per tax ID, vendor name and account; rows without a vendor name drop; an all-NULL group sums to 0."""
+def sum_payables(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per tax ID, vendor name and account (and ``keys``); rows without a vendor name drop; an all-NULL group sums to 0."""
     return (
         df.where(F.col("vendor_name").isNotNull())
-        .groupBy("tax_id", "vendor_name", "account")
+        .groupBy(*keys, "tax_id", "vendor_name", "account")
         .agg(
             F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("amount"),
             F.count(F.lit(1)).alias("sheet_rows"),

@@ -19,7 +19,7 @@ LEAF_LENGTH = 12
 CUT_NAME_LENGTH = 20
 
 
-def _withholding_postings(tables: LedgerTables, cfg: ReportConfig, *columns: str) -> DataFrame:
+def withholding_postings(tables: LedgerTables, cfg: ReportConfig, *columns: str) -> DataFrame:
     """Postings to the leaf withholding accounts, once each, with a company and an amount."""
     mv = tables.movements.select("posting_id", *columns)
     mv = mv.where(F.col("account").startswith(cfg.account_prefix) & (F.length("account") == LEAF_LENGTH))
@@ -29,7 +29,7 @@ def _withholding_postings(tables: LedgerTables, cfg: ReportConfig, *columns: str
 def double_posted_withholding(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Different postings with the same month, company, account, counterparty and amount."""
     keys = ["period", "company_id", "chart_id", "account", "party_id", "amount"]
-    mv = _withholding_postings(tables, cfg, *keys).where(F.col("party_id").isNotNull() & (F.col("amount") != 0))
+    mv = withholding_postings(tables, cfg, *keys).where(F.col("party_id").isNotNull() & (F.col("amount") != 0))
     found = mv.groupBy(*keys).agg(F.count("*").alias("postings"), F.sort_array(F.collect_list("posting_id")).alias("posting_ids")).where("postings > 1")
     excess = (F.col("amount") * (F.col("postings") - 1)).cast("decimal(38,2)")
     return found.select(*keys, "postings", excess.alias("excess"), "posting_ids")
@@ -41,7 +41,7 @@ def liability_ageing(tables: LedgerTables, last_period: int = 202512, cfg: Repor
     Postings are summed per month before the running totals, so a window holds
     one row per month, however many postings an account has.
     """
-    mv = _withholding_postings(tables, cfg, "period", "company_id", "chart_id", "account", "amount").where(F.col("period") <= last_period)
+    mv = withholding_postings(tables, cfg, "period", "company_id", "chart_id", "account", "amount").where(F.col("period") <= last_period)
     total = lambda side: F.coalesce(F.sum(F.when(side, F.abs("amount"))), F.lit(0)).cast("decimal(38,2)")
     months = mv.groupBy("company_id", "chart_id", "account", "period").agg(total(F.col("amount") < 0).alias("credited"), total(F.col("amount") > 0).alias("debited"))
     account = Window.partitionBy("company_id", "chart_id", "account")

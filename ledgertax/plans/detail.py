@@ -53,9 +53,9 @@ def scoped_movements(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -
     return distinct_postings(_in_scope(tables.movements, cfg))
 
 
-def scoped_postings(tables: LedgerTables, cfg: ReportConfig, movements: DataFrame | None = None) -> DataFrame:
-    """Postings in scope of companies reported by the filer, narrowed to the columns the detail needs."""
-    mv = _in_scope((movements if movements is not None else tables.movements).select(*POSTING_COLUMNS), cfg)
+def scoped_postings(tables: LedgerTables, cfg: ReportConfig, movements: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """Postings in scope of companies reported by the filer, narrowed to the columns the detail needs and ``also``."""
+    mv = _in_scope((movements if movements is not None else tables.movements).select(*POSTING_COLUMNS, *also), cfg)
     companies = bounded_broadcast(filer_companies(tables.companies, cfg).select("company_id"), small=tables.small("companies"))
     return distinct_postings(mv.join(companies, "company_id", "left_semi"))
 
@@ -73,14 +73,22 @@ def detail_group_sums(
     company's filer leads as an extra (functionally dependent) key.
     """
     per_key = postings_by_balance_key(scoped_postings(tables, cfg, movements))
-    balances = current_balances(_in_scope(tables.balances.select(*BALANCE_KEY, "opening", "closing", "extracted_at"), cfg))
-    rows = J.join_balances(per_key, balances)
+    rows = with_master_data(J.join_balances(per_key, current_balances(scoped_balances(tables, cfg))), tables, cfg)
+    keys = ("filer_tax_id",) if with_filer else ()
+    return sum_movements(rows, amount="movement", count="postings", keys=keys)
+
+
+def scoped_balances(tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
+    """All extractions of the balances in the detail's scope."""
+    return _in_scope(tables.balances.select(*BALANCE_KEY, "opening", "closing", "extracted_at"), cfg)
+
+
+def with_master_data(rows: DataFrame, tables: LedgerTables, cfg: ReportConfig) -> DataFrame:
+    """Adds counterparty, account description, and company with filer to rows with the balance key."""
     rows = J.join_parties(rows, tables.parties, small=tables.small("parties"))
     rows = J.join_accounts(rows, tables.accounts, small=tables.small("accounts"))
     companies = bounded_broadcast(filer_companies(tables.companies, cfg), small=tables.small("companies"))
-    rows = rows.join(companies, "company_id", "inner")
-    keys = ("filer_tax_id",) if with_filer else ()
-    return sum_movements(rows, amount="movement", count="postings", keys=keys)
+    return rows.join(companies, "company_id", "inner")
 
 
 def withholding_from_groups(

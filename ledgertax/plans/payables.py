@@ -9,7 +9,9 @@ constant company, period and chart -> figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
@@ -78,10 +80,10 @@ def sheet_rows_with_codes(rows: DataFrame) -> DataFrame:
     )
 
 
-def payables_sums_from_rows(rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sums per (tax ID, vendor name, account) of rows in the withholding subtree."""
+def payables_sums_from_rows(rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per (tax ID, vendor name, account), and ``keys``, of rows in the withholding subtree."""
     coded = flt.filter_account_prefix(sheet_rows_with_codes(rows), cfg.account_prefix)
-    return sum_payables(coded)
+    return sum_payables(coded, keys)
 
 
 def payables_sums(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -123,7 +125,8 @@ def payables_enrichment(
         .agg(F.max("description").alias("description"))
     )
     out = out.join(bounded_broadcast(best, small=accounts_small), "account", "left")
-    return out.select("tax_id", "vendor_name", "account", "amount", "party_type", "description")
+    keys = [c for c in sums.columns if c not in ("tax_id", "vendor_name", "account", "amount", "sheet_rows")]
+    return out.select(*keys, "tax_id", "vendor_name", "account", "amount", "party_type", "description")
 
 
 def payables_detail_from_sums(
@@ -137,7 +140,10 @@ def payables_detail_from_sums(
     accounts_small: bool | None = None,
     rules_small: bool | None = None,
 ) -> DataFrame:
-    """Payables detail from sums per (tax ID, vendor name, account), in the detail layout without ``concept_type``."""
+    """Payables detail from sums per (tax ID, vendor name, account), in the detail layout without ``concept_type``.
+
+    Sums that carry a ``period`` of their own keep it.
+    """
     df = payables_enrichment(sums, parties, accounts, cfg, parties_small, accounts_small).withColumnRenamed(
         "vendor_name", "party_name"
     )
@@ -148,8 +154,8 @@ def payables_detail_from_sums(
             "company_id": (cfg.payables_company_id, "bigint"),
             "company_name": (cfg.payables_company_name, "string"),
             "opening": (0, "decimal(18,2)"),
-            "period": (cfg.payables_period, "int"),
             "chart_id": (cfg.payables_chart_id, "int"),
+            **({} if "period" in df.columns else {"period": (cfg.payables_period, "int")}),
         },
     )
     df = df.withColumns(
@@ -178,9 +184,9 @@ def _proofs(tables: LedgerTables) -> dict:
     }
 
 
-def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def payables_withholding_detail(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG, ordered: bool = True) -> DataFrame:
     rows = select_sheet_rows(tables.payables, cfg)
-    return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg, **_proofs(tables))
+    return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg, ordered, **_proofs(tables))
 
 
 payables_detail = payables_withholding_detail
@@ -200,6 +206,19 @@ def payables_detail_from_workbooks(tables: LedgerTables, path: str, cfg: ReportC
     return payables_detail_from_rows(rows, tables.parties, tables.accounts, tables.rules, cfg, **_proofs(tables))
 
 
+def workbook_month(source_file: str, cfg: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """The month ``yyyymm`` that follows the marker and a space in a workbook's path, else NULL."""
+    found = F.regexp_extract(source_file, re.escape(cfg.file_marker) + r" ([0-9]{4}-(?:0[1-9]|1[0-2]))", 1)
+    return F.when(found != "", F.replace(found, F.lit("-"), F.lit("")).cast("int"))
+
+
+def payables_detail_by_month(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The payables detail of every month, each from the workbooks whose names carry that month."""
+    rows = select_sheet_rows(tables.payables, cfg).withColumn("period", workbook_month("source_file", cfg)).where("period IS NOT NULL")
+    sums = payables_sums_from_rows(rows, cfg, keys=("period",))
+    return payables_detail_from_sums(sums, tables.parties, tables.accounts, tables.rules, cfg, ordered=False, **_proofs(tables))
+
+
 def payables_rejects(tables: LedgerTables, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected sheet rows that the payables detail leaves out, with the first reason.
 

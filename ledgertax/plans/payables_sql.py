@@ -95,3 +95,14 @@ SELECT r.source_file, r.row_number,
 FROM rows r LEFT JOIN enriched e ON e.tax_id = r.tax_id AND e.vendor_name = r.vendor_name AND e.account = r.account
 WHERE reason IS NOT NULL"""
 )
+
+# The rows of the payables workbook, with their place in it.
+PAYABLES_WORKBOOK_EXPORT_SQL = f"""
+WITH d AS ({PAYABLES_WITHHOLDING_DETAIL_SQL}),
+n AS (SELECT *, row_number() OVER (ORDER BY tax_id, party_name, account) - 1 AS place FROM d)
+SELECT 'Sheet' || (place // 1048575 + 1) AS sheet_name, CAST(place % 1048575 + 2 AS INTEGER) AS row_number,
+       account AS CUENTA, tax_id AS NIT_TERCERO, party_name AS NOMBRE_TERCERO, party_type AS TIPO, description AS DESCRIPCION,
+       company_id AS CODIGO_EMPRESA, company_name AS NOMBRE_EMPRESA, CAST(opening AS DOUBLE) AS INICIAL, CAST(amount AS DOUBLE) AS VALOR,
+       CAST(closing AS DOUBLE) AS SALDO, period AS PERIODO, chart_id AS ETCT, base AS BASE, CAST(withheld AS DOUBLE) AS RETENCION, concept AS CONCEPTO
+FROM n
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
+from ..operators.filters import keep_listed
 from ..plans.detail import detail_group_sums, filer_companies, withholding_from_groups
 from ..plans.summary import multi_filer_summary
 from pyspark.sql.types import StringType, StructField, StructType
@@ -109,7 +110,7 @@ def refresh_detail(tables: LedgerTables, new_postings: DataFrame, target: str, c
         return touched
     companies = filer_companies(tables.companies, run_cfg).select("company_id", "filer_tax_id")
     scope = bounded_broadcast(touched.join(companies, "filer_tax_id").select("company_id", "period").distinct())
-    movements = tables.movements.where(F.col("period").isin(months)).join(scope, ["company_id", "period"], "left_semi")
+    movements = keep_listed(tables.movements, "period", months).join(scope, ["company_id", "period"], "left_semi")
     run_cfg = run_cfg.with_(period_from=min(months), period_to=max(months))
     detail = detail_for(tables, run_cfg, movements=movements).join(bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi")
     replace_partitions(detail.select(*DETAIL_TABLE_COLUMNS), target, DETAIL_TABLE, scope=touched)

@@ -55,6 +55,14 @@ PAYABLES = columns(
     "amount DOUBLE, account DOUBLE, cost_center STRING"
 )
 
+# Tables that single jobs need beside the seven of every extract.
+YEAR_OPENINGS = columns(
+    "period INT, company_id BIGINT, chart_id INT, account STRING, party_id BIGINT, opening DECIMAL(18,2), extracted_at TIMESTAMP"
+)
+PAYEE_REGISTER = columns("vendor_id BIGINT, tax_id STRING, vendor_name STRING")
+JOURNAL_LINES = columns("line_id BIGINT, voucher_id BIGINT, period INT, company_id BIGINT, account STRING, amount DECIMAL(18,2)")
+WORKBOOK_FILES = columns("path STRING, modified_at TIMESTAMP, content BINARY")
+
 INPUTS = {
     "movements": MOVEMENTS,
     "balances": BALANCES,
@@ -63,6 +71,10 @@ INPUTS = {
     "accounts": ACCOUNTS,
     "withholding_rules": RULES,
     "payables": PAYABLES,
+    "year_openings": YEAR_OPENINGS,
+    "payee_register": PAYEE_REGISTER,
+    "journal_lines": JOURNAL_LINES,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 # Key of a ledger balance; postings carry the same five columns.
@@ -90,6 +102,12 @@ DETAIL = columns(
     "concept STRING, concept_type STRING"
 )
 PAYABLES_DETAIL = StructType(DETAIL.fields[:15])
+# The payables sheet under its filed headers; a sheet's numbers are doubles.
+PAYABLES_SHEET = columns(
+    "CUENTA STRING, NIT_TERCERO STRING, NOMBRE_TERCERO STRING, TIPO STRING, DESCRIPCION STRING, CODIGO_EMPRESA BIGINT, "
+    "NOMBRE_EMPRESA STRING, INICIAL DOUBLE, VALOR DOUBLE, SALDO DOUBLE, PERIODO INT, ETCT INT, BASE DOUBLE, "
+    "RETENCION DOUBLE, CONCEPTO STRING"
+)
 SUMMARY = columns(
     "company_id BIGINT, company_name STRING, filer_tax_id STRING, account_group STRING, balance BIGINT"
 )

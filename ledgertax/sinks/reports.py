@@ -60,6 +60,8 @@ def replace_partitions(
     partition_by: tuple[str, ...] = REPORT_PARTITIONING,
     scope: DataFrame | None = None,
     where: Column | None = None,
+    fmt: str = "parquet",
+    **options,
 ) -> None:
     """Replaces the partitions a run computed, including those that now have no rows.
 
@@ -72,7 +74,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     df = df.checkpoint(eager=True)
-    existing_df = read_if_exists(spark, path, table_schema)
+    existing_df = read_if_exists(spark, path, table_schema, fmt, **options)
     if existing_df is not None:
         existing_df = existing_df.select(*partition_by)
     before = set()
@@ -82,12 +84,12 @@ def replace_partitions(
         if scope is not None:
             existing_df = existing_df.join(scope.select(*partition_by).distinct(), list(partition_by), "left_semi")
         before = _partition_keys(existing_df, partition_by)
-    write_partitions(df, path, partition_by)
+    write_partitions(df, path, partition_by, fmt, **options)
     emptied = before - _partition_keys(df, partition_by)
     data_schema = StructType([f for f in table_schema.fields if f.name not in partition_by])
     for key in sorted(emptied, key=str):
         target = os.path.join(path, *[partition_dir(c, v) for c, v in zip(partition_by, key)])
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
+        spark.createDataFrame([], data_schema).write.mode("overwrite").format(fmt).options(**options).save(target)
 
 
 def write_report(
@@ -101,7 +103,7 @@ def write_report(
     """Writes each named dataset under ``path/<name>``; returns the folders written.
 
     ``where`` is a condition on the partition columns that tells which partitions the
-    run computed: Parquet partitions among them that get no rows are emptied.
+    run computed: partitions among them that get no rows are emptied.
 
     With ``filed_headers`` the columns take the filed workbook headers (the
     partition columns keep their names).  CSV output carries a header line.
@@ -113,8 +115,8 @@ def write_report(
             df = df.select(*[df[c].alias(headers.get(c, c)) if c not in partition_by else df[c] for c in df.columns])
         target = os.path.join(path, name)
         extra = {"header": "true"} if fmt == "csv" else {}
-        if where is not None and fmt == "parquet":
-            replace_partitions(df, target, df.schema, partition_by, where=where)
+        if where is not None:
+            replace_partitions(df, target, df.schema, partition_by, where=where, fmt=fmt, **extra)
         else:
             write_partitions(df, target, partition_by, fmt, **extra)
         written[name] = target

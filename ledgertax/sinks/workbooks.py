@@ -4,27 +4,29 @@ one workbook per filer and period, built in parallel.
 Detail and summary are co-grouped by (filer, period, book) and each group becomes
 one workbook inside a task (``cogroup().applyInPandas``), written straight
 to ``target`` - a folder every executor can reach, given as a local path or
-a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``) - under a temporary
-name and then moved into place, so a rerun replaces whole files.  A filer-period
-with more rows than one task should hold continues in further, numbered
-workbooks, each built by a task of its own.  The returned manifest names every
-workbook of a run; numbered ones of an earlier, larger run stay in the folder.
+a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``).  Every run has a folder
+of its own there, so workbooks of an earlier, larger run never mix with its own.
+A filer-period with more rows than one task should hold continues in further,
+numbered workbooks, each built by a task of its own.
 """
 
 from __future__ import annotations
 
-import posixpath
 import uuid
+from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import chain, islice
 
 import pandas as pd
-from pyarrow import fs as pafs
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
 from ..schemas import columns
 from ..sizing import bounded_broadcast
-from ..sources.xlsx import write_workbook
+from ..sources.xlsx import MAX_ROWS, stream_workbook, write_workbook
+from ..storage import new_file
 
 #: Rows of a sheet before the next workbook begins: a quarter of what a sheet can hold, since a task builds it in memory.
 BOOK_ROWS = 1 << 18
@@ -37,21 +39,6 @@ def _rows(pdf: pd.DataFrame, headers: dict[str, str]) -> list[list]:
     return [list(headers.values()), *body]
 
 
-def _put(target: str, name: str, content: bytes) -> str:
-    """Writes ``content`` as ``target/name`` through a staging file; returns the path written."""
-    if "://" not in target:
-        # A plain path, or Hadoop's "file:/..." form of one.
-        target = posixpath.abspath(target.removeprefix("file:"))
-    filesystem, folder = pafs.FileSystem.from_uri(target)
-    path = posixpath.join(folder, name)
-    filesystem.create_dir(posixpath.dirname(path), recursive=True)
-    staging = f"{path}.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(staging) as out:
-        out.write(content)
-    filesystem.move(staging, path)
-    return path
-
-
 def _builder(target: str):
     def build(key, detail, summary):
         filer, period, book = key
@@ -59,7 +46,9 @@ def _builder(target: str):
         content = write_workbook(
             [(DETAIL_SHEET, _rows(detail, DETAIL_HEADERS)), (SUMMARY_SHEET, _rows(summary, SUMMARY_HEADERS))]
         )
-        path = _put(target, f"filer_tax_id={filer}/report-{filer}-{period}{number}.xlsx", content)
+        path = f"{target}/filer_tax_id={filer}/report-{filer}-{period}{number}.xlsx"
+        with new_file(path) as out:
+            out.write(content)
         return pd.DataFrame(
             [{"filer_tax_id": filer, "period": int(period), "book": int(book) + 1, "path": path, "detail_rows": len(detail),
               "summary_rows": len(summary), "bytes": len(content)}]
@@ -86,25 +75,50 @@ def _with_books(df: DataFrame, keys: list[str], book_rows: int) -> DataFrame:
 
 
 def export_workbooks(detail: DataFrame, summary: DataFrame, target: str, book_rows: int = BOOK_ROWS) -> DataFrame:
-    """The workbooks of every (filer_tax_id, period) present in either dataset; returns what was written."""
+    """The workbooks of every (filer_tax_id, period) present in either dataset, in a new folder under ``target``.
+
+    Returns the manifest of what was written.
+    """
+    run = f"{target.rstrip('/')}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     keys = ["filer_tax_id", "period"]
     d = detail.select(*dict.fromkeys([*keys, *DETAIL_HEADERS]))
     s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
     d, s = (_with_books(df, keys, book_rows).groupBy(*keys, "book") for df in (d, s))
-    return d.cogroup(s).applyInPandas(_builder(target), EXPORT_MANIFEST)
+    return d.cogroup(s).applyInPandas(_builder(run), EXPORT_MANIFEST)
+
 
+SHEET_NAMES = columns("path STRING, sheet_name STRING")
 
-SHEET_MANIFEST = columns("key STRING, path STRING, rows BIGINT, bytes BIGINT")
 
+def _sheets(rows: Iterator[list], headers: list[str], sheet_rows: int, names: list[str]) -> Iterator[tuple[str, Iterator[list]]]:
+    """``Sheet1``, ``Sheet2``, ... as far as the rows reach, each under the headers; ``names`` collects their names."""
+    row = next(rows, None)
+    while row is not None or not names:
+        names.append(f"Sheet{len(names) + 1}")
+        yield names[-1], chain([headers], islice(chain([] if row is None else [row], rows), sheet_rows - 1))
+        row = next(rows, None)
 
-def export_sheet(df: DataFrame, sheet: str, headers: dict[str, str], target: str, keys: tuple[str, ...] = ("period",)) -> DataFrame:
-    """One single-sheet workbook per value of ``keys`` (e.g. the payables detail per period), built in parallel."""
-    cols = list(headers)
 
-    def build(key, pdf):
-        label = "-".join(str(k) for k in key)
-        content = write_workbook([(sheet, _rows(pdf, headers))])
-        path = _put(target, f"{sheet}-{label}.xlsx", content)
-        return pd.DataFrame([{"key": label, "path": path, "rows": len(pdf), "bytes": len(content)}])
+def export_one_workbook(df: DataFrame, headers: dict[str, str], path: str, order: list[str], sheet_rows: int = MAX_ROWS) -> DataFrame:
+    """All rows in one workbook at ``path``, sorted, under ``headers``; full sheets continue in further ones.
 
-    return df.select(*dict.fromkeys([*keys, *cols])).groupBy(*keys).applyInPandas(build, SHEET_MANIFEST)
+    A workbook is one file, so one task writes it.  The rows reach it sorted from disk and
+    leave it one by one, so it needs little memory however many they are.  A rerun replaces
+    the file.  Returns the path with the name of each sheet.
+    """
+    titles = list(headers.values())
+
+    def save(rows: Iterator[list]) -> list[str]:
+        names: list[str] = []
+        with new_file(path) as out:
+            stream_workbook(out, _sheets(rows, titles, sheet_rows, names))
+        return names
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = save(list(row) for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        yield pa.RecordBatch.from_pydict({"path": [path] * len(names), "sheet_name": names})
+
+    rows = df.repartition(1).sortWithinPartitions(*order).select(*headers)
+    made = [tuple(r) for r in rows.mapInArrow(write, SHEET_NAMES).collect()]  # a row for each sheet
+    # Without rows Spark may run no task at all.
+    return df.sparkSession.createDataFrame(made or [(path, name) for name in save(iter([]))], SHEET_NAMES)

@@ -49,7 +49,7 @@ def _version(path: str) -> tuple | None:
 
 
 class LedgerTables:
-    """The seven input tables of one ledger extract."""
+    """The input tables of one ledger extract; those a job doesn't use may be absent."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -60,7 +60,7 @@ class LedgerTables:
         """Tables given as DataFrames (any source: JDBC, files, in-memory)."""
         tables = cls(spark, "")
         for name, df in frames.items():
-            tables.__dict__[name] = df
+            tables.__dict__["rules" if name == "withholding_rules" else name] = df
         return tables
 
     def _read(self, name: str) -> DataFrame:
@@ -102,3 +102,19 @@ class LedgerTables:
     @cached_property
     def payables(self) -> DataFrame:
         return self._read("payables")
+
+    @cached_property
+    def year_openings(self) -> DataFrame:
+        return self._read("year_openings")
+
+    @cached_property
+    def payee_register(self) -> DataFrame:
+        return self._read("payee_register")
+
+    @cached_property
+    def journal_lines(self) -> DataFrame:
+        return self._read("journal_lines")
+
+    @cached_property
+    def workbook_files(self) -> DataFrame:
+        return self._read("workbook_files")

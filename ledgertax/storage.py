@@ -34,14 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """The Parquet table at ``path`` read with ``schema``, or None when nothing is there yet.
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", **options) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None when nothing is there yet.
 
     Spark's own file listing decides, so the answer holds on any file system
     the cluster reads (HDFS, object stores), not only on a local disk.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

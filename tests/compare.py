@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["movements", "balances", "companies", "parties", "accounts", "withholding_rules", "payables"]
+TABLES = ["movements", "balances", "companies", "parties", "accounts", "withholding_rules", "payables", "year_openings", "payee_register", "journal_lines"]
 
 
 def duck(folder: str, sql: str):

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgertax import jobs
-from ledgertax.plans import analytics_sql, approximate_sql, corrections_sql, identity_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
+from ledgertax.plans import analytics_sql, approximate_sql, close_sql, corrections_sql, identity_sql, detail_sql, enrichment_sql, payables_sql, quality_sql, summary_sql
 
 from .compare import assert_same
 
@@ -20,6 +20,10 @@ CASES = {
     "closing_by_account_group": summary_sql.CLOSING_BY_ACCOUNT_GROUP_SQL,
     "summary_account_scope": summary_sql.SUMMARY_ACCOUNT_SCOPE_SQL,
     "payables_withholding_detail": payables_sql.PAYABLES_WITHHOLDING_DETAIL_SQL,
+    "payables_workbook_export": payables_sql.PAYABLES_WORKBOOK_EXPORT_SQL,
+    "complete_monthly_return": close_sql.COMPLETE_MONTHLY_RETURN_SQL,
+    "rounded_certificates": close_sql.ROUNDED_CERTIFICATES_SQL,
+    "year_opening_check": close_sql.YEAR_OPENING_CHECK_SQL,
     "payables_workbook_read": payables_sql.PAYABLES_WORKBOOK_READ_SQL,
     "normalize_sheet_ids": payables_sql.NORMALIZE_SHEET_IDS_SQL,
     "payables_sums": payables_sql.PAYABLES_SUMS_SQL,

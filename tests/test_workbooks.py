@@ -12,9 +12,10 @@ from ledgertax import jobs
 from ledgertax.config import DEFAULT_CONFIG, DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS
 from ledgertax.plans import refresh
 from ledgertax.plans.payables import NoWorkbookError, payables_workbook_read
-from ledgertax.sinks.workbooks import export_workbooks
+from ledgertax.schemas import columns
+from ledgertax.sinks.workbooks import export_one_workbook, export_workbooks
 from ledgertax.sources.tables import LedgerTables
-from ledgertax.sources.workbooks import read_workbooks
+from ledgertax.sources.workbooks import read_report_sheets, read_workbooks
 from ledgertax.sources.xlsx import read_sheet, sheet_names, write_workbook
 
 
@@ -134,33 +135,40 @@ def test_the_export_covers_every_period(spark, sf001):
     assert {m.period for m in made} >= {r.period for r in detail.select("period").distinct().collect()}
 
 
-def test_one_sheet_export_of_payables_detail(spark, odd):
-    from ledgertax.config import DETAIL_HEADERS
-    from ledgertax.plans.payables import payables_withholding_detail
-    from ledgertax.sinks.workbooks import export_sheet
-
-    df = payables_withholding_detail(LedgerTables(spark, odd))
-    headers = {k: v for k, v in DETAIL_HEADERS.items() if k != "concept_type"}
-    target = tempfile.mkdtemp(prefix="ledgertax-sheet-")
-    (m,) = export_sheet(df, "AP_DETAIL", headers, target).collect()
-    rows = list(read_sheet(open(m.path, "rb").read(), "AP_DETAIL"))
-    assert rows[0][1] == list(headers.values())
-    assert len(rows) - 1 == df.count() == m.rows
-
-
-def test_sheet_export_to_a_file_uri_replaces_whole_files(spark, odd):
-    from ledgertax.plans.payables import payables_withholding_detail
-    from ledgertax.sinks.workbooks import export_sheet
-
-    df = payables_withholding_detail(LedgerTables(spark, odd))
-    headers = {k: v for k, v in DETAIL_HEADERS.items() if k != "concept_type"}
-    folder = tempfile.mkdtemp(prefix="ledgertax-sheet-uri-")
-    first = export_sheet(df, "AP_DETAIL", headers, "file://" + folder).collect()
-    again = export_sheet(df, "AP_DETAIL", headers, "file://" + folder).collect()
-    assert [m.path for m in first] == [m.path for m in again]
-    assert sorted(os.listdir(folder)) == sorted(os.path.basename(m.path) for m in again)
-    rows = list(read_sheet(open(again[0].path, "rb").read(), "AP_DETAIL"))
-    assert len(rows) - 1 == df.count()
+def _one_workbook(spark, rows, path, **options):
+    headers = {"name": "CUENTA", "n": "PERIODO"}
+    df = spark.createDataFrame(rows, "n int, name string")
+    return read_report_sheets(export_one_workbook(df, headers, path, ["name", "n"], **options), columns("CUENTA STRING, PERIODO INT"))
+
+
+def test_one_workbook_continues_in_further_sheets_and_keeps_text_as_it_is(spark, tmp_path):
+    # Made-up names, with characters that XML can't hold or that look like codes.
+    odd = [" padded  name ", "", "1e5", "a\rb\x0bc", "_x0041_", "Ñandú & <co>", "tab\tline\nend", "\ufffe"]
+    rows = [(i, name) for i, name in enumerate(odd)] + [(None, "z"), (9, None)]
+    got = _one_workbook(spark, rows, str(tmp_path / "a.xlsx"), sheet_rows=4)
+    order = sorted(rows, key=lambda r: (r[1] is not None, (r[1] or "").encode()))
+    assert sorted(map(tuple, got.collect())) == [(f"Sheet{i // 3 + 1}", i % 3 + 2, name, n) for i, (n, name) in enumerate(order)]
+    assert sheet_names((tmp_path / "a.xlsx").read_bytes()) == ["Sheet1", "Sheet2", "Sheet3", "Sheet4"]
+
+
+def test_one_workbook_at_a_uri_is_replaced_whole(spark, tmp_path):
+    path = f"file://{tmp_path}/b.xlsx"
+    assert _one_workbook(spark, [(i, "x") for i in range(10)], path, sheet_rows=4).count() == 10
+    assert _one_workbook(spark, [(1, "x")], path, sheet_rows=4).count() == 1
+    assert _one_workbook(spark, [], path).count() == 0  # headers only
+    content = (tmp_path / "b.xlsx").read_bytes()
+    assert [row for _, row in read_sheet(content, "Sheet1")] == [["CUENTA", "PERIODO"]] and sheet_names(content) == ["Sheet1"]
+    assert os.listdir(tmp_path) == ["b.xlsx"]
+
+
+def test_a_smaller_rerun_has_only_its_own_workbooks(spark, tmp_path):
+    headers = list(DETAIL_HEADERS)
+    summary = spark.range(1).select(F.lit(202501).alias("period"), *(F.lit("1").alias(c) for c in SUMMARY_HEADERS))
+    for rows in (300, 100):
+        detail = spark.range(rows).select(F.lit("1").alias("filer_tax_id"), *(F.lit(202501).alias(c) if c == "period" else F.lit("1").alias(c) for c in headers))
+        made = {m.path for m in export_workbooks(detail, summary, str(tmp_path), book_rows=100).collect()}
+        run = os.path.dirname(os.path.dirname(next(iter(made))))
+        assert {os.path.join(folder, f) for folder, _, files in os.walk(run) for f in files} == made
 
 
 def test_workbook_stream_feeds_the_payables_ingest(spark, odd):

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgertax.config import DEFAULT_CONFIG
@@ -103,6 +105,20 @@ def test_consolidate_companies_keeps_rows(spark, odd):
     assert rows and all(r.company_name == target.target_name for r in rows)
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_a_report_rerun_empties_months_without_rows(spark, fmt):
+    from ledgertax.sinks.reports import read_report, write_report
+
+    target = _fresh()
+    schema = "filer_tax_id string, period int, note string"
+    # Made-up rows; the second run finds nothing for February and does not compute March.
+    runs = [[("0901", m, "old, \"quoted\"") for m in (202501, 202502, 202503)], [("0901", 202501, "new")]]
+    for rows, last in zip(runs, (202503, 202502)):
+        written = write_report({"detail": spark.createDataFrame(rows, schema)}, target, fmt, where=F.col("period") <= last)
+    back = read_report(spark, written["detail"], "note string, filer_tax_id string, period int", fmt).collect()
+    assert sorted((r.filer_tax_id, r.period, r.note[:3]) for r in back) == [("0901", 202501, "new"), ("0901", 202503, "old")]
+
+
 def test_replace_partitions_empties_recomputed_partitions(spark):
     from ledgertax.schemas import columns
     from ledgertax.sinks.reports import replace_partitions
