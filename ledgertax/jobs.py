@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_CONFIG, DETAIL_HEADERS
-from .plans import analytics, approximate, close, corrections, detail, enrichment, history, identity, landing, learned, levels, payables, quality, refresh, settlements, summary, vouchers
+from .plans import analytics, approximate, close, corrections, detail, enrichment, history, identity, inbox, landing, learned, levels, matching, payables, quality, refresh, settlements, summary, vouchers
 from .schemas import PAYABLES_DETAIL, PAYABLES_SHEET
 from .sinks.reports import replace_partitions
 from .sinks.workbooks import export_one_workbook, export_workbooks
@@ -362,6 +362,15 @@ def liability_level_changes(spark: SparkSession, folder: str) -> DataFrame:
     return levels.liability_level_changes(_summary(spark, folder))
 
 
+def vendor_party_match(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.vendor_party_match(_t(spark, folder))
+
+
+def payables_inbox_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw workbooks of the inbox landed as rows, faulty and repeated files listed beside them."""
+    return inbox.payables_inbox_load(_t(spark, folder), job_folder(spark, folder, "payables_inbox_load"))
+
+
 def missing_counter_postings(spark: SparkSession, folder: str) -> DataFrame:
     return vouchers.missing_counter_postings(_t(spark, folder))
 

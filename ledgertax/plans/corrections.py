@@ -63,7 +63,7 @@ def summary_restatements(tables: LedgerTables, grace_days: int = 10, cfg: Report
     return both.select(*keys, "filed_balance", "current_balance", change.cast("bigint").alias("change"))
 
 
-def _plain_name(name: Column) -> Column:
+def plain_name(name: Column) -> Column:
     return F.upper(F.trim(F.regexp_replace(name, r"[\s\x0B\p{Z}]+", " ")))
 
 
@@ -73,9 +73,9 @@ def payables_missing_tax_ids(tables: LedgerTables, cfg: ReportConfig = DEFAULT_C
     Names meet on their first characters, an equi-join, and are compared in full there.
     """
     registered = F.regexp_replace("tax_id", "^0+", "")
-    parties = tables.parties.where(F.col("tax_id").rlike(r"^[0-9]*[1-9][0-9]*$")).select(registered.alias("registered"), _plain_name(F.col("party_name")).alias("full_name")).distinct()
+    parties = tables.parties.where(F.col("tax_id").rlike(r"^[0-9]*[1-9][0-9]*$")).select(registered.alias("registered"), plain_name(F.col("party_name")).alias("full_name")).distinct()
     detail = payables_withholding_detail(tables, cfg).groupBy("tax_id", "party_name").agg(F.sum("withheld").cast("decimal(38,2)").alias("withheld"))
-    missing = detail.join(parties.select("registered").distinct(), F.col("tax_id") == F.col("registered"), "left_anti").withColumn("name", _plain_name(F.col("party_name")))
+    missing = detail.join(parties.select("registered").distinct(), F.col("tax_id") == F.col("registered"), "left_anti").withColumn("name", plain_name(F.col("party_name")))
 
     names = missing.select("name").where("name != ''").distinct()
     same_start = F.substring("name", 1, CUT_NAME_LENGTH) == F.substring("full_name", 1, CUT_NAME_LENGTH)

@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions import scalar as X
-from ..plans.refresh import DETAIL_TABLE, DETAIL_TABLE_COLUMNS, detail_for, read_detail_table, touched_filer_periods
+from ..plans.refresh import read_detail_table, refresh_detail
 from ..schemas import MOVEMENTS, columns
-from ..sinks.reports import replace_partitions, write_partitions
+from ..sinks.reports import write_partitions
 from ..sizing import bounded_broadcast
 from ..sources.tables import LedgerTables
 from ..storage import read_if_exists
@@ -142,20 +142,12 @@ def _refresh_detail(tables_folder: str, postings_table: str, detail_table: str,
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.select(*MOVEMENTS.fieldNames()).withColumn("batch_id", F.lit(batch_id))
-        # One partition per micro-batch: a replayed batch overwrites its own rows.
-        write_partitions(landed, postings_table, ("batch_id",))
+        # Partitions of its own for every micro-batch, so that a replayed batch overwrites its own rows.
+        write_partitions(landed, postings_table, ("batch_id", "period"))
         all_landed = spark.read.schema(LANDED).parquet(postings_table)
-        postings = all_landed.select(*MOVEMENTS.fieldNames())
-        new = all_landed.where(F.col("batch_id") == batch_id)
         tables = LedgerTables(spark, tables_folder)
-        run_cfg = cfg.for_all_filers()
-        touched = touched_filer_periods(tables, new, run_cfg).checkpoint(eager=True)
-        if touched.isEmpty():
-            return
-        detail = detail_for(tables, run_cfg, movements=postings).join(
-            bounded_broadcast(touched), ["filer_tax_id", "period"], "left_semi"
-        )
-        replace_partitions(detail.select(*DETAIL_TABLE_COLUMNS), detail_table, DETAIL_TABLE, scope=touched)
+        tables.movements = all_landed.select(*MOVEMENTS.fieldNames())
+        refresh_detail(tables, all_landed.where(F.col("batch_id") == batch_id), detail_table, cfg)
 
     return refresh
 

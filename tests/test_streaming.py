@@ -7,11 +7,12 @@ import tempfile
 from ledgertax.config import DEFAULT_CONFIG
 from ledgertax.plans import refresh
 from ledgertax.plans.quality_sql import LATE_POSTINGS_SQL
-from ledgertax.schemas import MOVEMENTS, PAYABLES
+from ledgertax.schemas import BALANCES, MOVEMENTS, PAYABLES
 from ledgertax.sources.tables import LedgerTables, table_path
+from ledgertax.streaming import close as C
 from ledgertax.streaming import ledger as L
 from ledgertax.streaming import payables as P
-from ledgertax.streaming.reference_sql import STREAMING_PERIOD_TOTALS_SQL, STREAMING_POSTING_DEDUP_SQL
+from ledgertax.streaming.reference_sql import STREAMING_CLOSE_ALERTS_SQL, STREAMING_PERIOD_TOTALS_SQL, STREAMING_POSTING_DEDUP_SQL
 
 from .compare import assert_same, rows_of, same_rows
 
@@ -95,3 +96,19 @@ def test_payables_ingest_counts_a_repeated_workbook_once(spark, odd):
     os.link(parts[0], os.path.join(landing, "wb-again.parquet"))
     result = P.streaming_payables_ingest(P.payables_row_stream(spark, landing, 3), odd, out, ckpt)
     assert_same(result, odd, PAYABLES_WITHHOLDING_DETAIL_SQL)
+
+
+def test_close_alerts_equal_the_batch_answer_also_across_a_restart(spark, odd):
+    landing, rest, out, ckpt = _restartable(spark, odd)
+    balances, all_balances = landing + "-balances", landing + "-all-balances"
+    parts = _stage(spark, spark.read.schema(BALANCES).parquet(table_path(odd, "balances")), "extracted_at", 4, all_balances)
+    os.makedirs(balances)
+    _expose(parts[:2], balances)
+    run = lambda ended: C.streaming_close_alerts(L.posting_stream(spark, landing, 1), C.balance_stream(spark, balances, 1), out, ckpt, ended=ended)
+    early = run(False).collect()
+    # The months that both streams have passed are closed, the others wait.
+    assert 0 < len({r.period for r in early}) < 24
+    _expose(rest, landing)
+    _expose(parts[2:], balances)
+    assert_same(run(True), odd, STREAMING_CLOSE_ALERTS_SQL)
+    assert_same(run(True), odd, STREAMING_CLOSE_ALERTS_SQL)  # nothing new
