@@ -16,6 +16,11 @@ pairs: a comparison gives one row per set.  What cannot be split, a large group
 near copies, is compared in blocks that different tasks take.  Equal sets count as
 one throughout.
 
+Most sets that meet are not similar, and whole sets are large.  So a parity summary
+goes first, about a thirtieth as long: each shingle flips one of its bits, hence two
+sets differ in at least as many shingles as their summaries differ in bits.  Whole
+sets follow only where that leaves a partner possible, which loses no link.
+
 Shingles are kept as 32-bit hashes, which moves the similarity of two texts of n
 shingles by about n / 2**32.
 
@@ -40,6 +45,7 @@ from ..sizing import bounded_broadcast
 from .words import BASE, U, Words, distinct, mix, windows, words_of
 
 MEMBERS = "path long, above long, doc_id long, sig binary"
+MET = pa.schema([("path", pa.int64()), ("one", pa.int32()), ("two", pa.int32()), ("own", pa.int32()), ("doc_id", pa.int64()), ("sig", pa.binary()), ("copies", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class JoinOptions:
     small: int = 64
     max_depth: int = 4
     alike: float = 0.7
-    block: int = 400
+    block: int = 1000
 
 
 def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -74,22 +80,31 @@ def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
             yield np.array([value >> U(32)] if len(own) else [], dtype=np.uint32)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for about every shingle, in bytes: whether an odd number of them falls there."""
+    bits = 1 << max(6, int(len(shingles)).bit_length())
+    return np.packbits(np.bincount(shingles & np.uint32(bits - 1), minlength=bits).astype(np.uint8) & 1)
+
+
 def shingle_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
-    """Per document: ``doc_id``, its ``shingles`` and ``sig``, a 128-bit digest of them (null: no words)."""
+    """Per document: ``doc_id``, its ``shingles``, their number and ``parity``, and ``sig``, a 128-bit digest of them (null: no words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column("text")):
-                sigs, sets = [], []
+                sigs, sets, sizes, parities = [], [], [], []
                 for s in _sets(words, width):
                     wide = s.astype(U)
                     with np.errstate(over="ignore"):
                         sigs.append(np.array([mix(wide * BASE).sum(), mix(wide + BASE).sum()], dtype=U).tobytes() if len(s) else None)
                     sets.append(s.tobytes())
+                    sizes.append(len(s))
+                    parities.append(parity(s).tobytes())
                 ids = batch.column("doc_id").slice(words.row, len(sets))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sigs, pa.binary()), pa.array(sets, pa.binary())], names=["doc_id", "sig", "shingles"])
+                columns = [ids, pa.array(sigs, pa.binary()), pa.array(sets, pa.binary()), pa.array(sizes, pa.int32()), pa.array(parities, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "sig", "shingles", "size", "parity"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, sig binary, shingles binary")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, sig binary, shingles binary, size int, parity binary")
 
 
 def draw(paths: np.ndarray, sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +158,30 @@ def linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return out
 
 
+def possible(sizes: np.ndarray, parities: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets may be so similar, judged by sizes and parity summaries, as a square matrix without its diagonal."""
+    out = np.zeros((len(sizes), len(sizes)), dtype=bool)
+    lengths = np.array([len(p) for p in parities])
+    for length in np.unique(lengths):
+        # Similar sets are of similar size, so their summaries are hardly longer than this; folded, they compare.
+        at = np.flatnonzero((lengths >= length) & (lengths <= 2 * length / threshold))
+        signs = np.array([np.unpackbits(_folded(parities[i], length)) for i in at], dtype=np.float32) * 2 - 1
+        differ = (8 * length - signs @ signs.T) / 2
+        both, ratio = np.add.outer(sizes[at], sizes[at]), np.divide.outer(sizes[at], sizes[at])
+        near = (differ <= (1 - threshold) / (1 + threshold) * both + 0.1) & (ratio >= threshold - 1e-3) & (ratio <= 1 / (threshold - 1e-3))
+        short = lengths[at] == length
+        out[np.ix_(at, at)] |= near & (short[:, None] | short)
+    np.fill_diagonal(out, False)
+    return out
+
+
+def _folded(summary: np.ndarray, length: int) -> np.ndarray:
+    """The summary that the same shingles have in ``length`` bytes."""
+    while len(summary) > length:
+        summary = summary[: len(summary) // 2] ^ summary[len(summary) // 2 :]
+    return summary
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[dict]]:
     """Rows that agree in ``keys``, from batches sorted by them."""
     rows: list[dict] = []
@@ -166,12 +205,31 @@ def compare(groups: DataFrame, sets: DataFrame, options: JoinOptions) -> DataFra
     """
     blocks = F.ceil(F.col("n") / options.block).cast("int")
     own = F.pmod(F.xxhash64("sig"), blocks).cast("int")
-    dealt = bounded_broadcast(groups).join(sets.select(F.col("doc_id").alias("id"), F.col("sig").alias("of"), "shingles"), (F.col("doc_id") == F.col("id")) & (F.col("sig") == F.col("of")))
-    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("path", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "doc_id", "sig", "copies", "shingles")
+    cell = ["path", "one", "two"]
+
+    def met(groups: DataFrame, *columns: str) -> DataFrame:
+        """The groups' members with columns of their sets, dealt and sorted by cell."""
+        of_sets = sets.select(F.col("doc_id").alias("id"), F.col("sig").alias("of"), *columns)
+        rows = bounded_broadcast(groups).join(of_sets, (F.col("doc_id") == F.col("id")) & (F.col("sig") == F.col("of")))
+        if "one" not in groups.columns:
+            rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")})
+        return rows.select(*cell, "own", "doc_id", "sig", "copies", *columns).repartition(*cell).sortWithinPartitions(*cell)
+
+    def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, cell):
+            rows = list({row["sig"]: row for row in rows}.values())
+            near = possible(np.array([row["size"] for row in rows]), [np.frombuffer(row["parity"], dtype=np.uint8) for row in rows], options.threshold)
+            if rows[0]["one"] != rows[0]["two"]:
+                side = np.array([row["own"] for row in rows])
+                near &= side[:, None] != side[None, :]
+            left = [{name: rows[i][name] for name in MET.names} for i in np.flatnonzero(near.any(axis=1))]
+            if left:
+                yield pa.RecordBatch.from_pylist(left, MET)
+
+    left = met(groups, "size", "parity").mapInArrow(rule_out, "path long, one int, two int, own int, doc_id long, sig binary, copies long").checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches, ["path", "one", "two"]):
+        for rows in _groups(batches, cell):
             rows = list({row["sig"]: row for row in rows}.values())
             if len(rows) < 2:
                 continue
@@ -190,7 +248,7 @@ def compare(groups: DataFrame, sets: DataFrame, options: JoinOptions) -> DataFra
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[root[found]]), pa.array(links[found])], names=["doc_id", "root", "links"])
 
-    return dealt.repartition("path", "one", "two").sortWithinPartitions("path", "one", "two").mapInArrow(run, "doc_id long, root long, links long")
+    return met(left, "shingles").mapInArrow(run, "doc_id long, root long, links long")
 
 
 def _alike(members: DataFrame, large: DataFrame, share: float) -> DataFrame:
