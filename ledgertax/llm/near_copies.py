@@ -7,8 +7,9 @@ sets that drew the same one meet in a bucket.  Similar sets meet often, others
 rarely.  A bucket that is still large, because many texts quote one passage, is
 split again by further shingles, unless its sets mostly stay together, as near copies
 do.  Such buckets and small ones are compared outright.  Runs are
-repeated until a pair right at the threshold has met with the target probability;
-later runs pass over buckets whose sets are already known to belong together.
+repeated until a pair right at the threshold has met with the target probability.
+One run goes ahead and finds most classes; the others pass over buckets whose sets are
+already known to belong together, so a large group is hardly ever compared again.
 
 Links give classes (connected components).  All links of a text lie in its class,
 so its links are then counted there exactly, pair by pair.  Neither step writes
@@ -56,12 +57,12 @@ class JoinOptions:
     shingle: int = 5
     threshold: float = 0.8
     recall: float = 0.999
-    first_runs: int = 2
-    more_runs: int = 5
+    first_runs: int = 1
+    more_runs: int = 6
     small: int = 64
     max_depth: int = 4
     alike: float = 0.7
-    block: int = 1000
+    block: int = 1400
 
 
 def _sets(words: Words, width: int) -> Iterator[np.ndarray]:
@@ -160,7 +161,7 @@ def linked(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 def possible(sizes: np.ndarray, parities: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which sets may be so similar, judged by sizes and parity summaries, as a square matrix without its diagonal."""
-    out = np.zeros((len(sizes), len(sizes)), dtype=bool)
+    out, sizes = np.zeros((len(sizes), len(sizes)), dtype=bool), sizes.astype(np.float32)
     lengths = np.array([len(p) for p in parities])
     for length in np.unique(lengths):
         # Similar sets are of similar size, so their summaries are hardly longer than this; folded, they compare.
