@@ -1,12 +1,8 @@
 """Counterparty identity resolution: records that denote the same
 counterparty, linked through shared tax IDs or names, grouped transitively.
 
-Connected components are computed by iterative minimum-label propagation on
-the bipartite graph of parties and link keys: each round is two
-aggregations and two equi-joins, so hot keys combine map-side and skewed
-joins are split by adaptive execution.  The labels are checkpointed every
-round, which cuts the lineage and lets a lost executor recompute one round
-only.
+Parties and the keys they share are the nodes of a graph whose connected components are
+the counterparties (see ``operators.components``).
 """
 
 from __future__ import annotations
