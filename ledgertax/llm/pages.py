@@ -12,6 +12,9 @@ comments are left out wherever they stand.  A class or id only hints at them: an
 element that it marks stays if it holds the page's article.  The text is one line per block, with
 character references decoded and white space inside a block reduced to one space.
 
+Reading a page takes time in proportion to its length, also where tags are never closed
+or nested thousands deep.
+
 Defined cases: a null, empty or textless page gives an empty text; pages without
 a usable address form one group; repeated rows give repeated results; an empty
 table gives an empty result.
@@ -20,7 +23,10 @@ table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -30,11 +36,11 @@ from pyspark.sql import functions as F
 
 from ..sizing import bounded_broadcast
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<([!?])[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
-)
+WITHOUT_TEXT = r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<([!?])[^>]*+>"
+#: Markup, or else the start of a tag that never ends; possessive, so that no part of a page is tried twice.
+MARKUP = re.compile(WITHOUT_TEXT + r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|(<)(?=[/!?]?[a-zA-Z])""", re.S | re.I)
+#: The same with quotes as plain characters.
+UNQUOTED_MARKUP = re.compile(WITHOUT_TEXT + r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|(<)(?=[/!?]?[a-zA-Z])", re.S | re.I)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 #: Elements that end one block of text and begin another.
@@ -62,7 +68,8 @@ class Element(NamedTuple):
     ``doubt`` is the place of the element whose name alone is the reason for that, or -1."""
 
     tag: str
-    path: str
+    path: int
+    depth: int
     container: int
     left_out: bool
     links: bool
@@ -70,6 +77,27 @@ class Element(NamedTuple):
     in_article: bool = False
 
 
+def _markup(html: str) -> Iterator[re.Match[str]]:
+    """Comments, scripts and the like as a whole, and tags.
+
+    From a tag on whose quotes are never closed, all tags end at the next ">"; without one, the rest is text."""
+    at = 0
+    for pattern in (MARKUP, UNQUOTED_MARKUP):
+        for m in pattern.finditer(html, at):
+            if m[6]:
+                at = m.start()
+                break
+            yield m
+        else:
+            return
+
+
+@lru_cache(1 << 16)
+def _deeper(path: int, step: str) -> int:
+    """The number of the path that leads one step on; a digest, so that deep pages need no long paths."""
+    return int.from_bytes(blake2b(f"{path} {step}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(source)} if "=" in source or source.strip(" /\n\t") else {}
 
@@ -110,14 +138,16 @@ class Page:
         self._comments: set[int] = set()
         self._around_articles: set[int] = set()
         self._has_article = False
-        self.paths: list[str] = []
+        self.paths: list[int] = []
+        self.depths: list[int] = []
         self.parents: list[int] = []
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self._text: list[str] = []
         self._linked = 0
-        stack = [Element("", "", -1, False, False)]
+        stack = [Element("", 0, 0, -1, False, False)]
+        self._open_tags: Counter[str] = Counter()
         at = 0
-        for m in MARKUP.finditer(html):
+        for m in _markup(html):
             self._add(html[at : m.start()], stack[-1])
             at = m.end()
             if m[4] is None:
@@ -128,9 +158,11 @@ class Page:
             elif tag == "br":
                 self._text.append(" ")
             if m[3]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-                if depth:
-                    del stack[depth:]
+                while self._open_tags[tag]:
+                    closed = stack.pop().tag
+                    self._open_tags[closed] -= 1
+                    if closed == tag:
+                        break
             elif tag not in VOID and (tag in CONTAINERS or tag in ("a", "html") or not m[5].endswith("/")):
                 self._open(tag, m[5], stack, m.start())
         self._add(html[at:], stack[-1])
@@ -148,17 +180,18 @@ class Page:
 
     def _open(self, tag: str, source: str, stack: list[Element], place: int) -> None:
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and stack[-1].tag == tag:
-            stack.pop()  # their end tags may be missing
+            self._open_tags[stack.pop().tag] -= 1  # their end tags may be missing
         above = stack[-1]
         attributes = _attributes(source)
         in_article = above.in_article or above.tag in ("article", "main")
-        container, path = above.container, above.path
+        container, path, depth = above.container, above.path, above.depth
         if tag in BLOCKS and tag not in ("p", "li"):
             names = sorted({re.sub(r"\d+", "", name) for name in attributes.get("class", "").split()} - {""})
-            path = "/".join(filter(None, (path, ".".join([tag, *names]))))
+            path, depth = _deeper(path, ".".join([tag, *names])), depth + 1
         if tag in CONTAINERS and not in_article:
             container = len(self.paths)
             self.paths.append(path)
+            self.depths.append(depth)
             self.parents.append(above.container)
         why = "" if place in self._kept else _left_out(tag, attributes, in_article)
         doubt = above.doubt if above.left_out and not why else place if why in ("name", "part") and not above.left_out else -1
@@ -171,7 +204,8 @@ class Page:
                 self._has_article = True
             elif doubt not in (-1, place) and (tag == "main" or doubt not in self._comments):
                 self._around_articles.add(doubt)
-        stack.append(Element(tag, path, container, above.left_out or bool(why), above.links or tag == "a", doubt, in_article))
+        self._open_tags[tag] += 1
+        stack.append(Element(tag, path, depth, container, above.left_out or bool(why), above.links or tag == "a", doubt, in_article))
 
     def _add(self, text: str, inside: Element) -> None:
         if text and not inside.left_out:
@@ -190,20 +224,20 @@ class Page:
 
     def scores(self) -> dict[int, int]:
         """By container: characters of text outside links less those in links."""
-        scores: dict[int, int] = {}
+        scores = [0] * (len(self.parents) + 1)  # the last one is the page's own, for text in no container
         for container, text, linked in self.blocks:
-            while container >= 0:
-                scores[container] = scores.get(container, 0) + len(text) - 3 * linked
-                container = self.parents[container]
-        return {c: s for c, s in scores.items() if s > 0}
+            scores[container] += len(text) - 3 * linked
+        for container in range(len(self.parents) - 1, -1, -1):
+            scores[self.parents[container]] += scores[container]
+        return {c: s for c, s in enumerate(scores[:-1]) if s > 0}
 
-    def text_at(self, path: str | None) -> str:
+    def text_at(self, path: int | None) -> str:
         """The text of all containers with this path, or else of the best one."""
         chosen = {i for i, p in enumerate(self.paths) if p == path}
         text = self._inside(chosen) if chosen else ""
         if not text:
             scores = self.scores()
-            text = self._inside({max(scores, key=lambda c: (scores[c], self.paths[c].count("/")))} if scores else {-1})
+            text = self._inside({max(scores, key=lambda c: (scores[c], self.depths[c]))} if scores else {-1})
         return text
 
     def _inside(self, chosen: set[int]) -> str:
@@ -218,16 +252,16 @@ def host_votes(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str | None, str], int] = {}
+            votes: Counter[tuple[str | None, int, int]] = Counter()
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
                 page = Page(html.as_py())
                 for container, score in page.scores().items():
-                    key = host, page.paths[container]
-                    votes[key] = votes.get(key, 0) + score
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()), pa.array(list(votes.values()), pa.int64())], names=["host", "path", "score"])
+                    votes[host, page.paths[container], page.depths[container]] += score
+            hosts, paths, depths = zip(*votes) if votes else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(depths, pa.int32()), pa.array(votes.values(), pa.int64())], names=["host", "path", "depth", "score"])
 
-    votes = pages.select("host", "html").mapInArrow(run, "host string, path string, score long").groupBy("host", "path").agg(F.sum("score").alias("score"))
-    return votes.groupBy(F.col("host").alias("of_host")).agg(F.max_by("path", F.struct("score", F.size(F.split("path", "/")), "path")).alias("path"))
+    votes = pages.select("host", "html").mapInArrow(run, "host string, path long, depth int, score long").groupBy("host", "path", "depth").agg(F.sum("score").alias("score"))
+    return votes.groupBy(F.col("host").alias("of_host")).agg(F.max_by("path", F.struct("score", "depth", "path")).alias("path"))
 
 
 def main_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
