@@ -4,18 +4,22 @@ Every detected entity gets a replacement of its own kind: an address becomes an
 address, a card number keeps its issuer digit and check digit, a name keeps its
 gender, script and capitals, a secret its length and alphabet.  Replacements come
 from a keyed hash of the entity, so the same person or number reads alike in every
-document, and nobody without the key can tell which original it stands for.
+document, and nobody without the key can tell which original it stands for.  The hash
+is of a normal form: capitals of addresses and the grouping of digits don't matter to
+it, and are put back afterwards.
 
 A name is known by what stands before it: a title, a field such as "Name:", or the
 close of a letter.  Other mentions of it in the same text, with or without a title
-and in any capitals, get the same surrogate.  Telephone numbers without a country
+and in any capitals, get the same surrogate.  A text may not tell whether a name is a
+woman's, a man's or a surname, so this is settled once for the corpus, by the number
+of texts that do tell.  A name that no cue gives away in its text stays.  Telephone numbers without a country
 code are known by their grouping, or by a word such as "Tel." where the grouping
 could be that of a plain number.
 
 Two originals must not share a surrogate, and a surrogate must not be another
 entity of the corpus.  Spark checks this over the distinct entities; the few that
-clash are hashed again until all differ, and only the documents that hold them
-are told.  Texts are never shuffled unless those documents are too many to
+clash are hashed again until all differ.  Only the documents that hold one of these,
+or a name whose sort they can't tell, are told.  Texts are never shuffled unless those documents are too many to
 broadcast.
 
 Defined cases: a null text stays null and an empty one empty; texts without
@@ -28,6 +32,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -87,6 +92,9 @@ CLOSES = tuple("regards sincerely truly faithfully grüßen grüße cordialement
 FULL = re.compile(FULL_NAME)
 NAME_PART = re.compile(rf"(?<![\w'’-]){NAME}")
 
+#: Country codes of two digits; +1 and +7 have one, all others three.
+TWO_DIGIT_COUNTRIES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+
 LATIN = ("ba be bi da de di fa fe ga la le li lo ma me mi na ne ni no ra re ri ro sa se si ta te ti va ve vi".split(), {"f": "na ra lia sa".split(), "m": "no ro lio so".split(), "n": "ne re lie se".split(), "": "ler man son ter".split()})
 CYRILLIC = ("ба бе ва ве да де за ка ла ле ли ма ме ми на не ни ра ре ри са се та те ти".split(), {"f": "на ра лия са".split(), "m": "рон дан лий сан".split(), "n": "не ре ли се".split(), "": "нин ров сев тин".split()})
 
@@ -128,8 +136,34 @@ def _card(value: str, draw: Draw) -> str:
 
 
 def identity(kind: str, value: str) -> str:
-    """What the surrogate of an entity depends on: for names, not on their capitals."""
-    return value.casefold().capitalize() if kind.startswith("name") else value
+    """The normal form of an entity, which its surrogate depends on."""
+    if kind.startswith("name"):
+        return value.casefold().capitalize()
+    if kind in ("email", "ip_6"):
+        return value.lower()
+    if kind == "iban":
+        return value.replace(" ", "")
+    if kind in ("card", "phone"):
+        return "+" * (value[0] == "+") + re.sub(r"\D", "", value)
+    return value
+
+
+def _kept_digits(number: str) -> int:
+    """How many digits of a telephone number's normal form stay: those of the country, or of the national prefix."""
+    if number[0] == "+":
+        return 1 if number[1] in "17" else 2 if number[1:3] in TWO_DIGIT_COUNTRIES else 3
+    return 2 if number[0] == "0" else 1 if len(number) == 10 and number[0] > "1" or len(number) == 11 and number[0] == "8" else 0
+
+
+def _phone(value: str, draw: Draw) -> str:
+    kept = _kept_digits(identity("phone", value))
+    places = [i for i, c in enumerate(value) if c.isdigit()]
+    begin = places[min(kept, len(places) - 1)]
+    return value[:begin] + _same_format(value[begin:], draw)
+
+
+def _with_capitals(small: str, value: str) -> str:
+    return "".join(new.upper() if old.isupper() else new for new, old in zip(small, value, strict=True))
 
 
 def _name(kind: str, value: str, draw: Draw, attempt: int) -> str:
@@ -147,7 +181,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             out = _name(kind, value, draw, attempt)
         elif kind == "email":
             local, domain = value.rsplit("@", 1)
-            out = f"{_same_format(local, draw)}{draw.below(10**6) if attempt else ''}@{_same_format(domain.rsplit('.', 1)[0], Draw(key, 'domain', domain.lower(), 0))}.{domain.rsplit('.', 1)[1]}"
+            host, end = domain.rsplit(".", 1)
+            new_host = _same_format(host.lower(), Draw(key, "domain", domain.lower(), 0))
+            out = f"{_with_capitals(_same_format(local.lower(), draw), local)}{draw.below(10**6) if attempt else ''}@{_with_capitals(new_host, host)}.{end}"
         elif kind == "ip":
             out = ".".join(str(1 + draw.below(254)) for _ in range(4))
         elif kind == "ip_6":
@@ -158,11 +194,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         elif kind in ("key", "iban"):
             fixed = re.match(r"AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-|AIza|[A-Z]{2}", value)[0]
             out = fixed + _same_format(value[len(fixed) :], draw)
-        elif kind == "phone" and value[0] == "+":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+", value)[0]
-            out = country + _same_format(value[len(country) :], draw)
-        elif kind == "phone" and (prefix := re.match(r"\(?0\d|[2-9](?=\d\d )|8(?= ?\()", value)):
-            out = prefix[0] + _same_format(value[prefix.end() :], draw)
+        elif kind == "phone":
+            out = _phone(value, draw)
         else:
             out = _same_format(value, draw)
         if out.casefold() != value.casefold():
@@ -171,7 +204,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def _cued_names(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and gender ("f", "m" or "n") of every full name that follows a cue."""
+    """Start, end and gender ("f", "m", "n" for unknown) of every full name that follows a cue; "" after a field or close."""
     at = 0
     for start in TITLE_START.finditer(text):
         if start.start() >= at and (m := TITLED.match(text, start.start())):
@@ -181,7 +214,7 @@ def _cued_names(text: str) -> Iterator[tuple[int, int, str]]:
         before = text[max(0, start.start() - 24) : start.start()].rstrip(" \t,\"'").lower()
         cue = next((c for c in (FIELDS if start[0][0] == ":" else CLOSES) if before.endswith(c) and not before[: -len(c)][-1:].isalpha()), None)
         if cue and (m := FULL.match(text, start.end())) and NAME_PART.search(m[0])[0].casefold() not in NO_NAMES:
-            yield *m.span(), "n"
+            yield *m.span(), ""
 
 
 def _names(text: str) -> list[tuple[int, int, str]]:
@@ -194,7 +227,8 @@ def _names(text: str) -> list[tuple[int, int, str]]:
                 break
             parts.append(part.span())
         for b, e in parts:
-            kind = "name_" if (b, e) == parts[-1] else f"name_{gender}"
+            # "Mr. Brown" is a surname, but "Regards, Peter" may be either.
+            kind = "name_" if (b, e) == parts[-1] and (gender or len(parts) > 1) else f"name_{gender or 'n'}"
             word = text[b:e].casefold()
             named[b, e] = word
             if kinds.get(word, "name_n") == "name_n":
@@ -238,15 +272,36 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found + out) if out else found
 
 
+def _entity_rows(found: list[tuple], *types: tuple[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*found) if found else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, types, strict=True)], names=[name for name, _ in types])
+
+
 def distinct_entities(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``kind`` and ``value`` of every distinct entity in the texts."""
+    """Every distinct entity in the texts: its ``value`` in normal form, the ``kind`` found there, and the settled one, ``as_kind``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = {(kind, identity(kind, text[b:e])) for value in batch.column(0) if (text := value.as_py()) for b, e, kind in entities(text)}
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in seen], pa.string()), pa.array([v for _, v in seen], pa.string())], names=["kind", "value"])
+            seen = Counter(entity for value in batch.column(0) if (text := value.as_py()) for entity in {(kind, identity(kind, text[b:e])) for b, e, kind in entities(text)})
+            yield _entity_rows([(*entity, n) for entity, n in seen.items()], ("kind", pa.string()), ("value", pa.string()), ("texts", pa.int64()))
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "kind string, value string").distinct()
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "kind string, value string, texts long").groupBy("kind", "value").agg(F.sum("texts").alias("texts"))
+    # A name has at most four kinds, so these groups are small.
+    sort = F.when(F.col("kind").startswith("name"), "name").otherwise(F.col("kind"))
+    told = F.struct(F.col("kind") != "name_n", "texts", "kind")
+    settled = found.groupBy(sort.alias("sort"), "value").agg(F.max_by("kind", told).alias("as_kind"), F.collect_list("kind").alias("kinds"))
+    return settled.select(F.explode("kinds").alias("kind"), "value", "as_kind")
+
+
+def _drawn(found: DataFrame, key: bytes) -> DataFrame:
+    """``kind``, ``value`` and ``attempt`` with their ``surrogate``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [surrogate(key, *entity) for entity in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], names=["kind", "value", "attempt", "surrogate"])
+
+    return found.select("kind", "value", "attempt").mapInArrow(run, "kind string, value string, attempt int, surrogate string")
 
 
 def repeated_attempts(found: DataFrame, key: bytes) -> DataFrame:
@@ -255,52 +310,58 @@ def repeated_attempts(found: DataFrame, key: bytes) -> DataFrame:
     In every round the smallest entity of those that share a surrogate keeps it,
     unless it is an entity itself; the others try again.
     """
-
-    replaced = F.udf(lambda kind, value, attempt: surrogate(key, kind, value, attempt), "string")
     found = found.checkpoint()
     real = found.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-    current = found.withColumn("attempt", F.lit(0)).withColumn("surrogate", replaced("kind", "value", "attempt")).checkpoint()
+    current = _drawn(found.withColumn("attempt", F.lit(0)), key).checkpoint()
     while True:
         owners = current.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "value")).alias("owner"), F.count("*").alias("sharing"))
         clash = owners.join(real.distinct(), "surrogate", "left").where("sharing > 1 or real")
         again = current.join(clash, "surrogate").where(F.coalesce("real", F.lit(False)) | (F.col("owner") != F.struct("attempt", "kind", "value"))).select("kind", "value", (F.col("attempt") + 1).alias("attempt")).checkpoint()
         if again.isEmpty():
             return current.where("attempt > 0").select("kind", "value", "attempt")
-        moved = again.withColumn("surrogate", replaced("kind", "value", "attempt"))
-        current = current.join(again, ["kind", "value"], "left_anti").select("kind", "value", "attempt", "surrogate").unionByName(moved).checkpoint()
+        current = current.join(again, ["kind", "value"], "left_anti").select("kind", "value", "attempt", "surrogate").unionByName(_drawn(again, key)).checkpoint()
+
+
+def corrections(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
+    """The entities that a text alone would give another surrogate: ``kind`` and ``value`` as found there, ``as_kind`` and ``attempt`` to use."""
+    found = distinct_entities(docs, text).checkpoint()
+    repeated = repeated_attempts(found.select(F.col("as_kind").alias("kind"), "value").distinct(), key).withColumnRenamed("kind", "as_kind")
+    out = found.join(repeated, ["as_kind", "value"], "left").select("kind", "value", "as_kind", F.coalesce("attempt", F.lit(0)).alias("attempt"))
+    return out.where("attempt > 0 or kind != as_kind")
 
 
-def _attempts_by_text(docs: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
-    """For every text (by digest) that holds an entity in ``repeated``: those entities and their attempts."""
+def _corrections_by_text(docs: DataFrame, text: str, corrected: DataFrame) -> DataFrame:
+    """For every text (by digest) that holds an entity in ``corrected``: those entities and what to use."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {(digest, kind, identity(kind, text[b:e])) for digest, value in zip(batch.column(0).to_pylist(), batch.column(1)) if (text := value.as_py()) for b, e, kind in entities(text)}
-            yield pa.RecordBatch.from_pylist([{"digest": d, "kind": k, "value": v} for d, k, v in rows], schema=pa.schema([("digest", pa.string()), ("kind", pa.string()), ("value", pa.string())]))
+            yield _entity_rows(list(rows), ("digest", pa.string()), ("kind", pa.string()), ("value", pa.string()))
 
     held = docs.select(F.sha2(F.col(text), 256).alias("digest"), F.col(text).alias("text")).mapInArrow(run, "digest string, kind string, value string").distinct()
-    return held.join(repeated, ["kind", "value"]).groupBy("digest").agg(F.collect_list(F.struct("kind", "value", "attempt")).alias("attempts"))
+    return held.join(corrected, ["kind", "value"]).groupBy("digest").agg(F.collect_list(F.struct("kind", "value", "as_kind", "attempt")).alias("corrections"))
 
 
 def with_surrogates(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """``row`` (the document's own columns), its text with surrogates, and how many entities were replaced by kind."""
-    repeated = repeated_attempts(distinct_entities(docs, text), key)
+    corrected = corrections(docs, key, text).checkpoint()
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)).alias("row"), F.col(text).alias("text"))
-    if repeated.isEmpty():
-        rows = rows.withColumn("attempts", F.lit(None).cast("array<struct<kind: string, value: string, attempt: int>>"))
+    if corrected.isEmpty():
+        rows = rows.withColumn("corrections", F.lit(None).cast("array<struct<kind: string, value: string, as_kind: string, attempt: int>>"))
     else:
-        known = bounded_broadcast(_attempts_by_text(docs, text, repeated).checkpoint())
-        rows = rows.join(known, F.sha2(F.col("text"), 256) == F.col("digest"), "left").select("row", "text", "attempts")
+        known = bounded_broadcast(_corrections_by_text(docs, text, corrected).checkpoint())
+        rows = rows.join(known, F.sha2(F.col("text"), 256) == F.col("digest"), "left").select("row", "text", "corrections")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for value, attempts in zip(batch.column("text"), batch.column("attempts").to_pylist()):
+            for value, told in zip(batch.column("text"), batch.column("corrections").to_pylist()):
                 body = value.as_py()
-                other = {(a["kind"], a["value"]): a["attempt"] for a in attempts or ()}
+                other = {(c["kind"], c["value"]): (c["as_kind"], c["attempt"]) for c in told or ()}
                 parts, at, kinds = [], 0, {}
                 for b, e, kind in entities(body or ""):
-                    parts += [body[at:b], surrogate(key, kind, body[b:e], other.get((kind, identity(kind, body[b:e])), 0))]
+                    as_kind, attempt = other.get((kind, identity(kind, body[b:e])), (kind, 0))
+                    parts += [body[at:b], surrogate(key, as_kind, body[b:e], attempt)]
                     at, label = e, kind.partition("_")[0]
                     kinds[label] = kinds.get(label, 0) + 1
                 texts.append("".join([*parts, body[at:]]) if parts else body)
