@@ -75,6 +75,7 @@ def audit_sample_postings(tables: LedgerTables, fraction: float = 0.01, seed: in
     To keep large strata out of a single task, ``u`` is cut into buckets of
     about ``bucket_rows`` postings: whole buckets below the cut are taken
     as they are, and only the one bucket the cut falls in is ranked.
+    The distinct postings are checkpointed, since sizes, buckets and sample all read them.
     """
     cols = ["posting_id", "company_id", "period", "account", "party_id", "amount"]
     mv = distinct_postings(tables.movements.select(*cols)).withColumns(
@@ -84,7 +85,7 @@ def audit_sample_postings(tables: LedgerTables, fraction: float = 0.01, seed: in
             "_cid": F.coalesce(F.col("company_id"), F.lit(0)),
             "_cnull": F.col("company_id").isNull(),
         }
-    )
+    ).checkpoint()
     strata = ["_cid", "_cnull", "period"]
     sizes = mv.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_postings"))
     sizes = sizes.withColumns(

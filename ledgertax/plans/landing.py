@@ -71,14 +71,11 @@ def merge_balances(spark: SparkSession, extraction: DataFrame, table: str) -> No
     write_partitions(merged, table, ("period",))
 
 
-def balances_current_upsert(spark: SparkSession, balances_path: str, table: str, batch_column: str = "extracted_at") -> DataFrame:
-    """Applies the balance extractions to the current balance table, one extraction year at a time.
+def balances_current_upsert(spark: SparkSession, balances_path: str, table: str) -> DataFrame:
+    """Applies all balance extractions to the current balance table in one merge.
 
     Returns the current table: one row per balance key with the opening,
     closing and extraction time of its latest extraction.
     """
-    raw = spark.read.schema(BALANCES).parquet(balances_path)
-    years = [r[0] for r in raw.select(F.year(batch_column).alias("y")).distinct().orderBy("y").collect()]
-    for year in years:
-        merge_balances(spark, raw.where(F.year(batch_column) == year), table)
+    merge_balances(spark, spark.read.schema(BALANCES).parquet(balances_path), table)
     return spark.read.schema(BALANCES).parquet(table).select(*BALANCE_KEY, "opening", "closing", "extracted_at")

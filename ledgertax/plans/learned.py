@@ -53,10 +53,11 @@ def party_features(parties: DataFrame) -> DataFrame:
 def party_type_classifier(tables: LedgerTables, seed: int = 17) -> DataFrame:
     """Learns J / N / F from the tax ID's shape and the name's legal form; predicts every party.
 
-    Labels are the exact codes J, N and F; a fifth of them, picked by a
-    seeded hash of party_id, is held out of training.
+    Labels are the exact codes J, N and F; half of them, picked by a seeded
+    hash of party_id, is held out of training, so that the accuracy measured
+    on them is steady on small extracts too.
     """
-    rows = party_features(tables.parties).withColumn("_held_out", holdout_flag("party_id", seed))
+    rows = party_features(tables.parties).withColumn("_held_out", holdout_flag("party_id", seed, share=2))
     labelled = rows.where(F.col("party_type").isin(LABELS))
     training = labelled.where(~F.col("_held_out"))
     stages = [

@@ -19,7 +19,7 @@ def _held_out(spark, folder):
     assert not any(r.in_training for r in rows if r.party_type not in ("J", "N", "F"))
     labelled = [r for r in rows if r.party_type in ("J", "N", "F")]
     held = [r for r in labelled if not r.in_training]
-    assert len(held) >= 0.15 * len(labelled)
+    assert len(held) >= 0.4 * len(labelled)
     return held
 
 
@@ -35,8 +35,9 @@ def test_party_type_classifier_held_out_quality(spark):
 
 
 def test_party_type_classifier_small_extract(spark, sf001):
-    """Legal entities and individuals are told apart on a small extract too (F carries no signal of its own)."""
+    """The accuracy holds on a small extract too, although F carries no signal of its own."""
     held = _held_out(spark, sf001)
+    assert _accuracy(held) >= 0.85
     assert _accuracy(held, ("J", "N")) >= 0.95
     assert _accuracy(held, ("N",)) >= 0.95
 
