@@ -2,12 +2,16 @@
 
 Every document is measured (symbols per word, word length, repeated lines and
 passages).  A document far too short or repetitive fails outright.  The other
-measures have no fixed cutoff: mergeable KLL quantile sketches describe each
+measures have no fixed cutoff: mergeable quantile sketches describe each
 measure per language and source, and a document fails when it lies far outside
 what is usual for its group.  One rule holds for sources of every size: the limit
 is the source's own, raised towards its language's where that is higher, the more
 so the fewer rows the source has.  So clean but unusual texts stay, however few.
 
+A sketch counts the values by their logarithm, in steps so narrow that a quantile is
+right to within a thousandth of itself.  Such counts add up to the same in any order,
+so a rerun, or a task repeated after an executor is lost, never changes a verdict.
+
 Only DataFrame functions are used.  Texts are never shuffled: the measures are
 taken where the text is read, and the thresholds, one row per language and
 source, are joined to them.
@@ -19,9 +23,10 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sizing import bounded_broadcast
@@ -45,12 +50,13 @@ class Measure:
 class QualityRules:
     """``min_words`` and ``max_repeated_percent`` decide alone; ``measures`` are judged per group.
 
-    A source's language counts as much as ``language_rows`` of the source's own rows."""
+    A source's language counts as much as ``language_rows`` of the source's own rows.
+    Quantiles are right to within ``accuracy`` of their value."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
     language_rows: int = 200
-    sketch_size: int = 200
+    accuracy: float = 0.001
     measures: tuple[Measure, ...] = (
         Measure("symbols_per_word", 6.0, 0.15),
         Measure("chars_per_word", 8.0, 4.0),
@@ -127,26 +133,42 @@ def _with_measures(docs: DataFrame, text: str, lang: str, source: str, rules: Qu
     return out.select("row", "lang", "source", "m", F.when(n > 0, ratios).alias("ratios"), failed.alias("base_failed"))
 
 
-def _limit(sketch: Column, measure: Measure) -> Column:
-    at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-    return at(0.5) + measure.spreads * (at(0.5) - at(0.25)) + measure.slack
+def _sketched(value: Column, accuracy: float) -> Column:
+    """The middle of the value's step on a logarithmic scale; zero stays zero."""
+    base = (1 + accuracy) / (1 - accuracy)
+    return F.when(value > 0, F.pow(F.lit(base), F.ceil(F.log(value) / math.log(base))) * (2 / (base + 1))).otherwise(0.0)
+
+
+def _quantiles(sketches: DataFrame, groups: tuple[str, ...], names: list[str]) -> DataFrame:
+    """Per group its rows ``n``, and the lower quartile and the median of every measure."""
+    group = Window.partitionBy(*groups, "measure")  # as many rows as a sketch has steps
+    ranked = sketches.select("*", F.sum("n").over(group.orderBy("value")).alias("upto"), F.sum("n").over(group).alias("total"))
+    at = lambda name, q: F.min(F.when((F.col("measure") == name) & (F.col("upto") >= q * F.col("total")), F.col("value")))
+    return ranked.groupBy(*groups).agg(F.max("total").alias("n"), *(F.struct(at(k, 0.25).alias("quartile"), at(k, 0.5).alias("median")).alias(k) for k in names))
+
+
+def _limit(quantiles: Column, measure: Measure) -> Column:
+    median = quantiles["median"]
+    return median + measure.spreads * (median - quantiles["quartile"]) + measure.slack
 
 
 def group_thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per language and source with the upper limit of every measure.
 
     Each partition sketches its rows, sketches of a group merge in the shuffle and
-    then into their language's, so a group of any size costs one small row per task.
+    then into their language's, so a group of any size costs a few small rows per task.
     """
     names = [m.name for m in rules.measures]
-    per_source = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col("ratios")[k], F.lit(rules.sketch_size)).alias(k) for k in names)
-    )
-    per_lang = per_source.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(F.col(k)).alias(f"lang_{k}") for k in names))
+    values = F.array(*(F.struct(F.lit(k).alias("measure"), _sketched(F.col("ratios")[k], rules.accuracy).alias("value")) for k in names))
+    usable = measured.where(~F.col("base_failed")).select("lang", "source", F.explode(values).alias("of"))
+    sketches = usable.groupBy("lang", "source", "of.measure", "of.value").agg(F.count("*").alias("n")).checkpoint()
+    per_source = _quantiles(sketches, ("lang", "source"), names)
+    per_lang = _quantiles(sketches.groupBy("lang", "measure", "value").agg(F.sum("n").alias("n")), ("lang",), names)
+    per_lang = per_lang.select(F.col("lang").alias("of_lang"), *(F.col(k).alias(f"lang_{k}") for k in names))
     both = per_source.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
     limits = []
     for m in rules.measures:
-        own, common = (_limit(F.col(sketch), m) for sketch in (m.name, f"lang_{m.name}"))
+        own, common = (_limit(F.col(quantiles), m) for quantiles in (m.name, f"lang_{m.name}"))
         share = F.lit(rules.language_rows) / (F.col("n") + rules.language_rows)
         limits.append((own + share * F.greatest(common - own, F.lit(0.0))).alias(m.name))
     return both.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), F.struct(*limits).alias("limits"))
