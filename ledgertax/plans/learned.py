@@ -166,8 +166,14 @@ def withholding_forecast(summary: DataFrame) -> DataFrame:
     )
 
 
-def _robust_z(value: str, center: str, spread: str) -> F.Column:
-    return F.when(F.col(spread) > 0, (F.col(value) - F.col(center)) / (1.4826 * F.col(spread))).otherwise(F.lit(0.0))
+def _robust_z(name: str) -> F.Column:
+    """Distance from the median in standard deviations, as the median absolute deviation estimates them.
+
+    That is zero where over half of the values are equal; the mean absolute deviation then takes its place.
+    """
+    away = F.abs(F.col(name) - F.col(f"{name}_med"))
+    median, mean = F.col(f"{name}_mad"), F.col(f"{name}_mean_ad")
+    return F.when(median > 0, away / (1.4826 * median)).when(mean > 0, away / (1.2533 * mean)).otherwise(F.lit(0.0))
 
 
 def posting_anomaly_scores(tables: LedgerTables, accuracy: int = 1000) -> DataFrame:
@@ -192,20 +198,19 @@ def posting_anomaly_scores(tables: LedgerTables, accuracy: int = 1000) -> DataFr
         F.count(F.lit(1)).alias("_group_postings"),
     )
     mv = join_null_safe(mv, centers, key)
+    away = {name: F.abs(F.col(name) - F.col(f"{name}_med")) for name in ("_amount", "_lag")}
     spreads = mv.groupBy(*key).agg(
-        F.percentile_approx(F.abs(F.col("_amount") - F.col("_amount_med")), 0.5, accuracy).alias("_amount_mad"),
-        F.percentile_approx(F.abs(F.col("_lag") - F.col("_lag_med")), 0.5, accuracy).alias("_lag_mad"),
+        *(F.percentile_approx(distance, 0.5, accuracy).alias(f"{name}_mad") for name, distance in away.items()),
+        *(F.avg(distance).alias(f"{name}_mean_ad") for name, distance in away.items()),
     )
     party_counts = mv.groupBy(*key, "party_id").agg(F.count(F.lit(1)).alias("_party_postings"))
     scored = join_null_safe(join_null_safe(mv, spreads, key), party_counts, [*key, "party_id"])
-    amount_z = F.abs(_robust_z("_amount", "_amount_med", "_amount_mad"))
-    timing_z = F.abs(_robust_z("_lag", "_lag_med", "_lag_mad"))
     rarity = 1 - F.col("_party_postings") / F.col("_group_postings")
     out = scored.select(
         "posting_id", "company_id", "account", "party_id", "amount",
-        F.coalesce(amount_z, F.lit(0.0)).alias("amount_z"),
+        F.coalesce(_robust_z("_amount"), F.lit(0.0)).alias("amount_z"),
         F.coalesce(rarity, F.lit(0.0)).cast("double").alias("party_rarity"),
-        F.coalesce(timing_z, F.lit(0.0)).alias("timing_z"),
+        F.coalesce(_robust_z("_lag"), F.lit(0.0)).alias("timing_z"),
     )
     return out.withColumn(
         "score", F.sqrt(F.col("amount_z") ** 2 + F.col("timing_z") ** 2) * (1 + F.col("party_rarity"))

@@ -1,12 +1,15 @@
 """Models: held-out accuracy of the type classifier, the rule matcher's guarantees, forecast and scores."""
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from ledgertax import jobs
 from ledgertax.functions.text import fold_text, fold_text_python
 from ledgertax.plans import learned
+from ledgertax.schemas import MOVEMENTS
 from ledgertax.sources.tables import LedgerTables
 
 
@@ -137,10 +140,19 @@ def test_anomaly_amount_z_matches_median_and_mad(spark, odd):
         if len(vals) < 3:
             continue
         med = lower_median(vals)
-        mad = lower_median(np.abs(vals - med))
+        mad, mean = lower_median(np.abs(vals - med)), np.abs(vals - med).mean()
         for _, row in g.dropna(subset=["amount"]).iterrows():
             got = scores.loc[scores.posting_id == row.posting_id, "amount_z"].item()
-            want = abs(row.amount - med) / (1.4826 * mad) if mad > 0 else 0.0
+            want = abs(row.amount - med) / (1.4826 * mad if mad > 0 else 1.2533 * mean) if mean > 0 else 0.0
             assert abs(got - want) <= 1e-9 * max(1.0, want), (company, account)
             checked += 1
     assert checked > 0
+
+
+def test_an_outlier_among_equal_amounts_has_a_score(spark):
+    # Made-up postings: nine alike and one that is not.
+    day = dt.datetime(2025, 1, 15)
+    rows = [(i, 202501, 101, 14, "251905050007", 1, D(-100 if i else -9000), day, day, None, None) for i in range(10)]
+    tables = LedgerTables.from_frames(spark, movements=spark.createDataFrame(rows, MOVEMENTS))
+    got = {r.posting_id: r for r in learned.posting_anomaly_scores(tables).collect()}
+    assert got[0].score > 3 and all(got[i].score == 0 for i in range(1, 10))
