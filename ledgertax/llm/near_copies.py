@@ -25,6 +25,8 @@ sets follow only where that leaves a partner possible, which loses no link.
 Shingles are kept as 32-bit hashes, which moves the similarity of two texts of n
 shingles by about n / 2**32.
 
+Identifiers are whole numbers, or texts that hold one.
+
 Defined cases: a text of fewer than five words is one shingle; null and empty
 texts have none and stay alone; rows that share an identifier share a class; an
 empty table gives an empty result.

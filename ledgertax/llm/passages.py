@@ -12,6 +12,8 @@ whatever their hashes.  Only minimisers that two documents have in common are se
 a first pass counts them.  A minimiser of very many documents would fill one task;
 its windows go on singly, by digest, and are counted with partial sums instead.
 
+Identifiers are whole numbers, or texts that hold one.
+
 Defined cases: a null or blank text has no words; a text shorter than a window
 loses nothing; rows without an identifier are left whole; rows that share an
 identifier never remove each other's words; an empty table gives an empty result.
