@@ -23,9 +23,17 @@ def _close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Texts that close have a common form, reached by leaving out up to two characters of
     each.  Meeting on such forms is an equi-join, and only texts that meet are compared.
+
+    A text has dozens of forms, which Spark's size estimates don't foresee.  So the texts are
+    spread over all tasks before they grow, and their forms are shuffled, never broadcast.
     """
-    forms = lambda df, text: df.select(text).distinct().select(text, F.explode(F.transform(_without_one(_without_one(F.array(text))), lambda form: F.xxhash64(form))).alias("form"))
-    pairs = forms(left, "a").join(forms(right, "b"), "form").select("a", "b").distinct()
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def forms(df: DataFrame, text: str) -> DataFrame:
+        hashes = F.transform(_without_one(_without_one(F.array(text))), lambda form: F.xxhash64(form))
+        return df.select(text).distinct().repartition(tasks, F.xxhash64(text)).select(text, F.explode(hashes).alias("form"))
+
+    pairs = forms(left, "a").hint("merge").join(forms(right, "b"), "form").select("a", "b").distinct()
     return pairs.withColumn("distance", F.levenshtein("a", "b")).where(F.col("distance") <= MOST_EDITS)
 
 

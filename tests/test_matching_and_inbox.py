@@ -62,6 +62,17 @@ def test_short_and_changed_texts_match_within_two_edits(spark):
     assert sorted(rows_of(vendor_party_match(tables))) == sorted(compared_one_by_one(vendors, parties))
 
 
+def test_the_many_forms_of_texts_are_never_broadcast(spark):
+    tables = LedgerTables.from_frames(
+        spark, payee_register=spark.createDataFrame([(1, "900123456", "ana")], "vendor_id long, tax_id string, vendor_name string").limit(1),
+        parties=spark.createDataFrame([(1, "900123457", "ana")], "party_id long, tax_id string, party_name string").limit(1),
+    )
+    matched = vendor_party_match(tables)
+    joins = [line for line in matched._jdf.queryExecution().executedPlan().toString().splitlines() if "[form#" in line and "Join" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    assert rows_of(matched) == [(1, 1, 1, 0, 1)]
+
+
 TITLES = ["VALOR_DIST", "OTRO", "NIT", "CUENTA", "VENDOR_NAME"]
 
 
