@@ -3,9 +3,11 @@
 Each workbook's selected sheet rows are reduced to partial sums per
 (tax ID, vendor, account) and written into a table partitioned by
 ``source_file``: a workbook offered twice overwrites its own partition, so
-it counts once, and a restart replays at most the uncommitted batch.  The
-payables detail is then rebuilt from the partial sums, which are far fewer
-than the sheet rows.
+it counts once, and a restart replays at most the uncommitted batch.  Once a
+run has taken in all workbooks that have landed, it rebuilds the payables
+detail from the partial sums, which are far fewer than the sheet rows.  Every
+run does so, also one that finds nothing new, so a run that stopped before it
+is made good by the next.
 """
 
 from __future__ import annotations
@@ -51,30 +53,32 @@ def partial_sums(rows: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFra
     )
 
 
-def _ingest(tables_folder: str, partials_table: str, detail_table: str, cfg: ReportConfig):
+def _ingest(partials_table: str, cfg: ReportConfig):
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The batch is read once: its partial sums are the only thing written from it.
         write_partitions(partial_sums(batch, cfg).select(*PARTIAL_COLUMNS), partials_table, ("source_file",))
-        partials = read_if_exists(spark, partials_table, PARTIALS)
-        if partials is None:
-            return
-        tables = LedgerTables(spark, tables_folder)
-        sums = (
-            partials
-            .groupBy("tax_id", "vendor_name", "account")
-            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
-        )
-        detail = payables_detail_from_sums(
-            sums, tables.parties, tables.accounts, tables.rules, cfg, ordered=False,
-            parties_small=tables.small("parties"), accounts_small=tables.small("accounts"),
-            rules_small=tables.small("withholding_rules"),
-        )
-        detail.checkpoint(eager=True).write.mode("overwrite").parquet(detail_table)
 
     return ingest
 
 
+def _rebuild_detail(tables: LedgerTables, partials_table: str, detail_table: str, cfg: ReportConfig) -> None:
+    """Replaces the payables detail by that of all partial sums."""
+    partials = read_if_exists(tables.spark, partials_table, PARTIALS)
+    if partials is None:
+        partials = tables.spark.createDataFrame([], PARTIALS)
+    sums = (
+        partials
+        .groupBy("tax_id", "vendor_name", "account")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    )
+    detail = payables_detail_from_sums(
+        sums, tables.parties, tables.accounts, tables.rules, cfg, ordered=False,
+        parties_small=tables.small("parties"), accounts_small=tables.small("accounts"),
+        rules_small=tables.small("withholding_rules"),
+    )
+    detail.checkpoint(eager=True).write.mode("overwrite").parquet(detail_table)
+
+
 def streaming_payables_ingest(
     stream: DataFrame, tables_folder: str, target: str, checkpoint: str, cfg: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -82,8 +86,8 @@ def streaming_payables_ingest(
     spark = stream.sparkSession
     partials = os.path.join(target, "partial_sums")
     detail_table = os.path.join(target, "detail")
-    writer = stream.writeStream.foreachBatch(_ingest(tables_folder, partials, detail_table, cfg))
-    run_to_end(_start(writer, checkpoint))
+    run_to_end(_start(stream.writeStream.foreachBatch(_ingest(partials, cfg)), checkpoint))
+    _rebuild_detail(LedgerTables(spark, tables_folder), partials, detail_table, cfg)
     return spark.read.schema(PAYABLES_DETAIL).parquet(detail_table).orderBy("tax_id", "party_name", "account")
 
 

@@ -7,7 +7,7 @@ import tempfile
 from ledgertax.config import DEFAULT_CONFIG
 from ledgertax.plans import refresh
 from ledgertax.plans.quality_sql import LATE_POSTINGS_SQL
-from ledgertax.schemas import BALANCES, MOVEMENTS, PAYABLES
+from ledgertax.schemas import BALANCES, MOVEMENTS, PAYABLES, PAYABLES_DETAIL
 from ledgertax.sources.tables import LedgerTables, table_path
 from ledgertax.streaming import close as C
 from ledgertax.streaming import ledger as L
@@ -98,6 +98,20 @@ def test_payables_ingest_counts_a_repeated_workbook_once(spark, odd):
     assert_same(result, odd, PAYABLES_WITHHOLDING_DETAIL_SQL)
 
 
+def test_payables_detail_is_rebuilt_once_a_run_also_without_new_workbooks(spark, odd, monkeypatch):
+    landing, _, out, ckpt = _dirs()
+    rows = spark.read.schema(PAYABLES).parquet(table_path(odd, "payables"))
+    rows.repartition(5).write.parquet(landing)
+    rebuilt, build = [], P.payables_detail_from_sums
+    monkeypatch.setattr(P, "payables_detail_from_sums", lambda *args, **options: rebuilt.append(1) or build(*args, **options))
+    run = lambda: P.streaming_payables_ingest(P.payables_row_stream(spark, landing, 1), odd, out, ckpt).collect()
+    first = run()
+    assert len(rebuilt) == 1
+    # As if the first run had stopped before it wrote the detail.
+    spark.createDataFrame([], PAYABLES_DETAIL).write.mode("overwrite").parquet(os.path.join(out, "detail"))
+    assert run() == first and first
+
+
 def test_close_alerts_equal_the_batch_answer_also_across_a_restart(spark, odd):
     landing, rest, out, ckpt = _restartable(spark, odd)
     balances, all_balances = landing + "-balances", landing + "-all-balances"
