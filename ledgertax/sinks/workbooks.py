@@ -1,12 +1,12 @@
 """The filed workbook: detail and summary sheets under their filed headers,
 one workbook per filer and period, built in parallel.
 
-Detail and summary are co-grouped by (filer, period, book) and each group becomes
-one workbook inside a task (``cogroup().applyInPandas``), written straight
-to ``target`` - a folder every executor can reach, given as a local path or
-a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``).  Every run has a folder
+Detail and summary rows are brought together by (filer, period, book) and sorted, so that
+a task writes one workbook after the other, row by row, and needs little memory
+however large they are.  Workbooks go straight to ``target`` - a folder every executor
+can reach, given as a local path or a URI that ``pyarrow.fs`` opens (``hdfs://``, ``s3://``).  Every run has a folder
 of its own there, so workbooks of an earlier, larger run never mix with its own.
-A filer-period with more rows than one task should hold continues in further,
+A filer-period with more rows than one task should write continues in further,
 numbered workbooks, each built by a task of its own.
 """
 
@@ -15,44 +15,60 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..config import DETAIL_HEADERS, DETAIL_SHEET, SUMMARY_HEADERS, SUMMARY_SHEET
 from ..schemas import columns
 from ..sizing import bounded_broadcast
-from ..sources.xlsx import MAX_ROWS, stream_workbook, write_workbook
+from ..sources.xlsx import MAX_ROWS, stream_workbook
 from ..storage import new_file
 
-#: Rows of a sheet before the next workbook begins: a quarter of what a sheet can hold, since a task builds it in memory.
+#: Rows of a sheet before the next workbook begins: a quarter of what a sheet can hold, so that several tasks share a large report.
 BOOK_ROWS = 1 << 18
 
 EXPORT_MANIFEST = columns("filer_tax_id STRING, period INT, book INT, path STRING, detail_rows BIGINT, summary_rows BIGINT, bytes BIGINT")
+MANIFEST_ARROW = to_arrow_schema(EXPORT_MANIFEST)
 
 
-def _rows(pdf: pd.DataFrame, headers: dict[str, str]) -> list[list]:
-    body = pdf[list(headers)].astype(object).where(pdf[list(headers)].notna(), None).values.tolist()
-    return [list(headers.values()), *body]
+SHEETS = ((DETAIL_SHEET, DETAIL_HEADERS), (SUMMARY_SHEET, SUMMARY_HEADERS))
+
+
+def _both_sheets(rows: Iterator[tuple[int, dict]], counts: list[int]) -> Iterator[tuple[str, Iterator[list]]]:
+    """The sheets of one workbook from its rows, given with the number of their sheet in that order; ``counts`` collects their sizes."""
+    row = next(rows, None)
+
+    def body(sheet: int, headers: dict[str, str]) -> Iterator[list]:
+        nonlocal row
+        yield list(headers.values())
+        while row is not None and row[0] == sheet:
+            counts[sheet] += 1
+            yield list(row[1].values())
+            row = next(rows, None)
+
+    for sheet, (name, headers) in enumerate(SHEETS):
+        yield name, body(sheet, headers)
 
 
 def _builder(target: str):
-    def build(key, detail, summary):
-        filer, period, book = key
-        number = f"-{book + 1}" if book else ""
-        content = write_workbook(
-            [(DETAIL_SHEET, _rows(detail, DETAIL_HEADERS)), (SUMMARY_SHEET, _rows(summary, SUMMARY_HEADERS))]
-        )
-        path = f"{target}/filer_tax_id={filer}/report-{filer}-{period}{number}.xlsx"
-        with new_file(path) as out:
-            out.write(content)
-        return pd.DataFrame(
-            [{"filer_tax_id": filer, "period": int(period), "book": int(book) + 1, "path": path, "detail_rows": len(detail),
-              "summary_rows": len(summary), "bytes": len(content)}]
-        )
+    """Writes workbook after workbook from rows in their order, holding one batch of rows at a time."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (filer, period, book), group in groupby(rows, key=itemgetter(0, 1, 2)):
+            number = f"-{book + 1}" if book else ""
+            path = f"{target}/filer_tax_id={filer}/report-{filer}-{period}{number}.xlsx"
+            counts = [0] * len(SHEETS)
+            with new_file(path) as out:
+                stream_workbook(out, _both_sheets(((sheet, cells[sheet]) for _, _, _, sheet, *cells in group), counts))
+                size = out.tell()
+            made = (filer, period, book + 1, path, *counts, size)
+            yield pa.RecordBatch.from_pylist([dict(zip(EXPORT_MANIFEST.names, made))], schema=MANIFEST_ARROW)
 
     return build
 
@@ -81,10 +97,11 @@ def export_workbooks(detail: DataFrame, summary: DataFrame, target: str, book_ro
     """
     run = f"{target.rstrip('/')}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     keys = ["filer_tax_id", "period"]
-    d = detail.select(*dict.fromkeys([*keys, *DETAIL_HEADERS]))
-    s = summary.select(*keys, *[c for c in SUMMARY_HEADERS if c != "filer_tax_id"])
-    d, s = (_with_books(df, keys, book_rows).groupBy(*keys, "book") for df in (d, s))
-    return d.cogroup(s).applyInPandas(_builder(run), EXPORT_MANIFEST)
+    d = _with_books(detail.select(*keys, F.struct(*DETAIL_HEADERS).alias("detail")), keys, book_rows).withColumn("sheet", F.lit(0))
+    s = _with_books(summary.select(*keys, F.struct(*SUMMARY_HEADERS).alias("summary")), keys, book_rows).withColumn("sheet", F.lit(1))
+    place = [*keys, "book", "sheet"]
+    rows = d.unionByName(s, allowMissingColumns=True).select(*place, "detail", "summary")
+    return rows.repartition(*keys, "book").sortWithinPartitions(*place).mapInArrow(_builder(run), EXPORT_MANIFEST)
 
 
 SHEET_NAMES = columns("path STRING, sheet_name STRING")

@@ -3,8 +3,10 @@
 import math
 import os
 import tempfile
+import weakref
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from ledgertax.config import DEFAULT_CONFIG, DETAIL_HEADERS, DETAIL_SHEET, SUMMA
 from ledgertax.plans import refresh
 from ledgertax.plans.payables import NoWorkbookError, payables_workbook_read
 from ledgertax.schemas import columns
-from ledgertax.sinks.workbooks import export_one_workbook, export_workbooks
+from ledgertax.sinks.workbooks import _builder, export_one_workbook, export_workbooks
 from ledgertax.sources.tables import LedgerTables
 from ledgertax.sources.workbooks import read_report_sheets, read_workbooks
 from ledgertax.sources.xlsx import read_sheet, sheet_names, write_workbook
@@ -128,6 +130,23 @@ def test_a_large_filer_period_continues_in_numbered_workbooks(spark, tmp_path):
         assert sorted(map(int, rows)) == list(ids)
 
 
+def test_workbooks_are_written_while_their_rows_arrive(tmp_path):
+    row = lambda i: {"filer_tax_id": "1", "period": 202501, "book": i // 50, "sheet": 0, "detail": dict.fromkeys(DETAIL_HEADERS, str(i)), "summary": None}
+    given = []
+
+    def batches():
+        for i in range(0, 100, 10):
+            assert sum(batch() is not None for batch in given) <= 1  # earlier ones are no longer held
+            batch = pa.RecordBatch.from_pylist([row(i + k) for k in range(10)])
+            given.append(weakref.ref(batch))
+            yield batch
+            del batch
+
+    made = [m for batch in _builder(str(tmp_path))(batches()) for m in batch.to_pylist()]
+    assert [(m["book"], m["detail_rows"], m["summary_rows"]) for m in made] == [(1, 50, 0), (2, 50, 0)]
+    assert [os.path.getsize(m["path"]) for m in made] == [m["bytes"] for m in made]
+
+
 def test_the_export_covers_every_period(spark, sf001):
     made = jobs.report_workbook_export(spark, sf001).collect()
     detail = jobs.multi_filer_detail(spark, sf001)
