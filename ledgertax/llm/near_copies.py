@@ -44,7 +44,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..sizing import bounded_broadcast
+from ..sizing import bounded_broadcast, gathered
 from .words import BASE, U, Words, distinct, mix, windows, words_of
 
 MEMBERS = "path long, above long, doc_id long, sig binary"
@@ -262,28 +262,33 @@ def _alike(members: DataFrame, large: DataFrame, share: float) -> DataFrame:
     return after.join(before, "path").groupBy("path").agg((together >= share * F.sum("n")).alias("alike")).where("alike").select("path")
 
 
-def _chosen_paths(sets: DataFrame, labels: DataFrame | None, seeds: list[int], options: JoinOptions) -> tuple[DataFrame, int]:
+def _chosen_paths(sets: DataFrame, n_sets: int, labels: DataFrame | None, seeds: list[int], options: JoinOptions) -> tuple[DataFrame, int]:
     """Buckets to compare from the runs that ``seeds`` start, and the depth they needed."""
     found, rows = None, sets.where("sig is not null")
+    expected = n_sets * len(seeds) / options.threshold
     for depth in range(1, options.max_depth + 1):
         members = _split(rows, seeds if depth == 1 else None, options.threshold).groupBy("path", "sig").agg(F.min("doc_id").alias("doc_id"), F.min("above").alias("above"))
         if labels is not None:
             members = members.join(labels, F.col("doc_id") == F.col("node"), "left").select("path", "above", "sig", "doc_id", F.coalesce("label", "doc_id").alias("label"))
         else:
             members = members.withColumn("label", F.col("doc_id"))
-        members = members.checkpoint()
+        members = gathered(members, expected).checkpoint()
         if depth > 1:
-            alike = _alike(members, large, options.alike).checkpoint()
+            alike = gathered(_alike(members, large, options.alike), expected).checkpoint()
             found = found.unionByName(large.join(alike, "path", "left_semi"))
-            members = members.join(alike.withColumnRenamed("path", "above"), "above", "left_anti")
-        sizes = members.groupBy(F.col("path").alias("bucket")).agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket", "n")
-        open_ones = members.join(sizes, F.col("path") == F.col("bucket")).select("path", "doc_id", "sig", "n").checkpoint()
+        sizes = members.groupBy(F.col("path").alias("bucket")).agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.min("above").alias("from")).where("low < high")
+        if depth > 1:
+            sizes = sizes.join(alike, F.col("from") == F.col("path"), "left_anti")
+        sizes = sizes.select("bucket", "n")
+        open_ones = gathered(members.join(sizes, F.col("path") == F.col("bucket")).select("path", "doc_id", "sig", "n"), expected).checkpoint()
         last = depth == options.max_depth
         small = open_ones if last else open_ones.where(F.col("n") <= options.small)
         found = small if found is None else found.unionByName(small)
         large = open_ones.where(F.col("n") > options.small)
-        if last or large.isEmpty():
+        n_large = 0 if last else large.count()
+        if not n_large:
             return found, depth
+        expected = n_large / options.threshold
         rows = bounded_broadcast(large.select("path", "doc_id", "sig")).join(sets.withColumnRenamed("doc_id", "id").withColumnRenamed("sig", "of"), (F.col("doc_id") == F.col("id")) & (F.col("sig") == F.col("of"))).select("path", "doc_id", "sig", "shingles")
     return found, options.max_depth
 
@@ -300,13 +305,13 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """Per document: ``class_id`` (its class's smallest identifier), ``n_links`` (other documents
     that are at least so similar, copies included) and ``n_copies`` (those with equal shingles)."""
     sets = shingle_sets(docs, doc_id, text, options.shingle).checkpoint()
-    edges: DataFrame | None = None
+    n_sets = sets.count()
     labels: DataFrame | None = None
     missed, runs = 1.0, 0
     while missed > 1 - options.recall:
         n = options.more_runs if runs else options.first_runs
         seeds = [int(mix(np.array([i + 1], dtype=U)).view(np.int64)[0]) for i in range(runs, runs + n)]
-        buckets, depth = _chosen_paths(sets, labels, seeds, options)
+        buckets, depth = _chosen_paths(sets, n_sets, labels, seeds, options)
         new = compare(buckets.withColumn("copies", F.lit(1).cast("long")), sets, options).select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
         known = new if labels is None else new.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b")))
         labels = connected_components(known)

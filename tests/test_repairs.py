@@ -52,6 +52,19 @@ def test_a_long_chain_is_one_component(spark):
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(1, 701)}
 
 
+def test_components_of_a_few_links_do_not_fill_every_partition_with_files(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 41)}
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_periods_close_in_utc(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
