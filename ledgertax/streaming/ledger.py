@@ -136,11 +136,14 @@ def streaming_period_totals(stream: DataFrame, target: str, checkpoint: str) ->
     return spark.read.schema(TOTALS).parquet(target).select(*TOTALS.fieldNames())
 
 
-def _refresh_detail(tables_folder: str, postings_table: str, detail_table: str, cfg: ReportConfig):
-    """foreachBatch sink: lands the batch's postings, then recomputes the filer-periods they touch."""
+def _refresh_detail(spark: SparkSession, tables_folder: str, postings_table: str, detail_table: str, cfg: ReportConfig):
+    """foreachBatch sink: lands the batch's postings, then recomputes the filer-periods they touch.
+
+    The recomputation runs in ``spark``, the caller's session.  A micro-batch's own session has no
+    adaptive execution: there every task would write a file into every filer-period it holds rows of.
+    """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         landed = batch.select(*MOVEMENTS.fieldNames()).withColumn("batch_id", F.lit(batch_id))
         # Partitions of its own for every micro-batch, so that a replayed batch overwrites its own rows.
         write_partitions(landed, postings_table, ("batch_id", "period"))
@@ -163,7 +166,7 @@ def streaming_withholding_detail(
     postings_table = os.path.join(target, "postings")
     detail_table = os.path.join(target, "detail")
     writer = dedupe_postings(stream).writeStream.outputMode("append").foreachBatch(
-        _refresh_detail(tables_folder, postings_table, detail_table, cfg)
+        _refresh_detail(spark, tables_folder, postings_table, detail_table, cfg)
     )
     run_to_end(_start(writer, checkpoint))
     return read_detail_table(spark, detail_table)

@@ -81,6 +81,14 @@ def test_streaming_detail_equals_batch_detail(spark, sf001):
     assert not same_rows(rows_of(result.select(cols)), rows_of(expected.select(cols)))
 
 
+def test_streaming_detail_keeps_few_files_in_a_filer_period(spark, sf001):
+    landing, _, out, ckpt = _dirs()
+    _stage(spark, spark.read.schema(MOVEMENTS).parquet(table_path(sf001, "movements")), "loaded_at", 1, landing)
+    L.streaming_withholding_detail(L.posting_stream(spark, landing), sf001, out, ckpt)
+    folders = glob.glob(os.path.join(out, "detail", "filer_tax_id=*", "period=*"))
+    assert folders and all(len(glob.glob(os.path.join(folder, "part-*.parquet"))) == 1 for folder in folders)
+
+
 def test_payables_ingest_counts_a_repeated_workbook_once(spark, odd):
     from ledgertax.plans.payables_sql import PAYABLES_WITHHOLDING_DETAIL_SQL
 
